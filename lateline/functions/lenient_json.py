@@ -33,6 +33,11 @@ def json_object(text: Column, kind: str) -> Column:
     return F.get(F.transform(F.array(parsed), only_item), 0)
 
 
+def salvaged_fields(text: Column, kind: str) -> Column:
+    """Those fields of ``text`` that fit the struct type ``kind``, with null for the others."""
+    return F.from_json(text, kind, _OPTIONS)
+
+
 def number_from_text(text: Column, kind: str) -> Column:
     """``text`` as a finite number of SQL type ``kind``, else null. An integer may be written ``7.0``."""
     approximate = text.try_cast("double")

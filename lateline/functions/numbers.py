@@ -21,3 +21,8 @@ def floor_div(column: str, divisor: int) -> Column:
 def constant(values: Sequence, kind: str) -> Column:
     """A long or nested list as one literal of SQL type ``kind``, rather than as an expression per element."""
     return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of doubles."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import LINEAR_FEATURES, feature
-from lateline.functions.numbers import constant
+from lateline.functions.numbers import constant, dot
 from lateline.operators.joins import Timeline
 from lateline.operators.moments import Moments, outer
 from lateline.schemas import LINEAR_MODELS, Schema
@@ -180,10 +180,6 @@ class ModelHistory:
 
 def with_errors(models: DataFrame, moments: Moments) -> DataFrame:
     """Add to each saved model its ``mse`` and ``mean_prediction`` on the ``n_records`` rows of ``moments``."""
-
-    def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
-
     error = F.array_append("weights", -1.0)
     covariance = constant(moments.covariance.tolist(), "array<array<double>>")
     variance = dot(error, F.transform(covariance, lambda row: dot(row, error)))

@@ -1,15 +1,25 @@
-"""The chance that a departure is late at all: logistic regression on the standardised linear features."""
+"""The chance that a departure is late at all: logistic regression on the standardised linear features.
 
+With so few coefficients, one aggregate gives the whole Hessian. Newton's method then reaches the optimum to
+machine precision in about five passes over the rows, where a first-order solver takes dozens.
+"""
+
+from itertools import combinations_with_replacement
 from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import LINEAR_FEATURES
+from lateline.functions.numbers import constant, dot
 from lateline.models.linear import LinearModel, Scaling, prediction
-from lateline.operators.moments import moments_of
+from lateline.operators.moments import moments_of, symmetric
+from lateline.sources.workspace import cached
+
+_MAX_PASSES = 100
+# Newton's method squares the error with each step, so none of note is left after a step this short.
+_FINAL_STEP = 1e-6
 
 
 def fit_risk_model(training: DataFrame, penalty: float = 1.0) -> dict[str, Any] | None:
@@ -20,16 +30,44 @@ def fit_risk_model(training: DataFrame, penalty: float = 1.0) -> dict[str, Any]
     moments = moments_of(training, (*LINEAR_FEATURES, "is_delayed"))
     if moments is None or moments.low[-1] == moments.high[-1]:
         return None
-    scaling = Scaling.standard(moments)
-    examples = training.select(
-        array_to_vector(F.array(*scaling.columns(LINEAR_FEATURES))).alias("features"),
-        F.col("is_delayed").cast("double").alias("label"),
-    )
-    # Spark penalises against the mean loss, hence the division by the row count.
-    regression = LogisticRegression(regParam=penalty / int(moments.n), standardization=False, tol=1e-12, maxIter=500)
-    fitted = regression.fit(examples)
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept).to_record(scaling)
+    scaling, base_rate = Scaling.standard(moments), moments.mean[-1]
+    inputs = F.array(*scaling.columns(LINEAR_FEATURES), F.lit(1.0)).alias("z")
+    start = np.append(np.zeros(len(LINEAR_FEATURES)), np.log(base_rate / (1 - base_rate)))
+    penalties = np.append(np.full(len(LINEAR_FEATURES), penalty), 0.0)
+    with cached(training.select(inputs, F.col("is_delayed").cast("double").alias("y"))) as examples:
+        best = _minimise(examples, start, penalties)
+    return LinearModel(best[:-1], float(best[-1])).to_record(scaling)
 
 
 def probability(log_odds: LinearModel) -> Column:
     return 1 / (1 + F.exp(-prediction(model=log_odds)))
+
+
+def _minimise(examples: DataFrame, position: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Newton steps, each halved for as long as it raises the objective."""
+    lowest, step = np.inf, np.zeros_like(position)
+    for _ in range(_MAX_PASSES):
+        trial = position - step
+        loss, gradient, hessian = _loss_and_derivatives(examples, trial)
+        objective = loss + penalties @ trial**2 / 2
+        if objective > lowest and not np.isclose(objective, lowest, rtol=1e-9):
+            step = step / 2
+            continue
+        position, lowest = trial, objective
+        step = np.linalg.solve(hessian + np.diag(penalties), gradient + penalties * position)
+        if np.abs(step).max() < _FINAL_STEP:
+            return position - step
+    raise ArithmeticError(f"the risk model did not converge in {_MAX_PASSES} passes")
+
+
+def _loss_and_derivatives(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    names = [f"z{position}" for position in range(len(coefficients))]
+    scored = examples.withColumn("odds", dot(F.col("z"), constant(coefficients.tolist(), "array<double>"))).selectExpr(
+        "y", "odds", "1 / (1 + exp(-odds)) AS p", *[f"z[{position}] AS {name}" for position, name in enumerate(names)]
+    )
+    slopes = ", ".join(f"sum((p - y) * {name})" for name in names)
+    curvatures = ", ".join(f"sum(p * (1 - p) * {a} * {b})" for a, b in combinations_with_replacement(names, 2))
+    loss, gradient, hessian = scored.selectExpr(
+        "sum(greatest(odds, 0D) + log1p(exp(-abs(odds))) - y * odds)", f"array({slopes})", f"array({curvatures})"
+    ).first()
+    return loss, np.array(gradient), symmetric(np.array(hessian), len(names))

@@ -31,15 +31,19 @@ def quantile_borders(rows: DataFrame, n_bins: int) -> DataFrame:
 def pick_thresholds(quantiles: np.ndarray, n_bins: int) -> np.ndarray:
     """Up to ``n_bins - 1`` different thresholds, each halfway between two neighbouring values.
 
-    They follow the equal-frequency borders. Where a frequent value, such as no rain, would take several
-    borders, the spare ones move on to the next values instead of being lost.
+    The bins are about equally filled. A frequent value, such as no rain, counts for at most two bins: enough
+    to get a threshold on either side, while the other values share out the rest.
     """
-    values, counts = np.unique(quantiles, return_counts=True)
+    values, weights = np.unique(quantiles, return_counts=True)
     n_gaps = len(values) - 1
     gaps = np.arange(min(n_gaps, n_bins - 1))
     if n_gaps >= n_bins:
-        wanted = np.searchsorted(np.cumsum(counts), (gaps + 1) * len(quantiles) / n_bins)
-        gaps = gaps + np.minimum(np.maximum.accumulate(wanted - gaps), n_gaps - len(gaps))
+        for _ in range(n_bins):
+            weights = np.minimum(weights, 2 * weights.sum() / n_bins)
+        centres = np.cumsum(weights) - weights / 2
+        wanted = np.searchsorted(centres, (gaps + 1) * weights.sum() / n_bins) - 1
+        # Thresholds that want the same gap move on to the next free one.
+        gaps = gaps + np.clip(np.maximum.accumulate(wanted - gaps), 0, n_gaps - len(gaps))
     return values[gaps] / 2 + values[gaps + 1] / 2
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import EXAMPLE_FEATURES
-from lateline.functions.lenient_json import json_object, number_from_text
+from lateline.functions.lenient_json import json_object, number_from_text, salvaged_fields
 from lateline.functions.numbers import is_finite
 from lateline.operators.visits import rejection_reason, rejection_stage
 from lateline.schemas import (
@@ -91,8 +91,11 @@ def decode_example_messages(messages: DataFrame) -> DataFrame:
     as_text = json_object(F.col("payload"), "struct<label: string, features: string>")
     parsed = _evaluated_once(parsed, "text", F.when(~regular, as_text))
 
+    # Reading a level at a time lets the last of a repeated name count, whatever the earlier ones held. It
+    # would also take a string with JSON in it for the real thing, so the nesting is checked separately.
     features = json_object(F.col("text.features"), "struct<values: string>")
-    texts = F.from_json(features["values"], "array<string>")
+    nested = salvaged_fields(F.col("payload"), "struct<features: struct<values: array<string>>>")
+    texts = F.when(nested["features"]["values"].isNotNull(), F.from_json(features["values"], "array<string>"))
     decoded = parsed.withColumn(
         "parsed_label",
         F.when(regular, F.coalesce("typed.label", F.lit(0.0))).otherwise(

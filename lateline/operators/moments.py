@@ -21,10 +21,16 @@ from lateline.functions.features import feature
 from lateline.sources.workspace import collect_at_most
 
 _SUMMARY_COLUMNS = ("n", "origin", "sums", "products", "low", "high")
-_ORIGIN_ROWS = 101
+ORIGIN_ROWS = 101
 _MAX_GROUPS = 100_000
 
 
+def typical_values(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """A point near the first rows, to serve as the origin in `summarise`."""
+    first_rows = rows.select(*map(feature, columns)).head(ORIGIN_ROWS)
+    return np.median(first_rows, axis=0) if first_rows else np.zeros(len(columns))
+
+
 def summarise(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), origin: Sequence[float] | None = None
 ) -> DataFrame:
@@ -36,8 +42,7 @@ def summarise(
     names = [f"_v{index}" for index in range(len(columns))]
     values = rows.select(*by, *[feature(column).alias(name) for column, name in zip(columns, names)])
     if origin is None:
-        early = values.select(*names).head(_ORIGIN_ROWS)
-        origin = np.median(early, axis=0) if early else np.zeros(len(names))
+        origin = typical_values(rows, columns)
     literals = [f"{float(value)!r}D" for value in origin]
     offsets = [f"_d{index}" for index in range(len(names))]
     shifted = values.selectExpr("*", *[f"{v} - {o} AS {d}" for v, o, d in zip(names, literals, offsets)])
@@ -70,6 +75,13 @@ def outer(vectors: np.ndarray) -> np.ndarray:
     return vectors[..., :, None] * vectors[..., None, :]
 
 
+def symmetric(upper: np.ndarray, width: int) -> np.ndarray:
+    """Each symmetric matrix whose upper triangle is given row by row."""
+    position = np.zeros((width, width), dtype=int)
+    position[np.triu_indices(width)] = np.arange(upper.shape[-1])
+    return upper[..., np.maximum(position, position.T)]
+
+
 @dataclass(frozen=True)
 class Moments:
     """Row count, means, population covariances and ranges of some columns.
@@ -87,11 +99,8 @@ class Moments:
     def from_summary(cls, summary: Mapping[str, Any]) -> Moments:
         """From one row of `summarise`. A constant column gets an exact mean and no variance at all."""
         n, origin, sums, products, low, high = (np.asarray(summary[name]) for name in _SUMMARY_COLUMNS)
-        width = sums.shape[-1]
-        position = np.zeros((width, width), dtype=int)
-        position[np.triu_indices(width)] = np.arange(products.shape[-1])
         offset = sums / n[..., None]
-        covariance = (products / n[..., None])[..., np.maximum(position, position.T)] - outer(offset)
+        covariance = symmetric(products / n[..., None], sums.shape[-1]) - outer(offset)
         varies = low < high
         return cls(n, np.where(varies, origin + offset, low), np.where(outer(varies), covariance, 0.0), low, high)
 

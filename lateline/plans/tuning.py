@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateline.functions.features import EXAMPLE_FEATURES, LINEAR_FEATURES
-from lateline.functions.splits import trains_by_visit
+from lateline.functions.features import LINEAR_FEATURES
 from lateline.models.linear import REPLAY_LIMIT, STEP_SIZE, Scaling
 from lateline.models.online import DivergenceError, Learner, LearnerSettings
-from lateline.operators import decode
-from lateline.operators.moments import Moments, moments_of, outer, summarise
+from lateline.operators.decode import decode_example_messages
+from lateline.operators.examples import EXAMPLE_COLUMNS, first_training_example, split_examples
+from lateline.operators.moments import ORIGIN_ROWS, Moments, moments_of, outer, summarise
 from lateline.operators.ordering import fold_in_order
 from lateline.plans.inputs import delayed_records
 from lateline.sources.tables import read_table
@@ -55,9 +55,12 @@ def online_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are read once, into the moments of each training batch and of all test examples together.
     Each setting then replays those in a task of its own.
     """
-    examples = decode.accepted(decode.decode_example_messages(read_table(spark, data_dir, "example_messages")))
-    examples = examples.withColumn("training_batch", F.when(trains_by_visit(EXAMPLE_FEATURES), F.col("batch_id")))
-    summaries = summarise(examples, (*EXAMPLE_FEATURES, "label"), ["training_batch"])
+    messages = read_table(spark, data_dir, "example_messages")
+    oldest = messages.orderBy("batch_id").limit(ORIGIN_ROWS)
+    origin = first_training_example(split_examples(decode_example_messages(oldest)))
+    examples = split_examples(decode_example_messages(messages))
+    examples = examples.withColumn("training_batch", F.when(F.col("is_train"), F.col("batch_id")))
+    summaries = summarise(examples, EXAMPLE_COLUMNS, ["training_batch"], origin)
     grid = [
         F.struct(F.lit(step_size).alias("step_size"), F.lit(count).alias("n_iterations"))
         for step_size, count in product(STEP_SIZES, ITERATION_COUNTS)
