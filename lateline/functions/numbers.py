@@ -13,6 +13,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) <= sys.float_info.max
 
 
+def all_finite(values: Sequence[Column | str]) -> Column:
+    """True unless one of the values is NaN or infinite. Nulls are fine."""
+    return is_finite(F.greatest(F.lit(0.0), *map(F.abs, values)))
+
+
 def floor_div(column: str, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact over the whole bigint range."""
     return F.expr(f"{column} div {divisor} - if({column} % {divisor} < 0, 1, 0)")

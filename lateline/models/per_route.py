@@ -7,12 +7,13 @@ than any other. All routes share one scaling.
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from lateline.functions.features import ROUTE_FEATURES
 from lateline.models.linear import MODEL_FIELDS, REPLAY_LIMIT, LinearModel, Scaling
-from lateline.operators.moments import Moments, moments_of, summarise
+from lateline.operators.moments import Moments, moments_of, outer, summarise
 from lateline.operators.ordering import fold_in_order
 from lateline.schemas import ddl
 
@@ -53,13 +54,30 @@ def replay_per_route(records: DataFrame, step_size: float) -> DataFrame:
         n_records, n_batches, squared_error = 0, 0, 0.0
         for frame in frames:
             n_records, n_batches = n_records + frame["n"].sum(), n_batches + len(frame)
-            for batch in scaling.apply(Moments.from_frame(frame)):
-                if model.exceeds(REPLAY_LIMIT):
-                    break
-                squared_error += batch.n * model.mse(batch)
-                model = model.step(batch, step_size)
-        outcome = {} if model.exceeds(REPLAY_LIMIT) else {**model.to_record(scaling), "mse": squared_error / n_records}
+            if model is not None:
+                model, more_error = _descend(model, scaling.apply(Moments.from_frame(frame)), step_size)
+                squared_error += more_error
+        outcome = {} if model is None else {**model.to_record(scaling), "mse": squared_error / n_records}
         yield {"n_records": n_records, "n_batches": n_batches, **outcome}
 
     schema = {"n_records": "bigint", "n_batches": "bigint", **MODEL_FIELDS, "mse": "double"}
     return fold_in_order(summaries, ["route_no"], "batch_id", replay, schema)
+
+
+def _descend(model: LinearModel, batches: Moments, step_size: float) -> tuple[LinearModel | None, float]:
+    """The model after one step per batch, or None if it diverges, and the squared error before the steps.
+
+    A row's error is ``(x, label, 1) · (weights, -1, intercept)``, so each step multiplies the second vector
+    by a matrix, and the matrices of all batches can be prepared at once.
+    """
+    means = np.pad(batches.mean, [(0, 0), (0, 1)], constant_values=1.0)
+    products = np.pad(batches.covariance, [(0, 0), (0, 1), (0, 1)]) + outer(means)
+    rates = np.array([*[step_size] * len(model.weights), 0.0, step_size])
+    path = [np.array([*model.weights, -1.0, model.intercept])]
+    with np.errstate(all="ignore"):
+        for step in np.eye(len(rates)) - rates[:, None] * products:
+            path.append(step @ path[-1])
+    if not (np.abs(path) <= REPLAY_LIMIT).all():
+        return None, 0.0
+    squared_error = np.einsum("t,ti,tij,tj", batches.n, path[:-1], products, path[:-1])
+    return LinearModel(path[-1][:-2], float(path[-1][-1])), float(squared_error)

@@ -1,31 +1,30 @@
 """Bin borders for the tree's features, from quantile sketches over all rows."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateline.functions.bins import bin_of
 from lateline.functions.features import TREE_FEATURES, feature
 from lateline.functions.numbers import constant
-from lateline.operators.joins import lookup
+from lateline.sources.workspace import collect_at_most, small_table
+
+# The most trees that are grown side by side. Their borders are broadcast: 14 MB at 32 bins.
+MAX_TREES = 5_000
 
 # Quantiles from which split candidates are picked: enough to see values that only a few rows have.
 _GRID = 1024
 # A sketch's ranks are off by at most the row count divided by this.
-_ACCURACY = 2048
-
-
-def _quantiles(name: str, parts: int, with_ends: bool) -> Column:
-    steps = range(parts + 1) if with_ends else range(1, parts)
-    shares = constant([step / parts for step in steps], "array<double>")
-    return F.percentile_approx(feature(name), shares, _ACCURACY)
+_ACCURACY = 1024
 
 
-def quantile_borders(rows: DataFrame, n_bins: int) -> DataFrame:
-    """For each ``tree_id``, ``borders``: per feature, the values that cut it into equally filled bins."""
-    per_feature = [_quantiles(name, n_bins, with_ends=False) for name in TREE_FEATURES]
-    return rows.groupBy("tree_id").agg(F.array(*per_feature).alias("borders"))
+def _quantiles(rows: DataFrame, shares: np.ndarray) -> DataFrame:
+    wanted = constant(shares.tolist(), "array<double>")
+    per_feature = [F.percentile_approx(feature(name), wanted, _ACCURACY) for name in TREE_FEATURES]
+    return rows.groupBy("tree_id").agg(F.count("*").alias("n_rows"), F.array(*per_feature).alias("borders"))
 
 
 def pick_thresholds(quantiles: np.ndarray, n_bins: int) -> np.ndarray:
@@ -47,22 +46,62 @@ def pick_thresholds(quantiles: np.ndarray, n_bins: int) -> np.ndarray:
     return values[gaps] / 2 + values[gaps + 1] / 2
 
 
-def split_candidates(rows: DataFrame, n_bins: int) -> DataFrame:
-    """For each ``tree_id``, its ``n_rows`` and ``borders``: per feature, the thresholds it may split at."""
-
-    @F.pandas_udf("array<array<double>>")
-    def thresholds(trees: pd.Series) -> pd.Series:
-        return trees.map(lambda features: [pick_thresholds(quantiles, n_bins) for quantiles in features])
-
-    grids = F.array(*[_quantiles(name, _GRID, with_ends=True) for name in TREE_FEATURES])
-    sketched = rows.groupBy("tree_id").agg(F.count("*").alias("n_rows"), grids.alias("grids"))
-    return sketched.select("tree_id", "n_rows", thresholds("grids").alias("borders"))
+@dataclass(frozen=True)
+class Borders:
+    """The ascending bin borders of each feature, for each ``tree_id`` of some rows.
 
+    ``values`` is indexed by tree, feature and border, and is padded with infinity.
+    """
 
-def with_feature_bins(rows: DataFrame, borders: DataFrame, n_bins: int, n_trees: int) -> DataFrame:
-    """Join each row with its tree's row of ``borders``, and turn the borders into ``bins``, one per feature."""
-    # A row of borders is about as large as this many of the rows that `lookup` expects.
-    weight = n_bins // 2
-    joined = lookup(rows, borders, ["tree_id"], table_rows=n_trees * weight)
-    bins = [bin_of(feature(name), F.get("borders", at), n_bins - 1) for at, name in enumerate(TREE_FEATURES)]
-    return joined.withColumn("bins", F.array(*bins).cast("array<tinyint>")).drop("borders")
+    tree_ids: np.ndarray
+    n_rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_equal_bins(cls, rows: DataFrame, n_bins: int) -> "Borders":
+        """The feature values that cut the rows into equally filled bins. A frequent value is repeated."""
+        return cls._fetch(_quantiles(rows, np.arange(1, n_bins) / n_bins), n_bins)
+
+    @classmethod
+    def of_split_candidates(cls, rows: DataFrame, n_bins: int) -> "Borders":
+        """The thresholds at which a tree may split."""
+
+        @F.pandas_udf("array<array<double>>")
+        def thresholds(trees: pd.Series) -> pd.Series:
+            return trees.map(lambda features: [pick_thresholds(quantiles, n_bins) for quantiles in features])
+
+        grids = _quantiles(rows, np.linspace(0, 1, _GRID + 1))
+        return cls._fetch(grids.withColumn("borders", thresholds("borders")), n_bins)
+
+    @classmethod
+    def _fetch(cls, table: DataFrame, n_bins: int) -> "Borders":
+        trees = sorted(collect_at_most(table, MAX_TREES))
+        values = np.full((len(trees), len(TREE_FEATURES), n_bins - 1), np.inf)
+        for padded, tree in zip(values, trees):
+            for index, borders in enumerate(tree.borders):
+                padded[index, : len(borders)] = borders
+        tree_ids, n_rows = (np.array([tree[name] for tree in trees], dtype=np.int64) for name in ("tree_id", "n_rows"))
+        return cls(tree_ids, n_rows, values)
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add ``bins``: for each feature, how many of its borders lie below the row's value."""
+        shared = rows.sparkSession.sparkContext.broadcast((self.tree_ids, self.values))
+
+        @F.arrow_udf("array<tinyint>")
+        def bins_of(tree_id: pa.Array, *features: pa.Array) -> pa.Array:
+            tree_ids, values = shared.value
+            trees = np.searchsorted(tree_ids, tree_id.to_numpy())
+            columns = [column.to_numpy(zero_copy_only=False) for column in features]
+            bins = np.empty((len(trees), len(columns)), dtype=np.int8)
+            for tree, members in pd.Series(trees).groupby(trees).indices.items():
+                for index, column in enumerate(columns):
+                    bins[members, index] = np.searchsorted(values[tree, index], column[members])
+            return pa.FixedSizeListArray.from_arrays(bins.ravel(), len(columns)).cast(pa.list_(pa.int8()))
+
+        return rows.withColumn("bins", bins_of("tree_id", *map(feature, TREE_FEATURES)))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per tree, so at most `MAX_TREES`: its ``n_rows`` and ``borders``."""
+        schema = {"tree_id": "bigint", "n_rows": "bigint", "borders": "array<array<double>>"}
+        trees = zip(self.tree_ids.tolist(), self.n_rows.tolist(), self.values.tolist())
+        return small_table(spark, [dict(zip(schema, tree)) for tree in trees], schema)

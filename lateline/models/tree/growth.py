@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.features import TREE_FEATURES
-from lateline.models.tree.borders import split_candidates, with_feature_bins
+from lateline.models.tree.borders import MAX_TREES, Borders
 from lateline.models.tree.settings import FITTED_NODES, ROOT, SAME_MEAN, TreeSettings
 from lateline.models.tree.subtree import BINNED_NODES, grow_subtree
 from lateline.operators.joins import lookup
 from lateline.schemas import ddl
 from lateline.sources.workspace import materialise
 
-# A task takes a node with up to its even share of all rows, but within these bounds.
-MIN_TASK_ROWS = 25_000
+# A task takes a node with up to its even share of all rows, but within these bounds. Below the first, a task
+# finishes a node sooner than Spark splits it once more. The second keeps a task's memory near 200 MB.
+MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 _LEVELS_PER_CHECKPOINT = 4
@@ -35,26 +36,25 @@ def grow_trees(
 
     ``task_rows`` overrides the size up to which a node is finished in a single task.
     """
+    spark = records.sparkSession
     tree_id = (F.col(by) if by else F.lit(0)).cast("bigint").alias("tree_id")
     rows = records.select(tree_id, *TREE_FEATURES, "label")
-    candidates = materialise(split_candidates(rows, settings.max_bins))
-    n_trees, n_rows, largest = candidates.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).fillna(0).first()
-    if task_rows is None:
-        even_share = n_rows // records.sparkSession.sparkContext.defaultParallelism
-        task_rows = min(max(even_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    borders = Borders.of_split_candidates(rows, settings.max_bins)
+    trees, n_rows, n_cores = borders.table(spark), int(borders.n_rows.sum()), spark.sparkContext.defaultParallelism
+    task_rows = task_rows or min(max(n_rows // n_cores, MIN_TASK_ROWS), MAX_TASK_ROWS)
 
-    binned = with_feature_bins(rows, candidates, settings.max_bins, n_trees)
-    at_root = binned.select("tree_id", F.lit(ROOT).cast("bigint").alias("node_id"), "n_rows", "bins", "label")
-    top, below = _split_large_nodes(at_root, settings, task_rows) if largest > task_rows else ([], at_root)
+    top, below = [], borders.with_bins(rows).selectExpr("tree_id", f"{ROOT}L AS node_id", "bins", "label")
+    if (borders.n_rows > task_rows).any():
+        sized = lookup(materialise(below), trees.drop("borders"), ["tree_id"], table_rows=MAX_TREES)
+        top, below = _split_large_nodes(sized, settings, task_rows)
 
     def finish(node_rows: pa.Table) -> pa.Table:
         return grow_subtree(node_rows, settings)
 
     # The rows are small but costly, so their partitions are counted here rather than sized by bytes.
-    n_tasks = max(records.sparkSession.sparkContext.defaultParallelism, 2 * n_rows // task_rows)
-    subtrees = below.repartition(n_tasks, *_NODE).groupBy(*_NODE).applyInArrow(finish, ddl(BINNED_NODES))
-    nodes = reduce(DataFrame.unionByName, top, subtrees)
-    return _with_thresholds(nodes, candidates, n_trees * settings.max_bins)
+    spread = below.repartition(max(n_cores, 2 * n_rows // task_rows), *_NODE)
+    subtrees = spread.groupBy(*_NODE).applyInArrow(finish, ddl(BINNED_NODES))
+    return _with_thresholds(reduce(DataFrame.unionByName, top, subtrees), trees)
 
 
 def _split_large_nodes(rows: DataFrame, settings: TreeSettings, task_rows: int) -> tuple[list[DataFrame], DataFrame]:
@@ -83,49 +83,47 @@ def _split_large_nodes(rows: DataFrame, settings: TreeSettings, task_rows: int)
 
 def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> DataFrame:
     """The `BINNED_NODES` of the rows' nodes, each with ``n_left``, the rows that its split sends left."""
-    cells = rows.select(*_NODE, "label", F.posexplode("bins").alias("feature_index", "split_bin"))
-    histogram = cells.groupBy(*_NODE, "feature_index", "split_bin").agg(
-        F.count("*").alias("n"), F.sum("label").alias("total")
+    cells = rows.selectExpr(*_NODE, "label", "posexplode(bins) AS (feature_index, bin)")
+    histogram = cells.groupBy(*_NODE, "feature_index", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    of_feature = "PARTITION BY tree_id, node_id, feature_index"
+    cuts = (
+        histogram.repartition(*_NODE)
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({of_feature}) AS n_rows",
+            f"sum(total) OVER ({of_feature}) AS sum_all",
+            f"sum(n) OVER ({of_feature} ORDER BY bin) AS n_left",
+            f"sum(total) OVER ({of_feature} ORDER BY bin) AS sum_left",
+        )
+        .selectExpr("*", "n_rows - n_left AS n_right", "sum_left / n_left AS mean_left")
+        .selectExpr("*", "abs(mean_left - try_divide(sum_all - sum_left, n_right)) AS gap")
     )
-    of_feature = Window.partitionBy(*_NODE, "feature_index")
-    up_to_bin = of_feature.orderBy("split_bin")
-    cuts = histogram.repartition(*_NODE).withColumns(
-        {
-            "n_left": F.sum("n").over(up_to_bin),
-            "sum_left": F.sum("total").over(up_to_bin),
-            "n_rows": F.sum("n").over(of_feature),
-            "sum_all": F.sum("total").over(of_feature),
-        }
+    allowed = f"{may_split} AND least(n_left, n_right) >= {settings.min_rows} AND gap > {SAME_MEAN}D * abs(mean_left)"
+    # Within a node, the fall in squared error is proportional to the first field's size.
+    choice = "struct(-gap * gap * n_left * n_right, feature_index, int(bin) AS split_bin, n_left)"
+    best = cuts.groupBy(*_NODE, "n_rows").agg(
+        F.expr("max(sum_all / n_rows) AS prediction"), F.expr(f"min({choice}) FILTER (WHERE {allowed}) AS best")
     )
-    n_left, n_right = F.col("n_left"), F.col("n_rows") - F.col("n_left")
-    mean_left = F.col("sum_left") / n_left
-    gap = F.abs(mean_left - F.try_divide(F.col("sum_all") - F.col("sum_left"), n_right))
-    allowed = F.lit(may_split) & (F.least(n_left, n_right) >= settings.min_rows) & (gap > SAME_MEAN * F.abs(mean_left))
-    # Within a node, the fall in squared error is proportional to this gain.
-    gain = gap * gap * n_left * n_right
-    choice = F.struct((-gain).alias("rank"), "feature_index", F.col("split_bin").cast("int").alias("split_bin"), n_left)
-    best = cuts.groupBy(*_NODE).agg(
-        F.max("n_rows").alias("n_rows"),
-        F.max(F.col("sum_all") / F.col("n_rows")).alias("prediction"),
-        F.min(F.when(allowed, choice)).alias("best"),
-    )
-    return best.select(*_NODE, "n_rows", "prediction", "best.feature_index", "best.split_bin", "best.n_left")
+    return best.selectExpr(*_NODE, "n_rows", "prediction", "best.feature_index", "best.split_bin", "best.n_left")
 
 
 def _move_to_children(rows: DataFrame, level: DataFrame, n_nodes: int, is_large: Column) -> DataFrame:
     """Send the rows of split nodes down, keep those of small nodes, and drop those of finished leaves."""
-    splits = level.select(*_NODE, "feature_index", "split_bin", "n_left")
-    is_split = F.col("feature_index").isNotNull()
-    joined = lookup(rows, splits, _NODE, "left", table_rows=n_nodes).where(is_split | ~is_large)
-    goes_right = F.get("bins", "feature_index") > F.col("split_bin")
-    child = 2 * F.col("node_id") + goes_right.cast("bigint")
-    child_rows = F.when(goes_right, F.col("n_rows") - F.col("n_left")).otherwise(F.col("n_left"))
-    moved = {"node_id": F.coalesce(child, "node_id"), "n_rows": F.coalesce(child_rows, "n_rows")}
-    return joined.withColumns(moved).select(*rows.columns)
-
-
-def _with_thresholds(nodes: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    joined = lookup(nodes, candidates.select("tree_id", "borders"), ["tree_id"], table_rows=size)
+    joined = lookup(rows, level.drop("n_rows", "prediction"), _NODE, "left", table_rows=n_nodes)
+    sided = joined.where(F.col("split_bin").isNotNull() | ~is_large).selectExpr(
+        "*", "bins[feature_index] > split_bin AS goes_right"
+    )
+    return sided.selectExpr(
+        "tree_id",
+        "coalesce(2 * node_id + int(goes_right), node_id) AS node_id",
+        "coalesce(if(goes_right, n_rows - n_left, n_left), n_rows) AS n_rows",
+        "bins",
+        "label",
+    )
+
+
+def _with_thresholds(nodes: DataFrame, trees: DataFrame) -> DataFrame:
+    joined = lookup(nodes, trees.drop("n_rows"), ["tree_id"], table_rows=MAX_TREES)
     left_child = F.when(F.col("feature_index").isNotNull(), 2 * F.col("node_id"))
     threshold = F.get(F.get("borders", "feature_index"), "split_bin")
     named = joined.withColumns({"left_child": left_child, "right_child": left_child + 1, "threshold": threshold})

@@ -4,34 +4,26 @@ Nearly all messages are regular and are parsed once, straight into their types.
 again with every value as text, which accepts the feed's other spellings and can name the faulty field.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import EXAMPLE_FEATURES
 from lateline.functions.lenient_json import json_object, number_from_text, salvaged_fields
-from lateline.functions.numbers import is_finite
-from lateline.operators.visits import rejection_reason, rejection_stage
-from lateline.schemas import (
-    MESSAGES,
-    QUARANTINE,
-    REFINED,
-    REPORT,
-    REPORT_MEASURES,
-    REPORT_NUMBERS,
-    json_name,
-    struct_of,
-)
+from lateline.functions.numbers import all_finite, is_finite
+from lateline.operators.columns import evaluated_once
+from lateline.operators.visits import faulty_id, rejection_reason
+from lateline.schemas import QUARANTINE, REFINED, REPORT, REPORT_MEASURES, REPORT_NUMBERS, json_name, struct_of
+
+_REPORT_INTEGERS = tuple(name for name in REPORT_NUMBERS if name not in REPORT_MEASURES)
 
 
 class RejectedMessageError(ValueError):
     """A strict job met a message that it can't use."""
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column behind a one-row generator, so that later filters don't inline and repeat the parse."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _unreadable_reason() -> Column:
     is_blank = F.col("payload").isNull() | F.col("payload").rlike(r"\A\s*\z")
     return F.when(is_blank, "the payload is empty").otherwise("the payload is not one JSON object")
@@ -42,41 +34,51 @@ def _lenient_number(text: Column, kind: str) -> Column:
     return number_from_text(F.coalesce(text, F.lit("0")), kind)
 
 
-def _with_payload_stage(decoded: DataFrame, reason: Column, fields: list[str]) -> DataFrame:
-    judged = _evaluated_once(decoded, "reason", reason)
-    stage = F.when(F.col("reason").isNotNull(), "payload")
-    return judged.select(*MESSAGES, stage.alias("stage"), "reason", *fields)
+def _with_verdict(decoded: DataFrame, reason: Column) -> DataFrame:
+    judged = evaluated_once(decoded, {"reason": reason})
+    return judged.withColumn("stage", F.when(F.col("reason").isNotNull(), "payload"))
 
 
 def decode_reports(messages: DataFrame) -> DataFrame:
     """Add ``stage``, ``reason`` and the 18 report fields to vehicle messages. Missing numbers become 0."""
     # The alert is read wider than it is, because Spark's JSON reader wraps 200 into a byte.
-    typed = {json_name(name): kind for name, kind in {**REPORT, "alert": "int"}.items()}
-    parsed = _evaluated_once(messages, "typed", json_object(F.col("payload"), struct_of(typed)))
-    largest = F.greatest(F.lit(0.0), *[F.abs(f"typed.{json_name(name)}") for name in REPORT_MEASURES])
-    alert_fits = F.col("typed.alert").eqNullSafe(F.col("typed.alert").try_cast("tinyint"))
-    parsed = parsed.withColumn("regular", F.col("typed").isNotNull() & is_finite(largest) & alert_fits)
-
-    regular = F.col("regular")
-    as_text = json_object(F.col("payload"), struct_of(dict.fromkeys(typed, "string")))
-    parsed = _evaluated_once(parsed, "text", F.when(~regular, as_text))
-
-    def field(name: str, kind: str) -> Column:
-        value, text = F.col(f"typed.{json_name(name)}"), F.col(f"text.{json_name(name)}")
-        if kind == "string":
-            return F.when(regular, value).otherwise(text)
-        return F.when(regular, F.coalesce(value, F.lit(0)).cast(kind)).otherwise(_lenient_number(text, kind))
-
-    decoded = parsed.withColumns({name: field(name, kind) for name, kind in REPORT.items()})
-    reason = F.when(regular, None).when(F.col("text").isNull(), _unreadable_reason())
-    for name in REPORT_NUMBERS:
-        reason = reason.when(F.col(name).isNull(), f"{json_name(name)} is not a valid {REPORT[name]}")
-    return _with_payload_stage(decoded, reason, list(REPORT))
+    kinds = {json_name(name): kind for name, kind in {**REPORT, "alert": "int"}.items()}
+    parsed = evaluated_once(messages, {"typed": json_object(F.col("payload"), struct_of(kinds))})
+    alert_fits = F.expr("typed.alert <=> try_cast(typed.alert AS tinyint)")
+    measures = [f"typed.{json_name(name)}" for name in REPORT_MEASURES]
+    parsed = parsed.withColumn("regular", F.col("typed").isNotNull() & all_finite(measures) & alert_fits)
+
+    irregular = ~F.col("regular")
+    as_text = json_object(F.col("payload"), struct_of(dict.fromkeys(kinds, "string")))
+    parsed = evaluated_once(parsed, {"text": F.when(irregular, as_text)})
+
+    def numbers(names: Sequence[str], kind: str) -> Column:
+        texts = F.array(*[f"text.{json_name(name)}" for name in names])
+        return F.when(irregular, F.transform(texts, lambda text: _lenient_number(text, kind)))
+
+    lists = {"integers": numbers(_REPORT_INTEGERS, "bigint"), "measures": numbers(REPORT_MEASURES, "double")}
+    decoded = evaluated_once(parsed, lists).selectExpr("*", *map(_report_field, REPORT))
+    faults = [f"if({name} IS NULL, '{json_name(name)} is not a valid {REPORT[name]}', NULL)" for name in REPORT_NUMBERS]
+    reason = F.when(F.col("text").isNull(), _unreadable_reason()).otherwise(F.coalesce(*map(F.expr, faults)))
+    return _with_verdict(decoded, F.when(irregular, reason)).select(*messages.columns, "stage", "reason", *REPORT)
+
+
+def _report_field(name: str) -> str:
+    """SQL for a field, from whichever parse applies to the message."""
+    typed, kind = f"typed.{json_name(name)}", REPORT[name]
+    if kind == "string":
+        return f"if(regular, {typed}, text.{json_name(name)}) AS {name}"
+    if kind == "double":
+        lenient = f"measures[{REPORT_MEASURES.index(name)}]"
+    else:
+        lenient = f"integers[{_REPORT_INTEGERS.index(name)}]"
+    return f"try_cast(if(regular, coalesce({typed}, 0), {lenient}) AS {kind}) AS {name}"
 
 
 def check_ids(decoded: DataFrame) -> DataFrame:
     """Also reject the decoded reports whose route or stop id gives no number."""
-    staged = decoded.withColumn("stage", F.coalesce("stage", rejection_stage()))
+    checked = evaluated_once(decoded, {"checked": F.coalesce("stage", faulty_id())})
+    staged = checked.withColumn("stage", F.col("checked")).drop("checked")
     return staged.withColumn("reason", F.coalesce("reason", rejection_reason()))
 
 
@@ -86,54 +88,48 @@ def decode_example_messages(messages: DataFrame) -> DataFrame:
     A missing label becomes 0. The label and features of a rejected message are null.
     """
     typed = json_object(F.col("payload"), "struct<label: double, features: struct<values: array<double>>>")
-    parsed = _evaluated_once(messages, "typed", typed)
+    parsed = evaluated_once(messages, {"typed": typed})
     regular = F.col("typed").isNotNull()
     as_text = json_object(F.col("payload"), "struct<label: string, features: string>")
-    parsed = _evaluated_once(parsed, "text", F.when(~regular, as_text))
+    parsed = evaluated_once(parsed, {"text": F.when(~regular, as_text)})
 
     # Reading a level at a time lets the last of a repeated name count, whatever the earlier ones held. It
     # would also take a string with JSON in it for the real thing, so the nesting is checked separately.
     features = json_object(F.col("text.features"), "struct<values: string>")
     nested = salvaged_fields(F.col("payload"), "struct<features: struct<values: array<string>>>")
     texts = F.when(nested["features"]["values"].isNotNull(), F.from_json(features["values"], "array<string>"))
-    decoded = parsed.withColumn(
-        "parsed_label",
-        F.when(regular, F.coalesce("typed.label", F.lit(0.0))).otherwise(
-            _lenient_number(F.col("text.label"), "double")
-        ),
+    lenient_values = F.transform(texts, lambda text: number_from_text(text, "double"))
+    lenient_label = _lenient_number(F.col("text.label"), "double")
+    decoded = evaluated_once(
+        parsed,
+        {
+            "label": F.when(regular, F.coalesce("typed.label", F.lit(0.0))).otherwise(lenient_label),
+            "values": F.when(regular, F.col("typed.features.values")).otherwise(lenient_values),
+        },
     )
-    decoded = _evaluated_once(
-        decoded,
-        "values",
-        F.when(regular, F.col("typed.features.values")).otherwise(
-            F.transform(texts, lambda text: number_from_text(text, "double"))
-        ),
-    )
-
-    def is_unusable(value: Column) -> Column:
-        return value.isNull() | ~is_finite(value)
 
+    values = [F.get("values", position) for position in range(len(EXAMPLE_FEATURES))]
+    # Searching for a value that isn't there gives null exactly if the array holds a null.
+    has_gap = F.array_contains("values", math.inf).isNull()
     reason = (
         F.when(~regular & F.col("text").isNull(), _unreadable_reason())
-        .when(is_unusable(F.col("parsed_label")), "the label is not a finite number")
+        .when(F.col("label").isNull() | ~is_finite("label"), "the label is not a finite number")
         .when(F.col("values").isNull(), "features.values is not an array")
-        .when(F.size("values") != len(EXAMPLE_FEATURES), f"there are not {len(EXAMPLE_FEATURES)} features")
-        .when(F.exists("values", is_unusable), "a feature is not a finite number")
+        .when(F.size("values") != len(values), f"there are not {len(values)} features")
+        .when(has_gap | ~all_finite(values), "a feature is not a finite number")
     )
-    judged = _with_payload_stage(decoded, reason, ["parsed_label", "values"])
     usable = F.col("stage").isNull()
-    return judged.select(
-        *QUARANTINE,
-        F.when(usable, F.col("parsed_label")).alias("label"),
-        *[F.when(usable, F.get("values", at)).alias(name) for at, name in enumerate(EXAMPLE_FEATURES)],
+    numbers = zip(["label", *EXAMPLE_FEATURES], [F.col("label"), *values])
+    return _with_verdict(decoded, reason).select(
+        *messages.columns, "stage", "reason", *[F.when(usable, value).alias(name) for name, value in numbers]
     )
 
 
 def decode_refined_messages(messages: DataFrame) -> DataFrame:
     """``batch_id`` and the refined record of messages that the refine job wrote."""
     record = F.from_json("payload", struct_of({json_name(name): kind for name, kind in REFINED.items()}))
-    parsed = _evaluated_once(messages, "record", record)
-    return parsed.select("batch_id", *[F.col(f"record.{json_name(name)}").alias(name) for name in REFINED])
+    parsed = evaluated_once(messages, {"record": record})
+    return parsed.selectExpr("batch_id", *[f"record.{json_name(name)} AS {name}" for name in REFINED])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import is_delayed
 from lateline.functions.ids import route_number, stop_number
-from lateline.functions.numbers import is_finite
+from lateline.functions.numbers import all_finite
+from lateline.operators.columns import evaluated_once
 from lateline.operators.joins import lookup
 from lateline.schemas import CALENDAR, REFINED, REPORT_MEASURES, REPORT_NUMBERS, WEATHER
 
@@ -27,30 +28,27 @@ REASONS = {
 
 def has_finite_measures() -> Column:
     """True unless a measure is NaN or infinite. Missing measures are fine."""
-    return is_finite(F.greatest(F.lit(0.0), *map(F.abs, REPORT_MEASURES)))
+    return all_finite(REPORT_MEASURES)
 
 
 def has_valid_ids() -> Column:
     return route_number().isNotNull() & stop_number().isNotNull()
 
 
-def rejection_stage() -> Column:
-    """The first check that keeps a report out of the refined records, or null. A key of `REASONS`."""
-    return (
-        F.when(~has_finite_measures(), "measure")
-        .when(route_number().isNull(), "route")
-        .when(stop_number().isNull(), "stop")
-    )
+def faulty_id() -> Column:
+    """``route`` or ``stop``, whichever id is the first to give no number, or null."""
+    return F.when(route_number().isNull(), "route").when(stop_number().isNull(), "stop")
 
 
-def rejection_reason(stage: str = "stage") -> Column:
-    return F.coalesce(*[F.when(F.col(stage) == name, reason) for name, reason in REASONS.items()])
+def rejection_reason() -> Column:
+    """The text in `REASONS` for the row's ``stage``."""
+    return F.coalesce(*[F.when(F.col("stage") == name, reason) for name, reason in REASONS.items()])
 
 
 def rejected_reports(observations: DataFrame) -> DataFrame:
     """The observations that cannot be refined, unchanged, with ``stage`` and ``reason``."""
-    rejected = observations.withColumn("stage", rejection_stage()).where(F.col("stage").isNotNull())
-    return rejected.withColumn("reason", rejection_reason())
+    staged = evaluated_once(observations, {"stage": F.when(has_finite_measures(), faulty_id()).otherwise("measure")})
+    return staged.where(F.col("stage").isNotNull()).withColumn("reason", rejection_reason())
 
 
 def clean_reports(observations: DataFrame) -> DataFrame:
@@ -79,9 +77,8 @@ def refine(visits: DataFrame, keep: Sequence[str] = ("batch_id",), label: str =
 
     Ids are parsed after the roll-up, so different ids that give the same number stay separate records.
     """
-    numbered = visits.where(has_valid_ids()).withColumns(
-        {"route_no": route_number(), "stop_no": stop_number(), "label": F.col(label)}
-    )
+    numbered = evaluated_once(visits, {"route_no": route_number(), "stop_no": stop_number()})
+    numbered = numbered.dropna(subset=["route_no", "stop_no"]).withColumn("label", F.col(label))
     return numbered.select(*dict.fromkeys([*keep, *REFINED]))
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.features import LINEAR_FEATURES, TREE_FEATURES, feature
-from lateline.models.tree.borders import quantile_borders, with_feature_bins
+from lateline.models.tree.borders import Borders
 from lateline.models.tree.settings import TreeSettings
 from lateline.operators.joins import lookup
 from lateline.operators.moments import moments_of
 from lateline.operators.ordering import RangedRows
 from lateline.plans.inputs import delayed_records
 from lateline.schemas import WEATHER
-from lateline.sources.workspace import materialise, small_table
+from lateline.sources.workspace import small_table
 
 CORRELATED_COLUMNS = (*TREE_FEATURES, "alert", "label")
 DRIFTING_COLUMNS = (*WEATHER, "label")
@@ -88,10 +88,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_bin_borders(spark: SparkSession, data_dir: str, *, bins: int = TreeSettings.max_bins) -> DataFrame:
     """Approximate borders of equally filled bins for each tree feature, with the exact count below each."""
     records = delayed_records(spark, data_dir).withColumn("tree_id", F.lit(0))
-    borders = materialise(quantile_borders(records, bins))
-    cells = with_feature_bins(records, borders, bins, n_trees=1).select(F.posexplode("bins").alias("index", "bin"))
+    borders = Borders.of_equal_bins(records, bins)
+    cells = borders.with_bins(records).select(F.posexplode("bins").alias("index", "bin"))
     filled = cells.groupBy("index", "bin").agg(F.count("*").alias("n_records"))
-    per_feature = borders.select(F.posexplode("borders").alias("index", "borders"))
+    per_feature = borders.table(spark).select(F.posexplode("borders").alias("index", "borders"))
     listed = per_feature.select("index", F.posexplode("borders").alias("bin", "border"))
     return listed.join(filled, ["index", "bin"], "left").select(
         F.get(F.lit(list(TREE_FEATURES)), "index").alias("feature"),

@@ -7,7 +7,7 @@ from lateline.functions.features import EXAMPLE_FEATURES
 from lateline.functions.lenient_json import json_object
 from lateline.operators import decode, encode
 from lateline.schemas import REPORT, json_name
-from lateline.sources.tables import VersionedTable, read_table
+from lateline.sources.tables import VersionedTable, read_messages, read_table
 from lateline.sources.workspace import output_folder
 
 
@@ -20,7 +20,7 @@ def _store_decoded(decoded: DataFrame, output: str | None) -> DataFrame:
 
 def decode_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the vehicle messages into a typed table, quarantining those that can't be read. Ids aren't checked."""
-    stored = _store_decoded(decode.decode_reports(read_table(spark, data_dir, "observation_messages")), output)
+    stored = _store_decoded(decode.decode_reports(read_messages(spark, data_dir, "observation_messages")), output)
     return stored.where(F.col("outcome") == "accepted").select("message_id", "batch_id", *REPORT)
 
 
@@ -32,7 +32,7 @@ def rejected_observations(
     ``stage`` tells whether the payload, the route id or the stop id is at fault. With ``strict``, such a
     message fails the job instead.
     """
-    messages = read_table(spark, data_dir, "observation_messages")
+    messages = read_messages(spark, data_dir, "observation_messages")
     rejects = decode.rejected(decode.check_ids(decode.decode_reports(messages)))
     if strict:
         decode.require_no_rejects(rejects)
@@ -41,7 +41,7 @@ def rejected_observations(
 
 def decode_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode every learning message into a label and nine features, quarantining those that are invalid."""
-    stored = _store_decoded(decode.decode_example_messages(read_table(spark, data_dir, "example_messages")), output)
+    stored = _store_decoded(decode.decode_example_messages(read_messages(spark, data_dir, "example_messages")), output)
     is_accepted = (F.col("outcome") == "accepted").alias("accepted")
     return stored.select("message_id", "batch_id", is_accepted, "label", *EXAMPLE_FEATURES)
 
@@ -49,7 +49,7 @@ def decode_examples(spark: SparkSession, data_dir: str, output: str | None = Non
 def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level JSON names in each batch of vehicle messages, to spot those that decoding ignores."""
     names = F.array_distinct(F.map_keys(json_object(F.col("payload"), "map<string, string>")))
-    fields = read_table(spark, data_dir, "observation_messages").withColumn("field_name", F.explode(names))
+    fields = read_messages(spark, data_dir, "observation_messages").withColumn("field_name", F.explode(names))
     return fields.groupBy("batch_id", "field_name").agg(
         F.count("*").alias("n_messages"),
         F.col("field_name").isin(*map(json_name, REPORT)).alias("is_known"),

@@ -17,7 +17,7 @@ from lateline.operators.examples import EXAMPLE_COLUMNS, first_training_example,
 from lateline.operators.moments import ORIGIN_ROWS, Moments, moments_of, outer, summarise
 from lateline.operators.ordering import fold_in_order
 from lateline.plans.inputs import delayed_records
-from lateline.sources.tables import read_table
+from lateline.sources.tables import read_messages, read_table
 from lateline.sources.workspace import small_table
 
 STEP_SIZES = (0.001, 0.01, 0.1, 0.3)
@@ -55,10 +55,9 @@ def online_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are read once, into the moments of each training batch and of all test examples together.
     Each setting then replays those in a task of its own.
     """
-    messages = read_table(spark, data_dir, "example_messages")
-    oldest = messages.orderBy("batch_id").limit(ORIGIN_ROWS)
+    oldest = read_table(spark, data_dir, "example_messages").orderBy("batch_id").limit(ORIGIN_ROWS)
     origin = first_training_example(split_examples(decode_example_messages(oldest)))
-    examples = split_examples(decode_example_messages(messages))
+    examples = split_examples(decode_example_messages(read_messages(spark, data_dir, "example_messages")))
     examples = examples.withColumn("training_batch", F.when(F.col("is_train"), F.col("batch_id")))
     summaries = summarise(examples, EXAMPLE_COLUMNS, ["training_batch"], origin)
     grid = [

@@ -1,17 +1,20 @@
-"""Streams of rows that carry a ``batch_id``: stored folders, live folders and Kafka topics."""
+"""The inputs of streaming jobs.
+
+The rows of a stored feed bring their own ``batch_id``. Those of a live feed get theirs from the clock.
+"""
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.schemas import MESSAGES, TABLES, Schema, ddl
 from lateline.sources.files import Location
 from lateline.sources.stores import Span
-from lateline.sources.tables import VersionedTable
+from lateline.sources.tables import current, spread_messages
 
 # Spark skips a new file that is a week older than the newest one. A file copied in late still counts here.
 _FILE_OPTIONS = {"maxFileAge": "36500d"}
@@ -25,18 +28,6 @@ class Feed(ABC):
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
         """The rows as a streaming DataFrame. ``state`` is a folder that lasts across restarts."""
 
-    def stored_rows(self, spark: SparkSession) -> DataFrame | None:
-        """All rows delivered or waiting, if they bring their own batch ids and can be cut anywhere.
-
-        None for a live feed, where each micro-batch is one whole batch.
-        """
-        return None
-
-
-def _trigger_second() -> Column:
-    """Spark keeps the time of a micro-batch in its checkpoint, so a replay gets the same batch id."""
-    return F.unix_seconds(F.current_timestamp()).alias("batch_id")
-
 
 @dataclass(frozen=True)
 class StoredFeed(Feed):
@@ -60,9 +51,11 @@ class StoredFeed(Feed):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern of its name.
         path = location.path if location.is_folder() else re.sub(r"[^/]+\Z", r"{\g<0>}", location.path)
         reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS, **options)
-        return reader.parquet(path).select(*self.schema)
+        rows = reader.parquet(path).select(*self.schema)
+        return spread_messages(rows, location) if self.schema == MESSAGES else rows
 
     def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """All rows that the feed holds now, as a table."""
         location, options = self._resolve(spark)
         return spark.read.schema(ddl(self.schema)).options(**options).parquet(location.path)
 
@@ -70,7 +63,7 @@ class StoredFeed(Feed):
         location = Location(spark, self.path)
         if not location.exists():
             raise FileNotFoundError(self.path)
-        location = VersionedTable(location).newest() or location
+        location = current(location)
         is_partitioned = bool(location.names("*=*"))
         return location, {"recursiveFileLookup": str(not is_partitioned)}
 
@@ -93,9 +86,9 @@ class LiveFolder(Feed):
         if self.file_format == "text":
             lines = reader.text(self.path).where(is_new)
             message_id = F.xxhash64("_metadata.file_path", "value").alias("message_id")
-            return lines.select(message_id, _trigger_second(), F.col("value").alias("payload"))
+            return lines.select(message_id, F.col("value").alias("payload"))
         messages = reader.schema(ddl(MESSAGES)).format(self.file_format).load(self.path).where(is_new)
-        return messages.select("message_id", _trigger_second(), "payload")
+        return messages.select("message_id", "payload")
 
     def _newest_at_first_start(self, spark: SparkSession, state: Location) -> int:
         mark = state / "start.json"
@@ -129,7 +122,7 @@ class KafkaTopic(Feed):
         """Kafka records as messages. Partition and offset make up the id; the key is ignored."""
         position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
         payload = F.col("value").cast("string").alias("payload")
-        return records.select(position.alias("message_id"), _trigger_second(), payload)
+        return records.select(position.alias("message_id"), payload)
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:

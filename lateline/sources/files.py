@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> Any:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -62,6 +69,9 @@ class Location:
         """Bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
     @contextmanager
     def staged(self) -> Iterator[Location]:
         """Yield a hidden path to write to, which becomes this path if the block succeeds."""

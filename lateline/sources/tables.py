@@ -5,9 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.schemas import TABLES, Schema
+from lateline.schemas import MESSAGES, TABLES, Schema
 from lateline.sources.files import Location
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class VersionedTable:
     """A folder of numbered versions, of which the newest is the table's content.
@@ -50,11 +52,32 @@ class VersionedTable:
         return newest.read_rows(schema)
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    """``<data_dir>/<name>.parquet``: a file, a folder, or the newest version of a `VersionedTable`."""
-    location = Location(spark, data_dir) / f"{name}.parquet"
+def current(location: Location) -> Location:
+    """The newest version if ``location`` is a `VersionedTable`, so that one job's output is another's input."""
     return VersionedTable(location).newest() or location
 
 
+def _table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return current(Location(spark, data_dir) / f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_location(spark, data_dir, name).read_rows(TABLES[name])
+    """The file or folder ``<data_dir>/<name>.parquet``."""
+    return _table_location(spark, data_dir, name).read_rows(TABLES[name])
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of messages that are about to be parsed."""
+    location = _table_location(spark, data_dir, name)
+    return spread_messages(location.read_rows(MESSAGES), location)
+
+
+def spread_messages(messages: DataFrame, stored_at: Location) -> DataFrame:
+    """Deal messages out to all cores if they are stored in too few Parquet row groups to occupy them.
+
+    Parsing a message costs far more than moving it. A large table is left as it is.
+    """
+    n_cores = stored_at.spark.sparkContext.defaultParallelism
+    if stored_at.size() >= n_cores * _ROW_GROUP_BYTES or stored_at.file_count() >= n_cores:
+        return messages
+    return messages.repartition(n_cores, "message_id")

@@ -1,7 +1,7 @@
 """Starting a checkpointed stream, either without end or until it has caught up."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,24 @@ from lateline.sources.files import Location
 
 BATCH_INTERVAL = "1 second"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class StreamJob:
-    """A feed, the work to do on each of its micro-batches, and the checkpoint that records progress.
+    """A feed, the work to do on it, and the checkpoint that records progress.
 
-    ``process`` gets the rows and the number of a micro-batch. After a failure it gets the same again, so it
-    must tolerate a repeat. ``outputs`` are the folders it writes to.
+    Attributes:
+        output: the folder that the job writes to.
+        prepare: the part of the work that is a transformation of the stream, if any.
+        process: gets the prepared rows and the number of each micro-batch. After a failure it gets the same
+            again, so it must tolerate a repeat.
     """
 
     feed: Feed
+    output: Location
     checkpoint: Location
-    outputs: Sequence[Location]
+    prepare: Transform | None
     process: Callable[[DataFrame, int], None]
 
     def start(self, interval: str = BATCH_INTERVAL) -> StreamingQuery:
@@ -38,23 +44,20 @@ class StreamJob:
         """
         self._start(availableNow=True).awaitTermination()
 
-    def _stream(self) -> DataFrame:
-        return self.feed.stream(self.checkpoint.spark, self.checkpoint / "feed")
-
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        self._claim_outputs()
-        writer = self._stream().writeStream.outputMode("update").foreachBatch(self.process)
-        return writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / "progress").path)
-
-    def _claim_outputs(self) -> None:
-        """Tie the outputs to the checkpoint. Under another one, old output would pass for finished work."""
-        identity = self.checkpoint / "job.json"
+        self._claim_output()
+        rows = self.feed.stream(self.checkpoint.spark, self.checkpoint / "feed")
+        if self.prepare:
+            rows = self.prepare(rows)
+        writer = rows.writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
+        return writer.start(checkpointLocation=(self.checkpoint / "progress").path)
+
+    def _claim_output(self) -> None:
+        """Tie the output to the checkpoint. Under another one, old output would pass for finished work."""
+        identity, claim = self.checkpoint / "job.json", self.output / "_job.json"
         if not identity.exists():
             identity.write_json({"job": uuid.uuid4().hex})
-        job = identity.read_json()
-        for output in self.outputs:
-            claim = output / "_job.json"
-            if not claim.exists():
-                claim.write_json(job)
-            elif claim.read_json() != job:
-                raise ValueError(f"{output} was written under another checkpoint than {self.checkpoint}")
+        if not claim.exists():
+            claim.write_json(identity.read_json())
+        elif claim.read_json() != identity.read_json():
+            raise ValueError(f"{self.output} was written under another checkpoint than {self.checkpoint}")

@@ -54,10 +54,7 @@ class Monitor(ABC):
         return self.table.read()
 
     def job(self, feed: Feed, checkpoint: Location) -> StreamJob:
-        def merge(rows: DataFrame, epoch: int) -> None:
-            self.table.merge(self.changes(rows), epoch)
-
-        return StreamJob(feed, checkpoint, [self.table.folder], merge)
+        return StreamJob(feed, self.table.folder, checkpoint, self.changes, self.table.merge)
 
 
 class VisitTable(Monitor):

@@ -14,7 +14,8 @@ from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
 from lateline.sources.stores import AppendTable, Span
 from lateline.sources.workspace import cached, output_folder
-from lateline.streaming.batches import MAX_BATCHES_PER_SPAN, BatchwiseJob
+from lateline.streaming.batches import MAX_BATCHES_PER_SPAN, batchwise_job
+from lateline.streaming.job import StreamJob
 
 
 class Sink(Protocol):
@@ -76,24 +77,21 @@ def refine_job(
     checkpoint: Location,
     settings: RefineSettings = RefineSettings(),
     batches_per_span: int = MAX_BATCHES_PER_SPAN,
-) -> BatchwiseJob:
+) -> StreamJob:
     """Decode each batch, quarantine its rejects, then write its refined records and then its examples."""
 
-    def publish(messages: DataFrame, span: Span) -> None:
-        with (
-            cached(decode_and_check(messages)) as decoded,
-            cached(refine_decoded(decoded, settings.label)) as records,
-        ):
-            if settings.strict:
-                decode.require_no_rejects(decode.rejected(decoded))
-            outputs.quarantine.append(decode.rejected(decoded), span)
-            published = gate_batches(records, batches_per_span) if settings.gate else records
+    def publish(decoded: DataFrame, span: Span) -> None:
+        if settings.strict:
+            decode.require_no_rejects(decode.rejected(decoded))
+        outputs.quarantine.append(decode.rejected(decoded), span)
+        with cached(refine_decoded(decoded, settings.label)) as records:
+            published = gate_batches(records, MAX_BATCHES_PER_SPAN) if settings.gate else records
             outputs.refined.append(encode.refined_messages(published, "record_id"), span)
             outputs.examples.append(encode.example_messages(records, "record_id"), span)
             if settings.preview_rows:
                 records.where(is_delayed()).show(settings.preview_rows, truncate=False)
 
-    return BatchwiseJob(feed, checkpoint, [outputs.folder], publish, batches_per_span)
+    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, publish, batches_per_span)
 
 
 def _refine_stored_messages(spark: SparkSession, data_dir: str, output: str | None) -> RefineOutputs:

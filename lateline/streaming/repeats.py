@@ -21,23 +21,23 @@ _STATE_SETTINGS = {
 }
 
 
+def first_copies(observations: DataFrame) -> DataFrame:
+    """The reports of a stream that no earlier micro-batch has seen, in update mode.
+
+    A streaming ``dropDuplicates`` would send every copy of a report to one task. An aggregate combines them
+    before the shuffle, and a report is new as long as all its sightings are from one micro-batch.
+    """
+    sightings = observations.withColumn("seen_at", F.current_timestamp()).groupBy(*REPORT)
+    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
+
+
 class DropRepeatsJob(StreamJob):
     """Writes each distinct report to ``reports`` once, whichever batches its copies arrive in."""
 
     def __init__(self, feed: Feed, output: Location, checkpoint: Location):
-        super().__init__(feed, checkpoint, [output], self._write_first_copies)
+        super().__init__(feed, output, checkpoint, first_copies, self._write)
         self.reports = AppendTable(output, REPORT)
 
-    def _stream(self) -> DataFrame:
-        """The reports that no earlier micro-batch has seen.
-
-        A streaming ``dropDuplicates`` would send every copy of a report to one task. An aggregate combines
-        them before the shuffle, and a report is new as long as all its sightings are from one micro-batch.
-        """
-        sighted = super()._stream().withColumn("seen_at", F.current_timestamp())
-        reports = sighted.groupBy(*REPORT).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        return reports.where("is_new")
-
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are changed only for that moment."""
         conf = self.checkpoint.spark.conf
@@ -50,7 +50,7 @@ class DropRepeatsJob(StreamJob):
             for name in unset:
                 conf.unset(name)
 
-    def _write_first_copies(self, reports: DataFrame, epoch: int) -> None:
+    def _write(self, reports: DataFrame, epoch: int) -> None:
         span = Span(epoch, epoch)
         if self.reports.has(span):
             # The state advances only as rows are pulled through, so a repeated micro-batch still has to run.

@@ -10,7 +10,8 @@ from lateline.sources.files import Location
 from lateline.sources.stores import AppendTable, Span
 from lateline.sources.tables import read_table
 from lateline.sources.workspace import output_folder
-from lateline.streaming.batches import BatchwiseJob
+from lateline.streaming.batches import batchwise_job
+from lateline.streaming.job import StreamJob
 
 VISIT_PREDICTIONS: Schema = {
     **{name: OBSERVATIONS[name] for name in BATCH_VISIT_KEYS},
@@ -19,7 +20,7 @@ VISIT_PREDICTIONS: Schema = {
 }
 
 
-def score_visits_job(feed: Feed, output: Location, checkpoint: Location, model: LinearModel) -> BatchwiseJob:
+def score_visits_job(feed: Feed, output: Location, checkpoint: Location, model: LinearModel) -> StreamJob:
     """Roll each batch of observations up to visits, and write each visit with its predicted delay."""
     predictions = AppendTable(output, VISIT_PREDICTIONS)
 
@@ -27,7 +28,7 @@ def score_visits_job(feed: Feed, output: Location, checkpoint: Location, model:
         visits = refine(roll_up(clean_reports(observations)), keep=BATCH_VISIT_KEYS)
         predictions.append(visits.select("*", prediction(model=model)), span)
 
-    return BatchwiseJob(feed, checkpoint, [output], score)
+    return batchwise_job(feed, output, checkpoint, prepare=None, handle=score)
 
 
 def stream_score_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

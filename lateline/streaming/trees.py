@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import is_delayed
 from lateline.functions.features import TREE_FEATURES
 from lateline.functions.splits import trains_by_visit
+from lateline.models.tree.borders import MAX_TREES
 from lateline.models.tree.growth import grow_trees
 from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
@@ -18,7 +19,8 @@ from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
 from lateline.sources.stores import AppendTable, Span
 from lateline.sources.workspace import cached, materialise, output_folder
-from lateline.streaming.batches import BatchwiseJob
+from lateline.streaming.batches import batchwise_job
+from lateline.streaming.job import StreamJob
 from lateline.streaming.refine import decode_and_check, refine_decoded
 
 TREE_PREDICTIONS: Schema = {
@@ -81,24 +83,22 @@ def tree_job(
     checkpoint: Location,
     settings: TreeSettings = TreeSettings(),
     retrain: bool = False,
-) -> BatchwiseJob:
+) -> StreamJob:
     """Score each batch's trainable records and measure the error on the 30% of them that are held out.
 
     By default the tree is fitted once and reused. With ``retrain``, every batch gets a tree of its own.
     """
     apply_trees = _score_with_own_trees if retrain else _score_with_one_tree
 
-    def handle(messages: DataFrame, span: Span) -> None:
-        with (
-            cached(decode_and_check(messages)) as decoded,
-            cached(refine_decoded(decoded).where(is_delayed()).withColumn("is_train", trains_by_visit())) as records,
-        ):
-            outputs.quarantine.append(decode.rejected(decoded), span)
-            if not outputs.predictions.has(span):
+    def handle(decoded: DataFrame, span: Span) -> None:
+        outputs.quarantine.append(decode.rejected(decoded), span)
+        if not outputs.predictions.has(span):
+            trainable = refine_decoded(decoded).where(is_delayed())
+            with cached(trainable.withColumn("is_train", trains_by_visit())) as records:
                 outputs.predictions.append(apply_trees(records, outputs.model, settings), span)
         outputs.errors.append(held_out_errors(outputs.predictions.read(span), by=["batch_id"]), span)
 
-    return BatchwiseJob(feed, checkpoint, [outputs.folder], handle)
+    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, handle, batches_per_span=MAX_TREES)
 
 
 def _score_stored_messages(spark: SparkSession, data_dir: str, output: str | None, retrain: bool) -> DataFrame:
