@@ -56,17 +56,10 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parse_topic(address: str) -> KafkaTopic:
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    if not (address.startswith("kafka://") and servers and topic):
-        raise argparse.ArgumentTypeError(f"expected kafka://SERVERS/TOPIC, not {address}")
-    return KafkaTopic(servers, topic)
-
-
 def parse_source(address: str) -> Feed:
     kind, _, path = address.partition(":")
     if kind == "kafka":
-        return parse_topic(address)
+        return KafkaTopic.at(address)
     if kind in ("live", "lines"):
         return LiveFolder(path, "text" if kind == "lines" else "parquet")
     return StoredFeed(address)
@@ -181,10 +174,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     refining = _add_stream(commands, "refine", _refine, settings=refine.RefineSettings())
     for name in ("--refined-topic", "--example-topic"):
-        refining.add_argument(name, type=parse_topic, help="write to kafka://SERVERS/TOPIC instead of a folder")
+        refining.add_argument(name, type=KafkaTopic.at, help="write to kafka://SERVERS/TOPIC instead of a folder")
     learning = _add_stream(commands, "learn", _learn, settings=LearnerSettings())
     learning.add_argument("--start-from", help="a table of linear models, whose newest is the first model")
-    _add_stream(commands, "refine-and-learn", _refine_and_learn, refine=refine.RefineSettings(), learn=LearnerSettings())
+    both = {"refining": refine.RefineSettings(), "learning": LearnerSettings()}
+    _add_stream(commands, "refine-and-learn", _refine_and_learn, **both)
     _add_stream(commands, "tree", _tree, settings=TreeSettings(), retrain=False)
 
     run = commands.add_parser("run", help="Run a job or report over a folder of stored tables.")

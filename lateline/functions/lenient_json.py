@@ -13,7 +13,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
 
 def json_object(text: Column, kind: str) -> Column:

@@ -1,6 +1,6 @@
 """The simplest delay model: the mean delay of similar visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.operators.joins import lookup
@@ -27,7 +27,7 @@ def predict_from_means(records: DataFrame) -> DataFrame:
     )
     n_cells, n_all, mean_all = cells.agg(F.count("*"), F.sum("n"), F.try_divide(F.sum("total"), F.sum("n"))).first()
 
-    def estimate(basis: str, n: F.Column, mean: F.Column) -> F.Column:
+    def estimate(basis: str, n: Column, mean: Column) -> Column:
         fields = F.lit(basis).alias("basis"), n.cast("bigint").alias("n_basis"), mean.cast("double").alias("prediction")
         return F.struct(*fields).alias(basis)
 

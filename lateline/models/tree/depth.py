@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateline.models.tree.scoring import SPLIT_COLUMNS
+from lateline.models.tree.structure import keep_splits
 
 
 def cut_to_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
     """The nodes of a grown tree down to ``max_depth``, where they all become leaves."""
-    is_above_limit = F.col("node_id") < 2**max_depth
-    kept = nodes.where(F.col("node_id") < 2 ** (max_depth + 1))
-    return kept.withColumns({name: F.when(is_above_limit, F.col(name)) for name in SPLIT_COLUMNS})
+    return keep_splits(nodes.where(F.col("node_id") < 2 ** (max_depth + 1)), F.col("node_id") < 2**max_depth)
 
 
 def errors_by_depth(scored: DataFrame, depths: Sequence[int]) -> list[dict[str, Any]]:
@@ -36,7 +34,7 @@ def errors_by_depth(scored: DataFrame, depths: Sequence[int]) -> list[dict[str,
         .withColumn("mean", F.col("train_sum") / F.col("n_train"))
     )
 
-    def mse(side: str) -> F.Column:
+    def mse(side: str) -> Column:
         error = f"greatest({side}_squares - mean * (2 * {side}_sum - n_{side} * mean), 0D)"
         return F.expr(f"try_divide(sum({error}), sum(n_{side})) AS {side}_mse")
 

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lateline.functions.features import TREE_FEATURES
 from lateline.models.tree.borders import MAX_TREES, Borders
 from lateline.models.tree.settings import FITTED_NODES, ROOT, SAME_MEAN, TreeSettings
+from lateline.models.tree.structure import NODE_KEY, as_one_tree
 from lateline.models.tree.subtree import BINNED_NODES, grow_subtree
 from lateline.operators.joins import lookup
 from lateline.schemas import ddl
@@ -26,7 +26,6 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 _LEVELS_PER_CHECKPOINT = 4
-_NODE = ["tree_id", "node_id"]
 
 
 def grow_trees(
@@ -37,8 +36,7 @@ def grow_trees(
     ``task_rows`` overrides the size up to which a node is finished in a single task.
     """
     spark = records.sparkSession
-    tree_id = (F.col(by) if by else F.lit(0)).cast("bigint").alias("tree_id")
-    rows = records.select(tree_id, *TREE_FEATURES, "label")
+    rows = records.withColumn("tree_id", F.col(by).cast("bigint")) if by else as_one_tree(records)
     borders = Borders.of_split_candidates(rows, settings.max_bins)
     trees, n_rows, n_cores = borders.table(spark), int(borders.n_rows.sum()), spark.sparkContext.defaultParallelism
     task_rows = task_rows or min(max(n_rows // n_cores, MIN_TASK_ROWS), MAX_TASK_ROWS)
@@ -52,8 +50,8 @@ def grow_trees(
         return grow_subtree(node_rows, settings)
 
     # The rows are small but costly, so their partitions are counted here rather than sized by bytes.
-    spread = below.repartition(max(n_cores, 2 * n_rows // task_rows), *_NODE)
-    subtrees = spread.groupBy(*_NODE).applyInArrow(finish, ddl(BINNED_NODES))
+    spread = below.repartition(max(n_cores, 2 * n_rows // task_rows), *NODE_KEY)
+    subtrees = spread.groupBy(*NODE_KEY).applyInArrow(finish, ddl(BINNED_NODES))
     return _with_thresholds(reduce(DataFrame.unionByName, top, subtrees), trees)
 
 
@@ -75,7 +73,7 @@ def _split_large_nodes(rows: DataFrame, settings: TreeSettings, task_rows: int)
         if (depth + 1) % _LEVELS_PER_CHECKPOINT == 0:
             # Gathering each node into task-sized pieces keeps the histograms of a task few.
             piece = F.spark_partition_id() % F.ceil(F.col("n_rows") / task_rows)
-            rows = materialise(rows.withColumn("_piece", piece).repartition(*_NODE, "_piece").drop("_piece"))
+            rows = materialise(rows.withColumn("_piece", piece).repartition(*NODE_KEY, "_piece").drop("_piece"))
             handed_over.append(rows.where(~is_large))
             rows = rows.where(is_large)
     return levels, reduce(DataFrame.unionByName, handed_over, rows)
@@ -83,11 +81,13 @@ def _split_large_nodes(rows: DataFrame, settings: TreeSettings, task_rows: int)
 
 def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> DataFrame:
     """The `BINNED_NODES` of the rows' nodes, each with ``n_left``, the rows that its split sends left."""
-    cells = rows.selectExpr(*_NODE, "label", "posexplode(bins) AS (feature_index, bin)")
-    histogram = cells.groupBy(*_NODE, "feature_index", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    cells = rows.selectExpr(*NODE_KEY, "label", "posexplode(bins) AS (feature_index, bin)")
+    histogram = cells.groupBy(*NODE_KEY, "feature_index", "bin").agg(
+        F.count("*").alias("n"), F.sum("label").alias("total")
+    )
     of_feature = "PARTITION BY tree_id, node_id, feature_index"
     cuts = (
-        histogram.repartition(*_NODE)
+        histogram.repartition(*NODE_KEY)
         .selectExpr(
             "*",
             f"sum(n) OVER ({of_feature}) AS n_rows",
@@ -101,15 +101,15 @@ def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> Da
     allowed = f"{may_split} AND least(n_left, n_right) >= {settings.min_rows} AND gap > {SAME_MEAN}D * abs(mean_left)"
     # Within a node, the fall in squared error is proportional to the first field's size.
     choice = "struct(-gap * gap * n_left * n_right, feature_index, int(bin) AS split_bin, n_left)"
-    best = cuts.groupBy(*_NODE, "n_rows").agg(
+    best = cuts.groupBy(*NODE_KEY, "n_rows").agg(
         F.expr("max(sum_all / n_rows) AS prediction"), F.expr(f"min({choice}) FILTER (WHERE {allowed}) AS best")
     )
-    return best.selectExpr(*_NODE, "n_rows", "prediction", "best.feature_index", "best.split_bin", "best.n_left")
+    return best.selectExpr(*NODE_KEY, "n_rows", "prediction", "best.feature_index", "best.split_bin", "best.n_left")
 
 
 def _move_to_children(rows: DataFrame, level: DataFrame, n_nodes: int, is_large: Column) -> DataFrame:
     """Send the rows of split nodes down, keep those of small nodes, and drop those of finished leaves."""
-    joined = lookup(rows, level.drop("n_rows", "prediction"), _NODE, "left", table_rows=n_nodes)
+    joined = lookup(rows, level.drop("n_rows", "prediction"), NODE_KEY, "left", table_rows=n_nodes)
     sided = joined.where(F.col("split_bin").isNotNull() | ~is_large).selectExpr(
         "*", "bins[feature_index] > split_bin AS goes_right"
     )

@@ -1,33 +1,34 @@
-"""Walking records down the trees of a node table.
-
-A tree's root is its smallest ``node_id``. A record goes left where its feature is at or below the threshold,
-and stops at the first node that lacks any part of a split.
-"""
+"""Walking records down the trees of a node table: left where the feature is at or below the threshold."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.functions.features import TREE_FEATURES, feature, feature_vector
+from lateline.functions.features import TREE_FEATURES
+from lateline.models.tree.structure import (
+    BLOCK_HEIGHT,
+    MAX_DEPTH,
+    NODE_KEY,
+    as_one_tree,
+    is_inner,
+    keep_splits,
+    node_paths,
+)
 from lateline.operators.joins import lookup
+from lateline.schemas import TREE_NODES, ddl, struct_of
 from lateline.sources.workspace import materialise
 
-# At 44 bytes a node, the broadcast stays below 100 MB. Larger tables are walked with joins.
+# At 44 bytes a node, a broadcast stays below 100 MB.
 BROADCAST_NODES = 2_000_000
-# No tree is this deep, so a longer walk means that the table has a cycle.
-MAX_DEPTH = 64
-
-SPLIT_COLUMNS = ("left_child", "right_child", "feature_index", "threshold")
-_LEVELS_PER_CHECKPOINT = 8
 
-
-def is_inner() -> Column:
-    """True for a node with a complete split."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SPLIT_COLUMNS))
+_LEAF = {"leaf_id": "bigint", "n_splits": "int", "prediction": "double"}
+_RECORDS_PER_TASK = 1_000_000
+_NO_BLOCK = -1
 
 
 def score(
@@ -37,16 +38,13 @@ def score(
 
     With ``by``, a record walks the tree whose ``tree_id`` equals that column. Without a tree all three are null.
     """
-    only_tree = F.lit(0).cast("bigint")
-    tree_id = F.col(by).cast("bigint") if by else only_tree
-    nodes = nodes.select(
-        (F.col("tree_id") if by else only_tree).alias("tree_id"),
-        "node_id",
-        *[F.when(is_inner(), F.col(name)).alias(name) for name in SPLIT_COLUMNS],
-        "prediction",
-    )
-    walk = _walk_broadcast if nodes.count() <= broadcast_nodes else _walk_by_joins
-    return walk(records, tree_id, nodes).select(*records.columns, "leaf_id", "n_splits", "prediction")
+    rows = records.withColumn("tree_id", F.col(by).cast("bigint")) if by else as_one_tree(records)
+    nodes = keep_splits(nodes if by else as_one_tree(nodes), is_inner()).select("tree_id", *TREE_NODES)
+    if nodes.count() <= broadcast_nodes:
+        walked = _walk_broadcast(rows, nodes)
+    else:
+        walked = _walk_in_layers(rows, nodes, broadcast_nodes)
+    return walked.select(*records.columns, "_leaf.*")
 
 
 @dataclass(frozen=True)
@@ -55,28 +53,28 @@ class _Forest:
 
     tree_ids: pd.Index
     roots: np.ndarray
-    node_ids: np.ndarray
     children: np.ndarray
+    node_ids: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     predictions: np.ndarray
 
     @classmethod
-    def of(cls, nodes: pd.DataFrame) -> "_Forest":
-        nodes = nodes.sort_values(["tree_id", "node_id"])
-        positions = pd.MultiIndex.from_frame(nodes[["tree_id", "node_id"]])
+    def of(cls, table: pa.Table) -> "_Forest":
+        nodes = pd.DataFrame({name: table[name].fill_null(-1) for name in table.column_names}).sort_values(NODE_KEY)
+        positions = pd.MultiIndex.from_frame(nodes[NODE_KEY])
         sides = [pd.MultiIndex.from_frame(nodes[["tree_id", side]]) for side in ("left_child", "right_child")]
         children = np.column_stack([positions.get_indexer(side) for side in sides])
-        features = nodes["feature_index"].to_numpy()
-        if (children[features >= 0] < 0).any():
+        if (children[nodes["feature_index"] >= 0] < 0).any():
             raise ValueError("the node table names a child that it does not hold")
         tree_ids, roots = np.unique(nodes["tree_id"], return_index=True)
-        node_ids, thresholds, predictions = (nodes[name].to_numpy() for name in ("node_id", "threshold", "prediction"))
-        return cls(pd.Index(tree_ids), roots, node_ids, children, features, thresholds, predictions)
+        columns = [nodes[name].to_numpy() for name in ("node_id", "feature_index", "threshold", "prediction")]
+        return cls(pd.Index(tree_ids), roots, children, *columns)
 
-    def walk(self, tree_ids: np.ndarray, values: np.ndarray) -> pa.StructArray:
-        """Walk all records a level at a time. ``values`` has one row per feature."""
-        trees = self.tree_ids.get_indexer(tree_ids)
+    def walk(self, tree_ids: pa.Array, features: Sequence[pa.Array]) -> pa.StructArray:
+        """Each record's leaf, found by moving all records down a level at a time."""
+        values = np.stack([np.asarray(column, dtype=float) for column in features])
+        trees = self.tree_ids.get_indexer(np.asarray(tree_ids))
         records = np.flatnonzero(trees >= 0)
         at = self.roots[trees[records]]
         n_splits = np.zeros(len(at), dtype=np.int32)
@@ -91,47 +89,64 @@ class _Forest:
             n_splits[walking] += 1
         else:
             raise ValueError("the node table is not a tree")
-        leaves = pa.StructArray.from_arrays(
-            [self.node_ids[at], n_splits, self.predictions[at]], ["leaf_id", "n_splits", "prediction"]
-        )
+        leaves = pa.StructArray.from_arrays([self.node_ids[at], n_splits, self.predictions[at]], list(_LEAF))
         return leaves.take(pa.array(np.cumsum(trees >= 0) - 1, mask=trees < 0))
 
 
-def _walk_broadcast(records: DataFrame, tree_id: Column, nodes: DataFrame) -> DataFrame:
-    table = nodes.fillna(-1, list(SPLIT_COLUMNS)).toArrow().to_pandas()
-    arrays = records.sparkSession.sparkContext.broadcast(vars(_Forest.of(table)))
+def _walk_broadcast(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``_leaf`` without a shuffle, for a node table of a checked size."""
+    arrays = rows.sparkSession.sparkContext.broadcast(vars(_Forest.of(nodes.toArrow())))
 
-    @F.arrow_udf("leaf_id bigint, n_splits int, prediction double")
+    @F.arrow_udf(struct_of(_LEAF))
     def walk(tree_ids: pa.Array, *features: pa.Array) -> pa.Array:
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
-        return _Forest(**arrays.value).walk(tree_ids.to_numpy(), values)
-
-    return records.withColumn("_leaf", walk(tree_id, *map(feature, TREE_FEATURES))).select("*", "_leaf.*")
-
-
-def _walk_by_joins(records: DataFrame, tree_id: Column, nodes: DataFrame) -> DataFrame:
-    """One join per level. The upper levels, where nodes are busy, are narrow enough to be broadcast."""
-    nodes = materialise(nodes.withColumnsRenamed({"tree_id": "_tree", "node_id": "leaf_id"}))
-    position = ["_tree", "leaf_id"]
-    reached = nodes.groupBy("_tree").agg(F.min("leaf_id").alias("leaf_id"))
-    rows = lookup(records.withColumn("_tree", tree_id), reached, ["_tree"], "left")
-    rows = rows.withColumns({"n_splits": F.lit(None).cast("int"), "prediction": F.lit(None).cast("double")})
-    goes_left = F.get(feature_vector(TREE_FEATURES), "feature_index") <= F.col("threshold")
-    child = F.when(goes_left, F.col("left_child")).otherwise(F.col("right_child"))
-
-    for depth in range(MAX_DEPTH + 1):
-        level = materialise(nodes.join(reached, position, "left_semi").withColumnRenamed("prediction", "_stored"))
-        width = level.count()
-        if width == 0:
-            return rows
-        moved = {
-            "leaf_id": F.coalesce(child, "leaf_id"),
-            "n_splits": F.when(F.col("_stored").isNotNull(), depth).otherwise(F.col("n_splits")),
-            "prediction": F.coalesce("_stored", "prediction"),
-        }
-        rows = lookup(rows, level, position, "left", table_rows=width).withColumns(moved).select(*rows.columns)
-        if (depth + 1) % _LEVELS_PER_CHECKPOINT == 0:
-            rows = materialise(rows)
-        children = F.explode(F.array("left_child", "right_child")).alias("leaf_id")
-        reached = level.where(is_inner()).select("_tree", children)
-    raise ValueError("the node table is not a tree")
+        return _Forest(**arrays.value).walk(tree_ids, features)
+
+    return rows.withColumn("_leaf", walk("tree_id", *TREE_FEATURES))
+
+
+def _walk_shuffled(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``_leaf`` with one shuffle, for any number of trees of bounded size.
+
+    A tree's records are dealt into as many pieces as their count asks for, and each piece gets a copy of it.
+    """
+    rows = materialise(rows.withColumn("_position", F.monotonically_increasing_id()))
+    pieces = materialise(rows.groupBy("tree_id").agg(F.ceil(F.count("*") / _RECORDS_PER_TASK).alias("_pieces")))
+    n_trees = pieces.count()
+    dealt = lookup(rows, pieces, ["tree_id"], table_rows=n_trees)
+    dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64("_position"), "_pieces")).drop("_position", "_pieces")
+    copies = lookup(nodes, pieces, ["tree_id"], table_rows=n_trees)
+    copies = copies.selectExpr(*nodes.columns, "explode(sequence(0L, _pieces - 1)) AS _piece")
+
+    def walk(records: pa.Table, tree: pa.Table) -> pa.Table:
+        leaves = _Forest.of(tree).walk(records["tree_id"], [records[name] for name in TREE_FEATURES])
+        return records.append_column("_leaf", leaves)
+
+    paired = dealt.groupBy("tree_id", "_piece").cogroup(copies.groupBy("tree_id", "_piece"))
+    return paired.applyInArrow(walk, ddl({**dict(dealt.dtypes), "_leaf": struct_of(_LEAF)})).drop("_piece")
+
+
+def _walk_in_layers(rows: DataFrame, nodes: DataFrame, broadcast_nodes: int) -> DataFrame:
+    """Add ``_leaf`` for trees of any size, by walking one layer of blocks after the other.
+
+    Each block is a small tree of its own. A tree of depth 30 has two layers, of which the first is broadcast.
+    """
+    placed = materialise(nodes.join(node_paths(nodes), NODE_KEY).withColumnRenamed("tree_id", "_tree"))
+    deepest = placed.agg(F.max("depth")).first()[0]
+    at_root = F.struct("node_id", F.lit(0), "prediction").cast(struct_of(_LEAF))
+    roots = placed.where("depth = 0").select("_tree", at_root.alias("_leaf"))
+    rows = lookup(rows.withColumnRenamed("tree_id", "_tree"), roots, ["_tree"], "left")
+
+    for top in range(0, deepest, BLOCK_HEIGHT):
+        tops = placed.where(F.col("depth") == top).selectExpr("_tree", "node_id AS _top")
+        numbers = materialise(tops.withColumn("tree_id", F.monotonically_increasing_id()))
+        n_blocks = numbers.count()
+        layer = placed.where(F.col("depth").between(top, top + BLOCK_HEIGHT)).withColumn("_top", F.get("path", top))
+        blocks = lookup(layer, numbers, ["_tree", "_top"], table_rows=n_blocks)
+        blocks = keep_splits(blocks, F.col("depth") < top + BLOCK_HEIGHT).select("tree_id", *TREE_NODES)
+
+        entering = rows.withColumnRenamed("_leaf", "_above").withColumn("_top", F.col("_above.leaf_id"))
+        entering = lookup(entering, numbers, ["_tree", "_top"], "left", n_blocks).fillna(_NO_BLOCK, "tree_id")
+        walk = _walk_broadcast if layer.count() <= broadcast_nodes else _walk_shuffled
+        further = F.col("_leaf").withField("n_splits", F.col("_leaf.n_splits") + top)
+        rows = walk(entering, blocks).withColumn("_leaf", F.coalesce(further, "_above")).select(*rows.columns)
+    return rows

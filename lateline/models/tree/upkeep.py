@@ -7,71 +7,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.models.tree.scoring import MAX_DEPTH, SPLIT_COLUMNS, is_inner, score
+from lateline.models.tree.scoring import score
+from lateline.models.tree.structure import BLOCK_HEIGHT, as_one_tree, is_inner, keep_splits, node_paths
 from lateline.operators.joins import lookup
 from lateline.schemas import TREE_NODES
-from lateline.sources.workspace import materialise, small_table
-
-# A tree up to this size has its paths traced in memory. A larger one has them traced with joins.
-IN_MEMORY_NODES = 100_000
-# Pruning hands a task this many levels below a node, which are at most 2**17 nodes.
-_BLOCK_HEIGHT = 16
-
-
-def node_paths(nodes: DataFrame, in_memory_nodes: int = IN_MEMORY_NODES) -> DataFrame:
-    """``node_id`` and ``path``, the ids from the root down to the node, for every node that can be reached."""
-    children = nodes.select("node_id", F.when(is_inner(), F.array("left_child", "right_child")).alias("children"))
-    links = children.limit(in_memory_nodes + 1).collect()
-    if len(links) > in_memory_nodes:
-        return _paths_by_doubling(children)
-    below = dict(links)
-    paths = [[min(below)]] if below else []
-    for path in paths:
-        if len(paths) > len(below):
-            raise ValueError("the node table is not a tree")
-        paths.extend([*path, child] for child in below[path[-1]] or ())
-    records = ({"node_id": path[-1], "path": path} for path in paths)
-    return small_table(nodes.sparkSession, records, {"node_id": "bigint", "path": "array<bigint>"})
-
-
-def _paths_by_doubling(children: DataFrame) -> DataFrame:
-    """Start from each node's parent, and prepend the known path of the path's top until none is left."""
-    root, n_nodes = children.agg(F.min("node_id"), F.count("*")).first()
-    links = children.select(F.col("node_id").alias("parent"), F.explode("children").alias("node_id"))
-    paths = links.select("node_id", F.array("parent", "node_id").alias("path"))
-    for _ in range((MAX_DEPTH - 1).bit_length()):
-        above = paths.selectExpr("node_id AS top", "slice(path, 1, size(path) - 1) AS above")
-        joined = lookup(paths.withColumn("top", F.get("path", 0)), above, ["top"], "left", table_rows=n_nodes)
-        paths = materialise(joined.selectExpr("node_id", "coalesce(concat(above, path), path) AS path"))
-    top = children.where(F.col("node_id") == root).select("node_id", F.array("node_id").alias("path"))
-    return top.unionByName(paths.where(F.get("path", 0) == root))
+from lateline.sources.workspace import materialise
 
 
 def node_statistics(records: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node with its ``path`` and, over the records that reach it, ``n_records``, ``mean_label`` and
-    ``own_error``, the summed squared error of its stored prediction.
+    """Each node with its ``path`` and ``depth``, and with figures on the records that reach it.
+
+    These are ``n_records``, ``mean_label`` and ``own_error``, the summed squared error of the node's prediction.
     """
     nodes = nodes.select(*TREE_NODES)
-    placed = nodes.join(node_paths(nodes), "node_id", "left")
-    residual = F.col("label") - F.col("prediction")
+    paths = node_paths(as_one_tree(nodes)).drop("tree_id")
     leaves = (
         score(records, nodes)
-        .groupBy(F.col("leaf_id").alias("node_id"), F.col("prediction").alias("leaf_prediction"))
-        .agg(F.count("*").alias("n"), F.sum(residual).alias("residuals"), F.sum(residual * residual).alias("squares"))
+        .selectExpr("leaf_id AS node_id", "prediction AS leaf_prediction", "label - prediction AS residual")
+        .groupBy("node_id", "leaf_prediction")
+        .agg(*map(F.expr, ["count(*) AS n", "sum(residual) AS residuals", "sum(residual * residual) AS squares"]))
     )
-    passing = leaves.join(placed.select("node_id", "path"), "node_id").withColumn("node_id", F.explode("path"))
+    passing = leaves.join(paths, "node_id").withColumn("node_id", F.explode("path"))
     # Residuals against the leaf, shifted to the node, keep their digits where sums of squared labels would not.
-    shift = F.col("leaf_prediction") - F.col("prediction")
     totals = (
-        lookup(passing.drop("path"), nodes.select("node_id", "prediction"), ["node_id"], table_rows=nodes.count())
+        lookup(passing, nodes.select("node_id", "prediction"), ["node_id"], table_rows=nodes.count())
+        .withColumn("shift", F.col("leaf_prediction") - F.col("prediction"))
         .groupBy("node_id")
         .agg(
-            F.sum("n").alias("n_records"),
-            F.expr("sum(residuals + n * leaf_prediction) / sum(n)").alias("mean_label"),
-            F.sum(F.col("squares") + shift * (2 * F.col("residuals") + F.col("n") * shift)).alias("own_error"),
+            F.expr("sum(n) AS n_records"),
+            F.expr("sum(residuals + n * leaf_prediction) / sum(n) AS mean_label"),
+            F.expr("sum(squares + shift * (2 * residuals + n * shift)) AS own_error"),
         )
     )
-    return materialise(placed.join(totals, "node_id", "left").fillna(0, ["n_records", "own_error"]))
+    described = nodes.join(paths, "node_id", "left").join(totals, "node_id", "left")
+    return materialise(described.fillna(0, ["n_records", "own_error"]))
 
 
 def refresh(statistics: DataFrame) -> DataFrame:
@@ -85,8 +54,8 @@ def split_gains(statistics: DataFrame) -> DataFrame:
     """For each inner node, its ``feature_index`` and ``gain``, the squared error that its split removes."""
     splits = statistics.where(is_inner()).select("node_id", "feature_index", "left_child", "right_child")
     for side in ("left", "right"):
-        child = statistics.selectExpr(f"node_id AS {side}_child", f"n_records AS n_{side}", f"mean_label AS mean_{side}")
-        splits = splits.join(child, f"{side}_child")
+        names = f"node_id AS {side}_child", f"n_records AS n_{side}", f"mean_label AS mean_{side}"
+        splits = splits.join(statistics.selectExpr(*names), f"{side}_child")
     gain = "pow(mean_left - mean_right, 2) * n_left * n_right / (n_left + n_right)"
     return splits.selectExpr("node_id", "feature_index", f"if(n_left > 0 AND n_right > 0, {gain}, 0D) AS gain")
 
@@ -94,39 +63,33 @@ def split_gains(statistics: DataFrame) -> DataFrame:
 def prune(statistics: DataFrame) -> DataFrame:
     """Reduced-error pruning: from the leaves up, drop each split that does no better than its node alone.
 
-    Returns the nodes that remain, with ``is_leaf``, ``n_records`` and ``best_error``. The tree is cut into
-    blocks of bounded height, and each layer of blocks is decided in parallel, the lowest first.
+    Returns the nodes that remain, with ``is_leaf``, ``n_records`` and ``best_error``. Each layer of blocks is
+    decided in parallel, the lowest first. The top of a decided block then acts as a leaf of the block above.
     """
-    reachable = statistics.where(F.col("path").isNotNull()).withColumn("depth", F.size("path") - 1)
-    deepest = reachable.agg(F.max("depth")).first()[0] or 0
-    undecided = reachable.withColumns({"is_leaf": ~is_inner(), "best_error": F.col("own_error")})
-    columns = ["block", "node_id", "depth", "left_child", "right_child", "is_leaf", "best_error"]
-
-    decided = None
-    for top in reversed(range(0, deepest + 1, _BLOCK_HEIGHT)):
-        layer = undecided.where(F.col("depth").between(top, top + _BLOCK_HEIGHT - 1))
-        if decided is not None:
-            below = reachable.where(F.col("depth") == top + _BLOCK_HEIGHT).join(decided, "node_id")
-            layer = layer.unionByName(below.withColumn("is_leaf", F.lit(True)))
-        blocks = layer.withColumn("block", F.get("path", top)).select(*columns).fillna(0, ["left_child", "right_child"])
-        verdicts = blocks.groupBy("block").applyInPandas(_prune_block, blocks.schema)
-        verdicts = verdicts.where(F.col("depth") < top + _BLOCK_HEIGHT).select("node_id", "is_leaf", "best_error")
-        decided = materialise(verdicts if decided is None else decided.unionByName(verdicts))
-
-    ancestors = reachable.select("node_id", F.explode(F.slice("path", 1, F.col("depth"))).alias("ancestor"))
-    leaves = decided.where("is_leaf").select(F.col("node_id").alias("ancestor"))
-    cut_off = lookup(ancestors, leaves, ["ancestor"], "left_semi", table_rows=decided.count())
-    kept = reachable.join(cut_off, "node_id", "left_anti").join(decided, "node_id")
-    pruned = kept.withColumns({name: F.when(~F.col("is_leaf"), F.col(name)) for name in SPLIT_COLUMNS})
-    return pruned.select(*TREE_NODES, "is_leaf", "n_records", "best_error")
+    nodes = statistics.dropna(subset="path").withColumns({"is_leaf": ~is_inner(), "best_error": F.col("own_error")})
+    n_nodes, deepest = nodes.agg(F.count("*"), F.max("depth")).fillna(0).first()
+    decided = nodes.select(*TREE_NODES, "path", "depth", "is_leaf", "n_records", "best_error")
+    decided = decided.fillna(0, ["left_child", "right_child"])
+    for top in reversed(range(0, deepest, BLOCK_HEIGHT)):
+        in_layer = F.col("depth").between(top, top + BLOCK_HEIGHT)
+        layer = decided.where(in_layer).groupBy(F.get("path", top)).applyInPandas(_prune_block, decided.schema)
+        decided = materialise(layer.unionByName(decided.where(~in_layer)))
+
+    ancestors = decided.selectExpr("node_id", "explode(slice(path, 1, depth)) AS ancestor")
+    leaves = decided.where("is_leaf").selectExpr("node_id AS ancestor")
+    kept = decided.join(lookup(ancestors, leaves, ["ancestor"], "left_semi", n_nodes), "node_id", "left_anti")
+    return keep_splits(kept, ~F.col("is_leaf")).drop("path", "depth")
 
 
 def _prune_block(block: pd.DataFrame) -> pd.DataFrame:
     errors = dict(zip(block["node_id"], block["best_error"]))
-    keeps_split = set()
-    for node in block[~block["is_leaf"]].sort_values("depth", ascending=False).itertuples():
+    undecided = block[~block["is_leaf"] & (block["depth"] < block["depth"].min() + BLOCK_HEIGHT)]
+    collapsed = set()
+    for node in undecided.sort_values("depth", ascending=False).itertuples():
         below = errors[node.left_child] + errors[node.right_child]
-        if below < errors[node.node_id]:
+        if errors[node.node_id] <= below:
+            collapsed.add(node.node_id)
+        else:
             errors[node.node_id] = below
-            keeps_split.add(node.node_id)
-    return block.assign(is_leaf=~block["node_id"].isin(keeps_split), best_error=block["node_id"].map(errors))
+    is_leaf = block["is_leaf"] | block["node_id"].isin(collapsed)
+    return block.assign(is_leaf=is_leaf, best_error=block["node_id"].map(errors))

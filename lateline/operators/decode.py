@@ -132,6 +132,11 @@ def decode_refined_messages(messages: DataFrame) -> DataFrame:
     return parsed.selectExpr("batch_id", *[f"record.{json_name(name)} AS {name}" for name in REFINED])
 
 
+def written_label() -> Column:
+    """The ``label`` of a refined or learning message that this library wrote."""
+    return F.from_json("payload", "label double")["label"].alias("label")
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("stage").isNull()).drop("payload", "stage", "reason")
 

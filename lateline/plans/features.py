@@ -3,12 +3,13 @@
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.features import LINEAR_FEATURES, TREE_FEATURES, feature
 from lateline.models.tree.borders import Borders
 from lateline.models.tree.settings import TreeSettings
+from lateline.models.tree.structure import as_one_tree
 from lateline.operators.joins import lookup
 from lateline.operators.moments import moments_of
 from lateline.operators.ordering import RangedRows
@@ -23,7 +24,7 @@ DRIFTING_COLUMNS = (*WEATHER, "label")
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean and population standard deviation of the linear features and the label."""
 
-    def profile(name: str) -> F.Column:
+    def profile(name: str) -> Column:
         value = feature(name)
         return F.struct(
             F.lit(name).alias("feature"),
@@ -73,7 +74,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("all_at", F.sum("count").over(Window.partitionBy("feature", "value")))
     )
 
-    def gap(in_month: F.Column, in_all: F.Column) -> F.Column:
+    def gap(in_month: Column, in_all: Column) -> Column:
         return F.abs(in_month / F.col("n_month") - F.try_divide(in_all - in_month, "n_rest"))
 
     at_value = gap(F.col("month_up_to"), F.col("all_up_to"))
@@ -87,7 +88,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_bin_borders(spark: SparkSession, data_dir: str, *, bins: int = TreeSettings.max_bins) -> DataFrame:
     """Approximate borders of equally filled bins for each tree feature, with the exact count below each."""
-    records = delayed_records(spark, data_dir).withColumn("tree_id", F.lit(0))
+    records = as_one_tree(delayed_records(spark, data_dir))
     borders = Borders.of_equal_bins(records, bins)
     cells = borders.with_bins(records).select(F.posexplode("bins").alias("index", "bin"))
     filled = cells.groupBy("index", "bin").agg(F.count("*").alias("n_records"))

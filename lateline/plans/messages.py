@@ -7,6 +7,7 @@ from lateline.functions.features import EXAMPLE_FEATURES
 from lateline.functions.lenient_json import json_object
 from lateline.operators import decode, encode
 from lateline.schemas import REPORT, json_name
+from lateline.sources.feeds import KafkaTopic
 from lateline.sources.tables import VersionedTable, read_messages, read_table
 from lateline.sources.workspace import output_folder
 
@@ -57,16 +58,29 @@ def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_refined_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every archived record again as a refined message, whatever its label."""
-    messages = encode.refined_messages(read_table(spark, data_dir, "delay_records"), "record_id")
-    stored = VersionedTable(output_folder(spark, output)).replace(messages)
+def _publish(messages: DataFrame, output: str | None, topic: str) -> DataFrame:
+    stored = VersionedTable(output_folder(messages.sparkSession, output)).replace(messages)
+    if topic:
+        KafkaTopic.at(topic).append(stored)
     return stored.withColumnRenamed("message_id", "record_id")
 
 
-def export_example_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the learning messages from the archive. The learning job can read ``output`` as its feed."""
+def export_refined_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, topic: str = ""
+) -> DataFrame:
+    """Publish every archived record again as a refined message, whatever its label.
+
+    The messages go to ``output``, and also to ``topic`` if that names one as ``kafka://SERVERS/TOPIC``.
+    """
+    return _publish(encode.refined_messages(read_table(spark, data_dir, "delay_records"), "record_id"), output, topic)
+
+
+def export_example_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, topic: str = ""
+) -> DataFrame:
+    """Rebuild the learning messages from the archive, so that a model can be trained again from history.
+
+    The learning job can read ``output`` as its feed, or ``topic`` if that names one as ``kafka://SERVERS/TOPIC``.
+    """
     messages = encode.example_messages(read_table(spark, data_dir, "delay_records"), "record_id")
-    stored = VersionedTable(output_folder(spark, output)).replace(messages)
-    label = "from_json(payload, 'label double').label AS label"
-    return stored.selectExpr("message_id AS record_id", "batch_id", label, "payload")
+    return _publish(messages, output, topic).select("record_id", "batch_id", decode.written_label(), "payload")

@@ -1,6 +1,6 @@
 """Jobs that apply, compare and look after the saved linear models and the saved tree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.features import LINEAR_FEATURES, TREE_FEATURES
@@ -113,7 +113,7 @@ def saved_tree_prune(spark: SparkSession, data_dir: str, output: str | None = No
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs drive delay: the squared error that the saved tree's splits on each one remove."""
 
-    def of_feature(index: int, name: str) -> F.Column:
+    def of_feature(index: int, name: str) -> Column:
         is_split_on = F.col("feature_index") == index
         gain = F.coalesce(F.sum(F.when(is_split_on, F.col("gain"))), F.lit(0.0))
         return F.struct(

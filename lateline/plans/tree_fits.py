@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lateline.models.tree.depth import cut_to_depth, errors_by_depth
 from lateline.models.tree.growth import grow_trees
-from lateline.models.tree.scoring import SPLIT_COLUMNS, score
+from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
 from lateline.models.tree.spark_ml import SparkMlStore
 from lateline.models.tree.store import TreeStore, held_out_errors
+from lateline.models.tree.structure import SPLIT_COLUMNS
 from lateline.plans.inputs import delayed_records, split_records
 from lateline.sources.files import Location
 from lateline.sources.tables import VersionedTable
@@ -63,7 +64,8 @@ def tree_node_export(
     spark: SparkSession, data_dir: str, output: str | None = None, *, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit the final tree on all delayed records, and publish it as a node table for other systems."""
-    saved = TreeStore(output_folder(spark, output)).save(grow_trees(delayed_records(spark, data_dir), settings), settings)
+    nodes = grow_trees(delayed_records(spark, data_dir), settings)
+    saved = TreeStore(output_folder(spark, output)).save(nodes, settings)
     return saved.nodes.select("node_id", *SPLIT_COLUMNS, "n_rows", "prediction")
 
 

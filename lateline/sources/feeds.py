@@ -7,6 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,14 @@ class KafkaTopic(Feed):
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, address: str) -> "KafkaTopic":
+        """From ``kafka://SERVERS/TOPIC``, with any connector options as a query string."""
+        parts = urlsplit(address)
+        if parts.scheme != "kafka" or not parts.netloc or not parts.path.strip("/"):
+            raise ValueError(f"expected kafka://SERVERS/TOPIC, not {address}")
+        return cls(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
         options = self._options(subscribe=self.topic, startingOffsets="latest")
         return self.to_messages(spark.readStream.format("kafka").options(**options).load())

@@ -11,6 +11,7 @@ from lateline.operators.joins import lookup
 from lateline.schemas import Schema, ddl
 from lateline.sources.files import Location
 from lateline.sources.tables import VersionedTable
+from lateline.sources.workspace import materialise
 
 
 class Span(NamedTuple):
@@ -141,15 +142,27 @@ class ReloadableTables:
                 rows.select(*self._schemas[name]).write.parquet((staging / name).path)
 
     def read(self, name: str) -> DataFrame:
-        schema = self._schemas[name]
-        loads = [self._loads.version(number).name for number in self._loads.versions()]
-        rows = self._read_loads(loads, name)
-        if len(loads) > 1:
-            last_loads = self._read_loads(loads, self._BATCHES).groupBy("batch_id").agg(F.max("load").alias("load"))
-            rows = lookup(rows, last_loads, ["batch_id", "load"], "left_semi")
-        return rows.select(*schema)
-
-    def _read_loads(self, loads: Iterable[str], name: str) -> DataFrame:
-        rows = _read_folders(self._loads.folder, [f"{load}/{name}" for load in loads], self._schemas[name])
-        number = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+/[^/]+\z", 1)
-        return rows.withColumn("load", number.cast("bigint"))
+        loads = self._loads.versions()
+        if len(loads) <= 1:
+            return self._read_loads(loads, name).drop("load")
+        last_loads = materialise(self._last_loads())
+        rows = self._read_loads(_load_numbers(last_loads), name)
+        return lookup(rows, last_loads, ["batch_id", "load"], "left_semi", last_loads.count()).drop("load")
+
+    def superseded(self) -> list[Location]:
+        """Loads whose batches have all been loaded again. They can be retired once no reader is using them."""
+        replaced = set(self._loads.versions()) - set(_load_numbers(self._last_loads()))
+        return [self._loads.version(number) for number in sorted(replaced)]
+
+    def _last_loads(self) -> DataFrame:
+        batches = self._read_loads(self._loads.versions(), self._BATCHES)
+        return batches.groupBy("batch_id").agg(F.max("load").alias("load"))
+
+    def _read_loads(self, numbers: Iterable[int], name: str) -> DataFrame:
+        folders = [f"{self._loads.version(number).name}/{name}" for number in numbers]
+        number = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+/[^/]+\z", 1).cast("bigint")
+        return _read_folders(self._loads.folder, folders, self._schemas[name]).withColumn("load", number)
+
+
+def _load_numbers(last_loads: DataFrame) -> list[int]:
+    return [row.load for row in last_loads.select("load").distinct().collect()]

@@ -11,7 +11,8 @@ from lateline.functions.features import TREE_FEATURES
 from lateline.schemas import REPORT_MEASURES, WEATHER
 from tests.support import USUAL_REPORT, as_messages, example_payload, report_payload, write_table
 
-ODD_IDS = ["", "OP", "OP_", "OP__415", "OP_31_4", "_415", "OP_0050\n", "OP_+50", "OP_-8", "OP_ 27", "OP_０４", "OP_2.5"]
+ODD_IDS = ["", "OP", "OP_", "OP__415", "OP_31_4", "_415", "OP_0050\n"]
+ODD_IDS += ["OP_+50", "OP_-8", "OP_ 27", "OP_０４", "OP_2.5"]
 ODD_DELAYS = [0.0, 1.0, -1.0, 1_499_999.0, 1_500_000.0, -1_500_000.0, 1.7e9, -1.7e9]
 
 ODD_REPORT_PAYLOADS = [
@@ -23,7 +24,7 @@ ODD_REPORT_PAYLOADS = [
     '{"routeId":"OP_1","stopId":"OP_F2","diag":{"hour":true},"Hour":"x","broken":1,"whole":false,"x":NaN}',
     '{"routeId":"OP_1","stopId":"OP_F2","lastUpdateTime":1.0E4,"alert":"-128","value":"1e3","":0}',
     *(f'{{"alert":{value}}}' for value in (127, 128, 200, -129, 1.5, "true", '""', "[1]")),
-    *(f'{{"hour":{value}}}' for value in (2147483647, 2147483648, '"7.0"', '"7.5"', "1e-30", '"0x7"')),
+    *(f'{{"hour":{value}}}' for value in (2147483647, 2147483648, '"7.0"', '" 7 "', '"7.5"', "1e-30", '"0x7"')),
     *(f'{{"lastUpdateTime":{value}}}' for value in (2**63 - 1, 2**63, f'"{2**63 - 1}"')),
     *(f'{{"rain":{value}}}' for value in ("NaN", '"NaN"', "-Infinity", "1e999", '"7d"', '" "', "{}", "false")),
 ]

@@ -4,17 +4,15 @@ import pytest
 
 from lateline.session import build_session
 from lateline.sources.files import Location
+from lateline.sources.workspace import SHARED_FOLDER_SETTING
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"})
+    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -19,6 +19,7 @@ def stream(command, source, output, *options):
 
 def test_sources():
     assert parse_source("kafka://a:9092,b:9092/reports") == KafkaTopic("a:9092,b:9092", "reports")
+    assert parse_source("kafka://a/reports?minPartitions=64").options == {"minPartitions": "64"}
     assert parse_source("lines:hdfs://feed") == LiveFolder("hdfs://feed", "text")
     assert parse_source("hdfs://archive") == StoredFeed("hdfs://archive")
 
@@ -42,7 +43,8 @@ def test_the_refine_job_feeds_the_learning_job(awkward_dir, folder):
 
 
 def test_divergence_shows_in_the_exit_status(awkward_dir, folder):
-    assert stream("refine-and-learn", f"{awkward_dir}/observation_messages.parquet", folder, "--weight-limit", "1e9") == 1
+    source = f"{awkward_dir}/observation_messages.parquet"
+    assert stream("refine-and-learn", source, folder, "--weight-limit", "1e9") == 1
 
 
 def test_tree_settings(awkward_dir, folder):
@@ -56,7 +58,7 @@ import sys
 sys.path.insert(0, {str(Path(lateline.__file__).parent.parent)!r})
 from lateline.cli import table_jobs
 from lateline.session import build_session
-spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": {str(tmp_path)!r}}})
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
 for name in sys.argv[1:]:
     assert table_jobs()[name](spark, {awkward_dir!r}).collect()
 """

@@ -9,7 +9,18 @@ import pytest
 from lateline.plans import linear_fits, saved_models, tuning
 from lateline.sources.tables import read_table
 from tests import brute_force
-from tests.brute_force import archive_examples, gradient, grouped, labels, mse, named, only, ridge, sides, standard_design
+from tests.brute_force import (
+    archive_examples,
+    gradient,
+    grouped,
+    labels,
+    mse,
+    named,
+    only,
+    ridge,
+    sides,
+    standard_design,
+)
 from tests.support import as_messages, assert_same_rows, example_payload, table_rows, write_table
 
 
@@ -91,7 +102,8 @@ def test_each_route_is_replayed_batch_by_batch(spark, data_dir):
 
 
 def test_a_route_whose_weights_explode_keeps_only_its_counts(spark, awkward_dir):
-    routes = {row.route_no: row for row in linear_fits.per_route_online_models(spark, awkward_dir, step_size=1e3).collect()}
+    replayed = linear_fits.per_route_online_models(spark, awkward_dir, step_size=1e3)
+    routes = {row.route_no: row for row in replayed.collect()}
     assert (routes[50].intercept, routes[50].w0, routes[50].mse) == (None, None, None)
     assert routes[50].n_records == len(grouped(archive_examples(awkward_dir), "route_no")[50])
     assert all(row.mse is not None for row in routes.values() if row.n_batches < 10)

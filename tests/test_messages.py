@@ -92,4 +92,5 @@ def test_example_messages_parse_back_to_their_features(spark, data_dir):
     exported = rows_of(messages.export_example_messages(spark, data_dir))
 
     assert len(exported) == len(expected)
-    assert {row["record_id"]: (row["batch_id"], row["label"], json.loads(row["payload"])) for row in exported} == expected
+    parsed = {row["record_id"]: (row["batch_id"], row["label"], json.loads(row["payload"])) for row in exported}
+    assert parsed == expected

@@ -59,7 +59,8 @@ def test_model_error(spark, awkward_dir, folder):
 
 
 def test_scored_visits(spark, awkward_dir, folder):
-    feed, model = file_by_file(awkward_dir, "observations"), newest_model(read_table(spark, awkward_dir, "linear_models"))
+    feed = file_by_file(awkward_dir, "observations")
+    model = newest_model(read_table(spark, awkward_dir, "linear_models"))
     run_with_a_crash(lambda: scoring.score_visits_job(feed, folder / "table", folder / "checkpoint", model))
     predictions = AppendTable(folder / "table", scoring.VISIT_PREDICTIONS).read()
     assert_same_rows(predictions, sql_rows(awkward_dir, scoring_sql.SCORED_VISITS))

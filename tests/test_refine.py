@@ -11,6 +11,7 @@ from lateline.functions.ids import route_number, stop_number
 from lateline.plans import archive
 from lateline.schemas import OBSERVATIONS, WEATHER
 from lateline.sources.feeds import StoredFeed
+from lateline.sources.stores import ReloadableTables
 from lateline.sources.workspace import small_table
 from lateline.streaming.refine import RefineOutputs, RefineSettings, refine_job
 from tests import brute_force
@@ -70,7 +71,8 @@ def test_id_numbers_follow_the_token_rule(spark, raw_ids):
 
 
 def run_refine(folder, messages=MESSAGES, **options):
-    feed = StoredFeed.of_table(write_table(folder, "observation_messages", as_messages(messages)), "observation_messages")
+    write_table(folder, "observation_messages", as_messages(messages))
+    feed = StoredFeed.of_table(folder.path, "observation_messages")
     outputs = RefineOutputs.under(folder / "out")
     refine_job(feed, outputs, folder / "checkpoint", RefineSettings(**options)).catch_up()
     return outputs
@@ -87,7 +89,8 @@ def test_labels_are_sums_within_a_batch_and_the_gate_withholds_a_batch_without_d
     assert labels_in(outputs.examples) == trainable
     assert labels_in(outputs.refined) == sorted([*trainable, (0, 0), (0, 1_500_000)])
 
-    refined, examples = ({row[0]: row[2] for row in sink.read().collect()} for sink in (outputs.refined, outputs.examples))
+    refined = dict(outputs.refined.read().select("message_id", "payload").collect())
+    examples = dict(outputs.examples.read().select("message_id", "payload").collect())
     assert refined[0] == (
         '{"month":11,"dayOfWeek":2,"hour":8,"routeId":50,"stopId":1234,"temperature":11.0,"humidity":75.0,'
         '"pressure":1011.0,"snow":0.25,"rain":1.5,"visibility":8000.0,"alert":1,"label":90.0}'
@@ -112,7 +115,8 @@ def test_a_strict_job_stops_at_a_bad_id(folder):
 
 def test_a_reloaded_batch_replaces_its_rows_and_leaves_the_others(spark, folder):
     def load(*changes):
-        tables = archive.backfill(small_table(spark, [{**USUAL_REPORT, **row} for row in changes], OBSERVATIONS), folder)
+        observations = small_table(spark, [{**USUAL_REPORT, **row} for row in changes], OBSERVATIONS)
+        tables = archive.backfill(observations, folder)
         refined, quarantine = tables.read("refined"), tables.read("quarantine")
         return sorted(refined.select("batch_id", "label").collect()), quarantine.select("batch_id", "stage").collect()
 
@@ -121,6 +125,7 @@ def test_a_reloaded_batch_replaces_its_rows_and_leaves_the_others(spark, folder)
 
     corrected = [{"batch_id": 2, "departure_diff": 7.0}, {"batch_id": 3, "snow": math.inf}, {"batch_id": 4}]
     assert load(*corrected) == ([(1, 45), (2, 7), (4, 45)], [(3, "measure")])
+    assert len(ReloadableTables(folder, archive.BACKFILL_TABLES).superseded()) == 1
 
 
 def test_envelopes_without_a_vehicle_are_quarantined_once(spark, awkward_dir, tmp_path):

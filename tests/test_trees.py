@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from lateline.functions.features import TREE_FEATURES
-from lateline.models.tree import upkeep
+from lateline.models.tree import scoring
 from lateline.models.tree.borders import pick_thresholds
 from lateline.models.tree.growth import grow_trees
 from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
 from lateline.models.tree.spark_ml import SparkMlStore
 from lateline.models.tree.store import TreeStore, held_out_errors
+from lateline.models.tree.structure import BLOCK_HEIGHT, as_one_tree, node_paths
 from lateline.plans import saved_models, tree_fits
 from lateline.plans.inputs import delayed_records, split_records
 from lateline.schemas import MESSAGES, TREE_NODES
@@ -52,7 +53,8 @@ def test_a_split_needs_five_rows_on_each_side(spark, n_late, threshold, n_nodes,
     records = records_of(spark, [{"hour_no": 8, "label": 60}] * 5 + [{"hour_no": 17, "label": 180}] * n_late)
     nodes = grow_trees(records)
     assert (nodes.orderBy("node_id").first().threshold, nodes.count()) == (threshold, n_nodes)
-    assert held_out_errors(score(records, nodes).selectExpr("*", "false AS is_train")).first().exact_match_error == error
+    scored = score(records, nodes).selectExpr("*", "false AS is_train")
+    assert held_out_errors(scored).first().exact_match_error == error
 
 
 @pytest.mark.parametrize("task_rows", [10, 1000])
@@ -86,15 +88,19 @@ def test_a_frequent_value_does_not_use_up_the_thresholds(frequent):
     assert {frequent - 0.5, frequent + 0.5} - {-0.5, 59.5} <= set(thresholds)
 
 
-def test_a_tree_too_large_to_broadcast_scores_the_same(spark, awkward_dir):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_a_tree_too_large_to_broadcast_scores_the_same(spark, awkward_dir, monkeypatch, limit):
+    monkeypatch.setattr(scoring, "_RECORDS_PER_TASK", 50)
     records, nodes = read_table(spark, awkward_dir, "delay_records"), read_table(spark, awkward_dir, "tree_nodes")
     forest = nodes.selectExpr("*", "explode(array(1L, 2L)) AS tree_id")
-    assert_same_rows(score(records, forest, by="month_no", broadcast_nodes=0), score(records, forest, by="month_no"))
+    expected = score(records, forest, by="month_no")
+    assert not expected.where(f"n_splits > {BLOCK_HEIGHT}").isEmpty()
+    assert_same_rows(score(records, forest, by="month_no", broadcast_nodes=limit), expected)
 
 
 def test_paths_traced_with_joins_are_the_same(spark, awkward_dir):
-    nodes = read_table(spark, awkward_dir, "tree_nodes")
-    assert_same_rows(upkeep.node_paths(nodes, in_memory_nodes=0), upkeep.node_paths(nodes))
+    nodes = as_one_tree(read_table(spark, awkward_dir, "tree_nodes"))
+    assert_same_rows(node_paths(nodes, in_memory_nodes=0), node_paths(nodes))
 
 
 def test_training_beats_the_mean_on_held_out_records(spark, sample_dir, folder):
@@ -106,7 +112,8 @@ def test_training_beats_the_mean_on_held_out_records(spark, sample_dir, folder):
     train, test = sides([{**records[row["record_id"]], **row} for row in rows_of(scored)])
     assert_leaves_fit(train + test, train)
     assert mean_squared_error(train) < labels(train).var() / 2 and mean_squared_error(test) < labels(test).var()
-    assert VersionedTable(folder / "errors").read({"mse": "double"}).first().mse == pytest.approx(mean_squared_error(test))
+    errors = VersionedTable(folder / "errors").read({"mse": "double"})
+    assert errors.first().mse == pytest.approx(mean_squared_error(test))
 
 
 def test_a_saved_tree_is_reused_only_on_request(spark, awkward_dir, tmp_path):
@@ -147,7 +154,8 @@ def test_depth_search_equals_fitting_each_depth(spark, awkward_dir, folder):
     [best] = [trial for trial in report if trial.is_best]
     assert best == min(report, key=lambda trial: round(trial.test_mse, 6))
     saved = TreeStore(folder).load()
-    assert (saved.settings.max_depth, saved.nodes.where("left_child IS NULL").count()) == (best.max_depth, best.n_leaves)
+    assert saved.settings.max_depth == best.max_depth
+    assert saved.nodes.where("left_child IS NULL").count() == best.n_leaves
 
 
 @pytest.mark.parametrize(
