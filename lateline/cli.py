@@ -24,11 +24,10 @@ from lateline.plans import (
     tree_fits,
     tuning,
 )
-from lateline.schemas import LINEAR_MODELS
 from lateline.session import build_session
 from lateline.sources.feeds import Feed, KafkaTopic, LiveFolder, StoredFeed
 from lateline.sources.files import Location
-from lateline.sources.tables import VersionedTable, current
+from lateline.sources.tables import VersionedTable, read_linear_models
 from lateline.streaming import chain, learn, monitors, recovery, refine, repeats, scoring, trees
 from lateline.streaming.job import BATCH_INTERVAL, StreamJob
 
@@ -122,7 +121,7 @@ def _learn(spark: SparkSession, arguments: argparse.Namespace) -> int:
     output, checkpoint = _folders(spark, arguments)
     outputs, initial = learn.LearnOutputs.under(output), None
     if arguments.start_from:
-        initial = newest_model(current(Location(spark, arguments.start_from)).read_rows(LINEAR_MODELS))
+        initial = newest_model(read_linear_models(spark, arguments.start_from))
     settings = _chosen(arguments, LearnerSettings())
     _run_stream(learn.learn_job(arguments.source, outputs, checkpoint, settings, initial), spark, arguments)
     return int(outputs.divergence.exists())

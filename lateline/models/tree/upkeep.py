@@ -3,7 +3,9 @@
 Records are reduced to one row per leaf first. All that follows works on rows per node.
 """
 
-import pandas as pd
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +71,9 @@ def prune(statistics: DataFrame) -> DataFrame:
     nodes = statistics.dropna(subset="path").withColumns({"is_leaf": ~is_inner(), "best_error": F.col("own_error")})
     n_nodes, deepest = nodes.agg(F.count("*"), F.max("depth")).fillna(0).first()
     decided = nodes.select(*TREE_NODES, "path", "depth", "is_leaf", "n_records", "best_error")
-    decided = decided.fillna(0, ["left_child", "right_child"])
     for top in reversed(range(0, deepest, BLOCK_HEIGHT)):
         in_layer = F.col("depth").between(top, top + BLOCK_HEIGHT)
-        layer = decided.where(in_layer).groupBy(F.get("path", top)).applyInPandas(_prune_block, decided.schema)
+        layer = decided.where(in_layer).groupBy(F.get("path", top)).applyInArrow(_prune_block, decided.schema)
         decided = materialise(layer.unionByName(decided.where(~in_layer)))
 
     ancestors = decided.selectExpr("node_id", "explode(slice(path, 1, depth)) AS ancestor")
@@ -81,15 +82,13 @@ def prune(statistics: DataFrame) -> DataFrame:
     return keep_splits(kept, ~F.col("is_leaf")).drop("path", "depth")
 
 
-def _prune_block(block: pd.DataFrame) -> pd.DataFrame:
-    errors = dict(zip(block["node_id"], block["best_error"]))
-    undecided = block[~block["is_leaf"] & (block["depth"] < block["depth"].min() + BLOCK_HEIGHT)]
-    collapsed = set()
-    for node in undecided.sort_values("depth", ascending=False).itertuples():
-        below = errors[node.left_child] + errors[node.right_child]
-        if errors[node.node_id] <= below:
-            collapsed.add(node.node_id)
-        else:
-            errors[node.node_id] = below
-    is_leaf = block["is_leaf"] | block["node_id"].isin(collapsed)
-    return block.assign(is_leaf=is_leaf, best_error=block["node_id"].map(errors))
+def _prune_block(block: pa.Table) -> pa.Table:
+    nodes = sorted(block.to_pylist(), key=itemgetter("depth"))
+    bottom = nodes[0]["depth"] + BLOCK_HEIGHT
+    errors = {}
+    for node in reversed(nodes):
+        if not node["is_leaf"] and node["depth"] < bottom:
+            below = errors[node["left_child"]] + errors[node["right_child"]]
+            node.update(is_leaf=node["best_error"] <= below, best_error=min(node["best_error"], below))
+        errors[node["node_id"]] = node["best_error"]
+    return pa.Table.from_pylist(nodes, block.schema)

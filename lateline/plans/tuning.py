@@ -55,6 +55,7 @@ def online_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are read once, into the moments of each training batch and of all test examples together.
     Each setting then replays those in a task of its own.
     """
+    # The oldest messages only supply the origin of the sums, which cover all messages.
     oldest = read_table(spark, data_dir, "example_messages").orderBy("batch_id").limit(ORIGIN_ROWS)
     origin = first_training_example(split_examples(decode_example_messages(oldest)))
     examples = split_examples(decode_example_messages(read_messages(spark, data_dir, "example_messages")))

@@ -3,7 +3,6 @@
 The rows of a stored feed bring their own ``batch_id``. Those of a live feed get theirs from the clock.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from lateline.schemas import MESSAGES, TABLES, Schema, ddl
 from lateline.sources.files import Location
 from lateline.sources.stores import Span
-from lateline.sources.tables import current, spread_messages
+from lateline.sources.tables import current, spread_messages, table_path
 
 # Spark skips a new file that is a week older than the newest one. A file copied in late still counts here.
 _FILE_OPTIONS = {"maxFileAge": "36500d"}
@@ -41,32 +40,29 @@ class StoredFeed(Feed):
 
     @classmethod
     def of_table(cls, data_dir: str, name: str) -> "StoredFeed":
-        return cls(f"{data_dir}/{name}.parquet", TABLES[name])
+        return cls(table_path(data_dir, name), TABLES[name])
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
-        location, options = self._resolve(spark)
+        location = self._location(spark)
+        reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS)
         if self.files_per_trigger:
-            options["maxFilesPerTrigger"] = str(self.files_per_trigger)
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         else:
-            options["maxBytesPerTrigger"] = str(self.bytes_per_trigger)
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
         # A file stream takes a folder or a pattern, so a single file is given as a pattern of its name.
-        path = location.path if location.is_folder() else re.sub(r"[^/]+\Z", r"{\g<0>}", location.path)
-        reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS, **options)
-        rows = reader.parquet(path).select(*self.schema)
+        path = location.path if location.is_folder() else f"{location.parent}/{{{location.name}}}"
+        rows = reader.parquet(path, recursiveFileLookup=not location.is_partitioned()).select(*self.schema)
         return spread_messages(rows, location) if self.schema == MESSAGES else rows
 
     def stored_rows(self, spark: SparkSession) -> DataFrame:
         """All rows that the feed holds now, as a table."""
-        location, options = self._resolve(spark)
-        return spark.read.schema(ddl(self.schema)).options(**options).parquet(location.path)
+        return self._location(spark).read_rows(self.schema)
 
-    def _resolve(self, spark: SparkSession) -> tuple[Location, dict[str, str]]:
+    def _location(self, spark: SparkSession) -> Location:
         location = Location(spark, self.path)
         if not location.exists():
             raise FileNotFoundError(self.path)
-        location = current(location)
-        is_partitioned = bool(location.names("*=*"))
-        return location, {"recursiveFileLookup": str(not is_partitioned)}
+        return current(location)
 
 
 @dataclass(frozen=True)

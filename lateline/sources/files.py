@@ -82,8 +82,13 @@ class Location:
         if not self._files.rename(staging._path, self._path):
             raise OSError(f"could not rename {staging} to {self}")
 
+    def is_partitioned(self) -> bool:
+        """True if subfolders are named ``column=value``. Any other subfolder just holds more files."""
+        return bool(self.names("*=*"))
+
     def read_rows(self, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(self.path).select(*schema)
+        reader = self.spark.read.schema(ddl(schema))
+        return reader.parquet(self.path, recursiveFileLookup=not self.is_partitioned()).select(*schema)
 
     def write_rows(self, rows: DataFrame) -> None:
         with self.staged() as staging:

@@ -49,8 +49,7 @@ class AppendTable:
 
     def read(self, span: Span | None = None) -> DataFrame:
         """The whole table, or one span of it."""
-        folder = self.folder / span.folder_name if span else self.folder
-        return folder.spark.read.schema(ddl(self.schema)).parquet(folder.path, recursiveFileLookup=True)
+        return (self.folder / span.folder_name if span else self.folder).read_rows(self.schema)
 
 
 class UpsertTable:

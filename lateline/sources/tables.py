@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.schemas import MESSAGES, TABLES, Schema
+from lateline.schemas import LINEAR_MODELS, MESSAGES, TABLES, Schema
 from lateline.sources.files import Location
 
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -57,21 +57,26 @@ def current(location: Location) -> Location:
     return VersionedTable(location).newest() or location
 
 
-def _table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return current(Location(spark, data_dir) / f"{name}.parquet")
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of an input table."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``."""
-    return _table_location(spark, data_dir, name).read_rows(TABLES[name])
+    return current(Location(spark, table_path(data_dir, name))).read_rows(TABLES[name])
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of messages that are about to be parsed."""
-    location = _table_location(spark, data_dir, name)
+    location = current(Location(spark, table_path(data_dir, name)))
     return spread_messages(location.read_rows(MESSAGES), location)
 
 
+def read_linear_models(spark: SparkSession, path: str) -> DataFrame:
+    """Any table of linear models as it is now: a given one, a saved fit, or an output of the learning job."""
+    return current(Location(spark, path)).read_rows(LINEAR_MODELS)
+
+
 def spread_messages(messages: DataFrame, stored_at: Location) -> DataFrame:
     """Deal messages out to all cores if they are stored in too few Parquet row groups to occupy them.
 

@@ -20,7 +20,7 @@ from lateline.schemas import OBSERVATIONS, WEATHER, Schema
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
 from lateline.sources.stores import UpsertTable
-from lateline.sources.tables import read_table
+from lateline.sources.tables import read_linear_models, table_path
 from lateline.sources.workspace import output_folder
 from lateline.streaming.job import StreamJob
 
@@ -157,12 +157,21 @@ class ModelError(Monitor):
 
     schema = {"day_no": "bigint", "n_records": "bigint", "squared_error": "double"}
 
-    def __init__(self, folder: Location, models: DataFrame):
+    def __init__(self, folder: Location, models_path: str):
         super().__init__(folder)
-        self._models = ModelHistory(models)
+        self._models_path = models_path
+
+    def job(self, feed: Feed, checkpoint: Location) -> StreamJob:
+        """Records are scored per micro-batch, so that models saved while the job runs take effect."""
+
+        def merge(records: DataFrame, epoch: int) -> None:
+            self.table.merge(self.changes(records), epoch)
+
+        return StreamJob(feed, self.table.folder, checkpoint, prepare=None, process=merge)
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        scored = self._models.score(rows.where(is_delayed())).where(F.col("model_batch_id").isNotNull())
+        models = ModelHistory(read_linear_models(rows.sparkSession, self._models_path))
+        scored = models.score(rows.where(is_delayed())).dropna(subset="model_batch_id")
         return scored.select(
             floor_div("batch_id", DAY_SECONDS).alias("day_no"),
             F.lit(1).cast("bigint").alias("n_records"),
@@ -206,5 +215,5 @@ def stream_trip_status(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the delay records into the daily and cumulative error of the saved linear models."""
-    monitor = ModelError(output_folder(spark, output) / "errors", read_table(spark, data_dir, "linear_models"))
+    monitor = ModelError(output_folder(spark, output) / "errors", table_path(data_dir, "linear_models"))
     return _caught_up(monitor, data_dir, "delay_records")

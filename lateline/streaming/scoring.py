@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.models.linear import LinearModel, newest_model, prediction
+from lateline.models.linear import newest_model, prediction
 from lateline.operators.visits import BATCH_VISIT_KEYS, clean_reports, refine, roll_up
 from lateline.schemas import OBSERVATIONS, Schema
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
 from lateline.sources.stores import AppendTable, Span
-from lateline.sources.tables import read_table
+from lateline.sources.tables import read_linear_models, table_path
 from lateline.sources.workspace import output_folder
 from lateline.streaming.batches import batchwise_job
 from lateline.streaming.job import StreamJob
@@ -20,11 +20,15 @@ VISIT_PREDICTIONS: Schema = {
 }
 
 
-def score_visits_job(feed: Feed, output: Location, checkpoint: Location, model: LinearModel) -> StreamJob:
-    """Roll each batch of observations up to visits, and write each visit with its predicted delay."""
+def score_visits_job(feed: Feed, output: Location, checkpoint: Location, models_path: str) -> StreamJob:
+    """Roll each batch of observations up to visits, and write each visit with its predicted delay.
+
+    The newest model is looked up for every span, so the job follows a learning job's published model.
+    """
     predictions = AppendTable(output, VISIT_PREDICTIONS)
 
     def score(observations: DataFrame, span: Span) -> None:
+        model = newest_model(read_linear_models(observations.sparkSession, models_path))
         visits = refine(roll_up(clean_reports(observations)), keep=BATCH_VISIT_KEYS)
         predictions.append(visits.select("*", prediction(model=model)), span)
 
@@ -34,7 +38,6 @@ def score_visits_job(feed: Feed, output: Location, checkpoint: Location, model:
 def stream_score_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the observations through the newest saved linear model, and return each visit's prediction."""
     folder = output_folder(spark, output)
-    model = newest_model(read_table(spark, data_dir, "linear_models"))
-    feed = StoredFeed.of_table(data_dir, "observations")
-    score_visits_job(feed, folder / "predictions", folder / "checkpoint", model).catch_up()
+    feed, models_path = StoredFeed.of_table(data_dir, "observations"), table_path(data_dir, "linear_models")
+    score_visits_job(feed, folder / "predictions", folder / "checkpoint", models_path).catch_up()
     return AppendTable(folder / "predictions", VISIT_PREDICTIONS).read()

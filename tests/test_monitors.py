@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lateline.models.linear import newest_model
-from lateline.schemas import OBSERVATIONS
+from lateline.operators import joins
+from lateline.schemas import LINEAR_MODELS, OBSERVATIONS
 from lateline.sources.feeds import StoredFeed
 from lateline.sources.stores import AppendTable, UpsertTable
-from lateline.sources.tables import read_table
+from lateline.sources.tables import table_path
 from lateline.streaming import monitors, monitors_sql, repeats_sql, scoring, scoring_sql
 from lateline.streaming.repeats import DropRepeatsJob
-from tests.support import add_file, assert_same_rows, sql_rows, table_rows
+from tests.support import USUAL_REPORT, add_file, assert_same_rows, sql_rows, table_rows
 
 
 def file_by_file(data_dir, table):
@@ -51,21 +51,33 @@ def test_observation_tables(awkward_dir, folder, monitor, statement):
     assert_same_rows(monitor(folder / "table").read(), sql_rows(awkward_dir, statement))
 
 
-def test_model_error(spark, awkward_dir, folder):
-    feed, models = file_by_file(awkward_dir, "delay_records"), read_table(spark, awkward_dir, "linear_models")
+@pytest.mark.parametrize("time_ranges", [joins.TIME_RANGES, 2])
+def test_model_error(awkward_dir, folder, monkeypatch, time_ranges):
+    monkeypatch.setattr(joins, "TIME_RANGES", time_ranges)
+    feed, models = file_by_file(awkward_dir, "delay_records"), table_path(awkward_dir, "linear_models")
     run_with_a_crash(lambda: monitors.ModelError(folder / "table", models).job(feed, folder / "checkpoint"))
     expected = sql_rows(awkward_dir, monitors_sql.DAILY_MODEL_ERROR)
     assert_same_rows(monitors.ModelError(folder / "table", models).read(), expected)
 
 
-def test_scored_visits(spark, awkward_dir, folder):
-    feed = file_by_file(awkward_dir, "observations")
-    model = newest_model(read_table(spark, awkward_dir, "linear_models"))
-    run_with_a_crash(lambda: scoring.score_visits_job(feed, folder / "table", folder / "checkpoint", model))
+def test_scored_visits(awkward_dir, folder):
+    feed, models = file_by_file(awkward_dir, "observations"), table_path(awkward_dir, "linear_models")
+    run_with_a_crash(lambda: scoring.score_visits_job(feed, folder / "table", folder / "checkpoint", models))
     predictions = AppendTable(folder / "table", scoring.VISIT_PREDICTIONS).read()
     assert_same_rows(predictions, sql_rows(awkward_dir, scoring_sql.SCORED_VISITS))
 
 
+def test_scoring_follows_a_newly_saved_model(folder):
+    feed = StoredFeed(f"{folder}/in", OBSERVATIONS)
+    job = scoring.score_visits_job(feed, folder / "table", folder / "checkpoint", f"{folder}/models")
+    for number in (1, 2):
+        add_file(folder / "models", [{"batch_id": number, "weights": [0] * 9, "intercept": 10 * number}], LINEAR_MODELS)
+        add_file(feed.path, [{"batch_id": number, **USUAL_REPORT}], OBSERVATIONS)
+        job.catch_up()
+    predictions = AppendTable(folder / "table", scoring.VISIT_PREDICTIONS).read()
+    assert sorted(predictions.select("batch_id", "prediction").collect()) == [(1, 10), (2, 20)]
+
+
 def test_reports_stay_known_across_restarts(awkward_dir, folder):
     rows = table_rows(awkward_dir, "observations")
     feed = StoredFeed(f"{folder}/in", OBSERVATIONS, files_per_trigger=1)
