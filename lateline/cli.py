@@ -138,8 +138,8 @@ def _refine_and_learn(spark: SparkSession, arguments: argparse.Namespace) -> int
 def _tree(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Refine vehicle messages, and fit or apply a regression tree to each batch."""
     output, checkpoint = _folders(spark, arguments)
-    settings = _chosen(arguments, TreeSettings())
-    job = trees.tree_job(arguments.source, trees.TreeOutputs.under(output), checkpoint, settings, arguments.retrain)
+    outputs, settings = trees.TreeOutputs.under(output), _chosen(arguments, TreeSettings())
+    job = trees.tree_job(arguments.source, outputs, checkpoint, settings, arguments.retrain, arguments.preview_rows)
     _run_stream(job, spark, arguments)
     return 0
 
@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     learning.add_argument("--start-from", help="a table of linear models, whose newest is the first model")
     both = {"refining": refine.RefineSettings(), "learning": LearnerSettings()}
     _add_stream(commands, "refine-and-learn", _refine_and_learn, **both)
-    _add_stream(commands, "tree", _tree, settings=TreeSettings(), retrain=False)
+    _add_stream(commands, "tree", _tree, settings=TreeSettings(), retrain=False, preview_rows=0)
 
     run = commands.add_parser("run", help="Run a job or report over a folder of stored tables.")
     jobs = run.add_subparsers(required=True, metavar="JOB")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lateline.functions.features import TREE_FEATURES, feature
 from lateline.functions.numbers import constant
+from lateline.operators.sketches import for_sketching
 from lateline.sources.workspace import collect_at_most, small_table
 
 # The most trees that are grown side by side. Their borders are broadcast: 14 MB at 32 bins.
@@ -24,7 +25,8 @@ _ACCURACY = 1024
 def _quantiles(rows: DataFrame, shares: np.ndarray) -> DataFrame:
     wanted = constant(shares.tolist(), "array<double>")
     per_feature = [F.percentile_approx(feature(name), wanted, _ACCURACY) for name in TREE_FEATURES]
-    return rows.groupBy("tree_id").agg(F.count("*").alias("n_rows"), F.array(*per_feature).alias("borders"))
+    trees = for_sketching(rows).groupBy("tree_id")
+    return trees.agg(F.count("*").alias("n_rows"), F.array(*per_feature).alias("borders"))
 
 
 def pick_thresholds(quantiles: np.ndarray, n_bins: int) -> np.ndarray:

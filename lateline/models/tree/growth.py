@@ -9,7 +9,7 @@ Both ways choose the same splits.
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.models.tree.borders import MAX_TREES, Borders
@@ -26,6 +26,7 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 _LEVELS_PER_CHECKPOINT = 4
+_PARTITIONS_PER_CORE = 8
 
 
 def grow_trees(
@@ -49,8 +50,8 @@ def grow_trees(
     def finish(node_rows: pa.Table) -> pa.Table:
         return grow_subtree(node_rows, settings)
 
-    # The rows are small but costly, so their partitions are counted here rather than sized by bytes.
-    spread = below.repartition(max(n_cores, 2 * n_rows // task_rows), *NODE_KEY)
+    # The rows are small but costly. Many more partitions than cores keep two large nodes from sharing one.
+    spread = below.repartition(_PARTITIONS_PER_CORE * n_cores, *NODE_KEY)
     subtrees = spread.groupBy(*NODE_KEY).applyInArrow(finish, ddl(BINNED_NODES))
     return _with_thresholds(reduce(DataFrame.unionByName, top, subtrees), trees)
 
@@ -99,7 +100,7 @@ def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> Da
         .selectExpr("*", "abs(mean_left - try_divide(sum_all - sum_left, n_right)) AS gap")
     )
     allowed = f"{may_split} AND least(n_left, n_right) >= {settings.min_rows} AND gap > {SAME_MEAN}D * abs(mean_left)"
-    # Within a node, the fall in squared error is proportional to the first field's size.
+    # Within a node, the squared error changes in proportion to the first field, so the least struct is best.
     choice = "struct(-gap * gap * n_left * n_right, feature_index, int(bin) AS split_bin, n_left)"
     best = cuts.groupBy(*NODE_KEY, "n_rows").agg(
         F.expr("max(sum_all / n_rows) AS prediction"), F.expr(f"min({choice}) FILTER (WHERE {allowed}) AS best")

@@ -1,7 +1,8 @@
 """Order-dependent work that never sorts a table, or one busy key of it, in a single task."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, groupby
+from dataclasses import dataclass, replace
+from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
@@ -16,45 +17,49 @@ from lateline.sources.workspace import materialise, small_table
 Fold = Callable[[dict[str, Any], Iterator[pd.DataFrame]], Iterable[Mapping[str, Any]]]
 
 
+@dataclass(frozen=True)
 class RangedRows:
     """Rows cut into consecutive ranges of a sort order, so that running totals need no global window.
 
     Each range is summed on its own, and the totals of the ranges before it are then added.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[Column | str]):
-        self._order = list(order)
-        # Range borders come from a sample. Storing the rows keeps each one in the range it was counted in.
-        self._stored = materialise(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-        self._rows = self._stored
+    _order: Sequence[Column | str]
+    _stored: DataFrame
+    _rows: DataFrame
 
-    def running_totals(self, totals: Mapping[str, str], by: Sequence[str] = ()) -> "RangedRows":
-        """For each ``name: column``, add the column's sum over the rows up to this one and tied with it.
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[Column | str]) -> "RangedRows":
+        """Spark estimates the range borders anew for each action, so the ranged rows are stored once."""
+        stored = materialise(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+        return cls(order, stored, stored)
+
+    def running_totals(self, totals: Mapping[str, Column | str], by: Sequence[str] = ()) -> "RangedRows":
+        """For each ``name: value``, add the value's sum over the rows up to this one and tied with it.
 
         With ``by``, only rows that are equal in those columns count. None of the columns may be null.
         """
         so_far = Window.partitionBy("_range", *by).orderBy(*self._order)
-        within = self._rows.withColumns({f"_{name}": F.sum(value).over(so_far) for name, value in totals.items()})
-        joined = within.join(self._totals_before(totals, by), ["_range", *by])
+        in_range = {f"_{name}": F.sum(value).over(so_far) for name, value in totals.items()}
+        joined = self._rows.withColumns(in_range).join(self._totals_before(totals, by), ["_range", *by])
         summed = joined.withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
-        self._rows = summed.drop(*[f"_{name}" for name in totals])
-        return self
+        return replace(self, _rows=summed.drop(*in_range))
 
     def rows(self) -> DataFrame:
         return self._rows.drop("_range")
 
-    def _totals_before(self, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    def _totals_before(self, totals: Mapping[str, Column | str], by: Sequence[str]) -> DataFrame:
         """For each range and group, the sums over the earlier ranges."""
         sums = self._stored.groupBy("_range", *by).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         if by:
             earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
             return sums.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
-        # Without groups there is one row per shuffle partition.
-        ranges = sorted((row.asDict() for row in sums.collect()), key=itemgetter("_range"))
-        for name in totals:
-            for entry, before in zip(ranges, accumulate([entry[name] for entry in ranges], initial=0)):
-                entry[name] = before
-        return small_table(sums.sparkSession, ranges, dict(sums.dtypes))
+        # Without groups there is at most one row per shuffle partition.
+        offsets, before = [], dict.fromkeys(totals, 0)
+        for row in sorted(sums.collect()):
+            offsets.append({"_range": row["_range"], **before})
+            before = {name: before[name] + row[name] for name in totals}
+        return small_table(sums.sparkSession, offsets, dict(sums.dtypes))
 
 
 def with_quantile_groups(rows: DataFrame, value: str, tie_breaker: str, n_groups: int, name: str) -> DataFrame:
@@ -63,7 +68,7 @@ def with_quantile_groups(rows: DataFrame, value: str, tie_breaker: str, n_groups
     The row at position p of n is in group ``n_groups * p // n + 1``. Counting the rows per value settles
     that for all values but the few that straddle a border, and only the rows of those are sorted.
     """
-    counts = RangedRows(rows.groupBy(value).agg(F.count("*").alias("_n")), [value])
+    counts = RangedRows.of(rows.groupBy(value).agg(F.count("*").alias("_n")), [value])
     n_values, n_rows = counts.rows().agg(F.count("*"), F.sum("_n")).first()
 
     def group_at(position: str) -> Column:
@@ -72,8 +77,8 @@ def with_quantile_groups(rows: DataFrame, value: str, tie_breaker: str, n_groups
     values = counts.running_totals({"_up_to": "_n"}).rows().withColumn("_before", F.col("_up_to") - F.col("_n"))
     values = values.select(value, "_before", (group_at("_before") == group_at("_up_to - 1")).alias("_settled"))
     placed = lookup(rows, materialise(values), [value], table_rows=n_values)
-    ties = RangedRows(placed.where(~F.col("_settled")).withColumn("_one", F.lit(1)), [value, tie_breaker])
-    ranked = ties.running_totals({"_rank": "_one"}, by=[value]).rows()
+    ties = RangedRows.of(placed.where(~F.col("_settled")), [value, tie_breaker])
+    ranked = ties.running_totals({"_rank": F.lit(1)}, by=[value]).rows()
     settled = placed.where("_settled").select(*rows.columns, group_at("_before").alias(name))
     return settled.unionByName(ranked.select(*rows.columns, group_at("_before + _rank - 1").alias(name)))
 

@@ -64,7 +64,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     below it. No month has to be compared at the values of the others.
     """
     values = delayed_records(spark, data_dir).unpivot("month_no", list(DRIFTING_COLUMNS), "feature", "value")
-    counts = RangedRows(values.groupBy("feature", "value", "month_no").count(), ["feature", "value"])
+    counts = RangedRows.of(values.groupBy("feature", "value", "month_no").count(), ["feature", "value"])
     sizes = counts.rows().groupBy("feature", "month_no").agg(F.sum("count").alias("n_month"))
     sizes = sizes.withColumn("n_rest", F.sum("n_month").over(Window.partitionBy("feature")) - F.col("n_month"))
     steps = (

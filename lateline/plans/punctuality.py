@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import is_delayed, is_plausible
 from lateline.functions.numbers import floor_div
 from lateline.operators.ordering import neighbours, top_per_group
+from lateline.operators.sketches import for_sketching
 from lateline.plans.inputs import delayed_records, labelled_visits
 from lateline.sources.tables import read_table
 from lateline.sources.workspace import materialise
@@ -105,8 +106,7 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail delays of each route."""
     quantiles = F.percentile_approx("label", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
-        labelled_visits(spark, data_dir)
-        .where(is_delayed())
+        for_sketching(labelled_visits(spark, data_dir).where(is_delayed()))
         .groupBy("route_id")
         .agg(F.count("*").alias("n_delayed"), *[quantiles[at].alias(name) for at, name in enumerate(PERCENTILES)])
     )
@@ -120,7 +120,8 @@ def distinct_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "observations").dropna(subset=["route_id", "trip_id"]).fillna(0, "month_no")
     # Sketches skip an empty string, but not its hash.
     trip = F.xxhash64("trip_id")
-    months = reports.groupBy("route_id", "month_no").agg(
+    by_month = for_sketching(reports).groupBy("route_id", "month_no")
+    months = by_month.agg(
         F.count("*").alias("n_reports"),
         F.theta_sketch_agg(trip, _SKETCH_BITS).alias("trips"),
         F.theta_sketch_agg(F.when(is_delayed("departure_diff"), trip), _SKETCH_BITS).alias("delayed_trips"),

@@ -48,8 +48,8 @@ def linear_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     if moments is None:
         return small_table(spark, [], _LEADERBOARD)
     models = read_table(spark, data_dir, "linear_models").withColumnRenamed("batch_id", "model_batch_id")
-    measured = with_errors(models, moments).withColumn("one", F.lit(1))
-    ranked = RangedRows(measured, ["mse", F.desc("model_batch_id")]).running_totals({"place": "one"}).rows()
+    measured = RangedRows.of(with_errors(models, moments), ["mse", F.desc("model_batch_id")])
+    ranked = measured.running_totals({"place": F.lit(1)}).rows()
     return ranked.select(*[F.col(name).cast(kind) for name, kind in _LEADERBOARD.items()])
 
 

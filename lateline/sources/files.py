@@ -26,9 +26,12 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self) -> Any:
@@ -62,8 +65,8 @@ class Location:
         """The sorted names of this folder's entries that match a glob pattern."""
         if not self.is_folder():
             return []
-        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path, matches))
+        entries = self._files.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """Bytes stored at or below this path."""

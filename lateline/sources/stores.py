@@ -1,7 +1,6 @@
 """Parquet tables that jobs add to, merge into or reload, such that repeating a write changes nothing."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame

@@ -182,7 +182,7 @@ class ModelError(Monitor):
         return rows.groupBy("day_no").agg(*[F.sum(name).alias(name) for name in ("n_records", "squared_error")])
 
     def read(self) -> DataFrame:
-        days = RangedRows(self.table.read(), ["day_no"])
+        days = RangedRows.of(self.table.read(), ["day_no"])
         totals = days.running_totals({"n_so_far": "n_records", "error_so_far": "squared_error"}).rows()
         return totals.selectExpr(
             "day_no",

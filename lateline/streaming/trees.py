@@ -83,10 +83,12 @@ def tree_job(
     checkpoint: Location,
     settings: TreeSettings = TreeSettings(),
     retrain: bool = False,
+    preview_rows: int = 0,
 ) -> StreamJob:
     """Score each batch's trainable records and measure the error on the 30% of them that are held out.
 
     By default the tree is fitted once and reused. With ``retrain``, every batch gets a tree of its own.
+    ``preview_rows`` prints that many held-out predictions whenever output is written.
     """
     apply_trees = _score_with_own_trees if retrain else _score_with_one_tree
 
@@ -96,7 +98,10 @@ def tree_job(
             trainable = refine_decoded(decoded).where(is_delayed())
             with cached(trainable.withColumn("is_train", trains_by_visit())) as records:
                 outputs.predictions.append(apply_trees(records, outputs.model, settings), span)
-        outputs.errors.append(held_out_errors(outputs.predictions.read(span), by=["batch_id"]), span)
+        scored = outputs.predictions.read(span)
+        outputs.errors.append(held_out_errors(scored, by=["batch_id"]), span)
+        if preview_rows:
+            scored.where(~F.col("is_train")).show(preview_rows, truncate=False)
 
     return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, handle, batches_per_span=MAX_TREES)
 

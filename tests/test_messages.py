@@ -1,13 +1,17 @@
 import json
+import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from lateline.operators.decode import RejectedMessageError
+from lateline.operators import decode, encode
 from lateline.plans import messages
-from lateline.schemas import REPORT, json_name
+from lateline.schemas import DELAY_RECORDS, MESSAGES, REPORT, json_name
+from lateline.sources.workspace import small_table
 from tests import brute_force
-from tests.support import as_messages, assert_same_rows, report_payload, rows_of, table_rows, write_table
+from tests.support import as_messages, assert_same_rows, example_payload, report_payload, rows_of, table_rows, write_table
 
 REFINED_NAMES = "month dayOfWeek hour routeId stopId temperature humidity pressure snow rain visibility alert label"
 
@@ -40,7 +44,7 @@ def test_a_reason_names_the_faulty_field(spark, tmp_path):
 
 
 def test_strict_mode_fails_only_on_a_reject(spark, awkward_dir, tmp_path):
-    with pytest.raises(RejectedMessageError):
+    with pytest.raises(decode.RejectedMessageError):
         messages.rejected_observations(spark, awkward_dir, strict=True)
     clean_dir = write_table(tmp_path, "observation_messages", as_messages([(1, report_payload())]))
     assert messages.rejected_observations(spark, clean_dir, strict=True).isEmpty()
@@ -94,3 +98,35 @@ def test_example_messages_parse_back_to_their_features(spark, data_dir):
     assert len(exported) == len(expected)
     parsed = {row["record_id"]: (row["batch_id"], row["label"], json.loads(row["payload"])) for row in exported}
     assert parsed == expected
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=50, max_size=100))
+def test_any_finite_number_survives_a_refined_message(spark, numbers):
+    records = small_table(spark, [{**dict.fromkeys(DELAY_RECORDS, 1), "label": x} for x in numbers], DELAY_RECORDS)
+    read_back = decode.decode_refined_messages(encode.refined_messages(records, "record_id"))
+    assert [row.label for row in read_back.collect()] == numbers
+
+
+def damaged_messages(payload):
+    """Deliberately corrupted copies of a payload, made up for the test: cut off, or with a character changed."""
+    draw = random.Random(4)
+    copies = [payload[:length] for length in range(len(payload))]
+    for _ in range(3000):
+        at = draw.randrange(len(payload) + 1)
+        copies.append(payload[:at] + draw.choice(["", *'{}[]:,"e.-0 ']) + payload[at + draw.randrange(2) :])
+    return as_messages((0, copy) for copy in copies)
+
+
+def test_damaged_vehicle_messages(spark):
+    sent = damaged_messages(report_payload())
+    expected = [{**row, **report} for row in sent if (report := brute_force.decode_report(row["payload"]))]
+    decoded = decode.accepted(decode.decode_reports(small_table(spark, sent, MESSAGES)))
+    assert_same_rows(decoded, brute_force.only(expected, decoded.columns))
+
+
+def test_damaged_learning_messages(spark):
+    sent = damaged_messages(example_payload(90.5, [50, 1234.0, 11, 2, 8]))
+    decoded = decode.accepted(decode.decode_example_messages(small_table(spark, sent, MESSAGES)))
+    expected = [(row["message_id"], 0, row["label"], *row["x"]) for row in brute_force.message_examples(sent)]
+    assert sorted(decoded.collect()) == expected

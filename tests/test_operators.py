@@ -51,7 +51,7 @@ def test_the_version_in_force(spark, monkeypatch, n_versions):
 def test_running_totals_equal_a_window(skewed, by):
     rows = skewed.withColumn("half", F.col("id") % 2)
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy(*by).orderBy(F.desc("key"))))
-    assert_same_rows(RangedRows(rows, [F.desc("key")]).running_totals({"total": "id"}, by).rows(), expected)
+    assert_same_rows(RangedRows.of(rows, [F.desc("key")]).running_totals({"total": "id"}, by).rows(), expected)
 
 
 @pytest.mark.parametrize("n_rows", [1, 7, 2999])

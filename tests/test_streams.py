@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
 from lateline.models.linear import LinearModel
 from lateline.models.online import MODEL_HISTORY, LearnerSettings
@@ -155,6 +156,19 @@ def test_steps_worked_out_by_hand(folder, n_batches, iterations, weights):
     assert (last.w2, last.n_test, last.mse) == (0, 0, None)
 
 
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_steps_equal_those_of_mllib(spark, awkward_dir, folder):
+    messages = [row for row in table_rows(awkward_dir, "example_messages") if row["batch_id"] <= 25]
+    weights = [0.0] * 9
+    for _, batch in sorted(brute_force.grouped(brute_force.sides(message_examples(messages))[0], "batch_id").items()):
+        points = spark.sparkContext.parallelize([LabeledPoint(row["label"], row["x"]) for row in batch], 1)
+        weights = LinearRegressionWithSGD.train(points, iterations=1, step=0.01, initialWeights=weights).weights
+
+    outputs = learn_from(folder, [(row["batch_id"], row["payload"]) for row in messages])
+
+    assert max(outputs.models.read().collect()).weights == pytest.approx(list(weights), rel=1e-12)
+
+
 def test_a_batch_without_training_examples_is_scored_by_the_inherited_model(folder):
     initial = LinearModel.from_record({"weights": [2] + [0] * 8, "intercept": 1.0})
     outputs = learn_from(folder, [(batches_where(False, [3])[0], example_payload(10, [3]))], initial=initial)
