@@ -31,12 +31,17 @@ class Feed(ABC):
 
 @dataclass(frozen=True)
 class StoredFeed(Feed):
-    """A Parquet file or folder, read from its beginning. Rows may be in any order, and files may be added."""
+    """A Parquet file or folder, read from its beginning. Rows may be in any order, and files may be added.
+
+    ``whole_batches`` promises that its writer adds whole batches, in order and all at once, as the refine job
+    does. A trigger then takes everything that is there, and no batch has to wait for the next to begin.
+    """
 
     path: str
     schema: Schema = field(default_factory=lambda: MESSAGES)
     files_per_trigger: int | None = None
     bytes_per_trigger: int = 256 * 2**30
+    whole_batches: bool = False
 
     @classmethod
     def of_table(cls, data_dir: str, name: str) -> "StoredFeed":
@@ -44,11 +49,7 @@ class StoredFeed(Feed):
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
         location = self._location(spark)
-        reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS)
-        if self.files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        else:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
+        reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS, **self._rate_limit())
         # A file stream takes a folder or a pattern, so a single file is given as a pattern of its name.
         path = location.path if location.is_folder() else f"{location.parent}/{{{location.name}}}"
         rows = reader.parquet(path, recursiveFileLookup=not location.is_partitioned()).select(*self.schema)
@@ -58,6 +59,13 @@ class StoredFeed(Feed):
         """All rows that the feed holds now, as a table."""
         return self._location(spark).read_rows(self.schema)
 
+    def _rate_limit(self) -> dict[str, int]:
+        if self.whole_batches:
+            return {}
+        if self.files_per_trigger:
+            return {"maxFilesPerTrigger": self.files_per_trigger}
+        return {"maxBytesPerTrigger": self.bytes_per_trigger}
+
     def _location(self, spark: SparkSession) -> Location:
         location = Location(spark, self.path)
         if not location.exists():

@@ -25,7 +25,7 @@ class RefineAndLearn:
     ):
         self.refined = RefineOutputs.under(output / "refine")
         self.learned = LearnOutputs.under(output / "learn")
-        examples = StoredFeed(self.refined.examples.folder.path)
+        examples = StoredFeed(self.refined.examples.folder.path, whole_batches=True)
         self._refine = refine_job(feed, self.refined, checkpoint / "refine", refine_settings)
         self._learn = learn_job(examples, self.learned, checkpoint / "learn", learner_settings)
 
@@ -34,7 +34,7 @@ class RefineAndLearn:
         return self._refine.start(interval), self._learn.start(interval)
 
     def catch_up(self, final: bool = True) -> None:
-        """Refine what the feed holds now, then learn from it. The refine job writes only whole batches."""
+        """Refine what the feed holds now, then learn from it."""
         self._refine.catch_up(final)
         self._learn.catch_up()
 

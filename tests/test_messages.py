@@ -11,7 +11,15 @@ from lateline.plans import messages
 from lateline.schemas import DELAY_RECORDS, MESSAGES, REPORT, json_name
 from lateline.sources.workspace import small_table
 from tests import brute_force
-from tests.support import as_messages, assert_same_rows, example_payload, report_payload, rows_of, table_rows, write_table
+from tests.support import (
+    as_messages,
+    assert_same_rows,
+    example_payload,
+    report_payload,
+    rows_of,
+    table_rows,
+    write_table,
+)
 
 REFINED_NAMES = "month dayOfWeek hour routeId stopId temperature humidity pressure snow rain visibility alert label"
 
