@@ -4,7 +4,6 @@ Nearly all messages are regular and are parsed once, straight into their types.
 again with every value as text, which accepts the feed's other spellings and can name the faulty field.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -109,8 +108,7 @@ def decode_example_messages(messages: DataFrame) -> DataFrame:
     )
 
     values = [F.get("values", position) for position in range(len(EXAMPLE_FEATURES))]
-    # Searching for a value that isn't there gives null exactly if the array holds a null.
-    has_gap = F.array_contains("values", math.inf).isNull()
+    has_gap = F.greatest(*[value.isNull() for value in values])
     reason = (
         F.when(~regular & F.col("text").isNull(), _unreadable_reason())
         .when(F.col("label").isNull() | ~is_finite("label"), "the label is not a finite number")

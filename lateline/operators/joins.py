@@ -65,6 +65,6 @@ class Timeline:
         """For each distinct time, the time of the latest version at or before it, found range by range."""
         since = self._since
         changes = self._versions.select(since, F.col(since).alias(at))
-        moments = times.unionByName(changes, allowMissingColumns=True).groupBy(at).agg(F.max(since).alias(since))
+        instants = times.unionByName(changes, allowMissingColumns=True).groupBy(at).agg(F.max(since).alias(since))
         within_range = Window.partitionBy(self._range_start(at)).orderBy(at)
-        return moments.select(at, F.max(since).over(within_range).alias(since))
+        return instants.select(at, F.max(since).over(within_range).alias(since))

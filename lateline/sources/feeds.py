@@ -49,6 +49,7 @@ class StoredFeed(Feed):
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
         location = self._location(spark)
+        self._require_same_version(location, state / "source.json")
         reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS, **self._rate_limit())
         # A file stream takes a folder or a pattern, so a single file is given as a pattern of its name.
         path = location.path if location.is_folder() else f"{location.parent}/{{{location.name}}}"
@@ -59,6 +60,13 @@ class StoredFeed(Feed):
         """All rows that the feed holds now, as a table."""
         return self._location(spark).read_rows(self.schema)
 
+    def _require_same_version(self, location: Location, mark: Location) -> None:
+        """A table's next version is all new files, which a stream would take for more rows."""
+        if not mark.exists():
+            mark.write_json(location.name)
+        elif mark.read_json() != location.name:
+            raise ValueError(f"the checkpoint is for {mark.read_json()}, but {self.path} is now {location.name}")
+
     def _rate_limit(self) -> dict[str, int]:
         if self.whole_batches:
             return {}
@@ -77,8 +85,9 @@ class StoredFeed(Feed):
 class LiveFolder(Feed):
     """A folder used as a topic: messages are batched by the wall clock as their files appear.
 
-    Files hold Parquet messages or, with ``file_format="text"``, one payload per line. Those that are there
-    when the job first starts are skipped. After a restart the job catches up on everything it missed.
+    Files hold Parquet messages or, with ``file_format="text"``, one payload per line, whose id is a hash of
+    the file's name and the line. Files that are there when the job first starts are skipped. After a restart
+    the job catches up on everything it missed.
     """
 
     path: str
