@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from functools import partial
@@ -55,10 +56,24 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _parse_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
+def _parse_topic(address: str) -> KafkaTopic:
+    try:
+        return KafkaTopic.at(address)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def parse_source(address: str) -> Feed:
     kind, _, path = address.partition(":")
     if kind == "kafka":
-        return KafkaTopic.at(address)
+        return _parse_topic(address)
     if kind in ("live", "lines"):
         return LiveFolder(path, "text" if kind == "lines" else "parquet")
     return StoredFeed(address)
@@ -169,11 +184,12 @@ def _add_stream(commands: Any, name: str, run: Callable, **defaults: Any) -> arg
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lateline", description="Public-transport delay analytics and models.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], type=_parse_setting, help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     refining = _add_stream(commands, "refine", _refine, settings=refine.RefineSettings())
     for name in ("--refined-topic", "--example-topic"):
-        refining.add_argument(name, type=KafkaTopic.at, help="write to kafka://SERVERS/TOPIC instead of a folder")
+        refining.add_argument(name, type=_parse_topic, help="write to kafka://SERVERS/TOPIC instead of a folder")
     learning = _add_stream(commands, "learn", _learn, settings=LearnerSettings())
     learning.add_argument("--start-from", help="a table of linear models, whose newest is the first model")
     both = {"refining": refine.RefineSettings(), "learning": LearnerSettings()}
@@ -191,7 +207,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a learning job's weights have diverged."""
+    """Run a command. The exit status is 1 if a learning job's weights have diverged, and 2 for unusable input."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    return arguments.run(build_session(arguments.master), arguments)
+    try:
+        return arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
+    except (FileNotFoundError, ValueError) as error:
+        print(f"lateline: error: {error}", file=sys.stderr)
+        return 2

@@ -48,7 +48,7 @@ class StoredFeed(Feed):
         return cls(table_path(data_dir, name), TABLES[name])
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
-        location = self._location(spark)
+        location = current(Location(spark, self.path))
         self._require_same_version(location, state / "source.json")
         reader = spark.readStream.schema(ddl(self.schema)).options(**_FILE_OPTIONS, **self._rate_limit())
         # A file stream takes a folder or a pattern, so a single file is given as a pattern of its name.
@@ -58,7 +58,7 @@ class StoredFeed(Feed):
 
     def stored_rows(self, spark: SparkSession) -> DataFrame:
         """All rows that the feed holds now, as a table."""
-        return self._location(spark).read_rows(self.schema)
+        return current(Location(spark, self.path)).read_rows(self.schema)
 
     def _require_same_version(self, location: Location, mark: Location) -> None:
         """A table's next version is all new files, which a stream would take for more rows."""
@@ -74,12 +74,6 @@ class StoredFeed(Feed):
             return {"maxFilesPerTrigger": self.files_per_trigger}
         return {"maxBytesPerTrigger": self.bytes_per_trigger}
 
-    def _location(self, spark: SparkSession) -> Location:
-        location = Location(spark, self.path)
-        if not location.exists():
-            raise FileNotFoundError(self.path)
-        return current(location)
-
 
 @dataclass(frozen=True)
 class LiveFolder(Feed):

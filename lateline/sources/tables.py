@@ -54,6 +54,8 @@ class VersionedTable:
 
 def current(location: Location) -> Location:
     """The newest version if ``location`` is a `VersionedTable`, so that one job's output is another's input."""
+    if not location.exists():
+        raise FileNotFoundError(f"there is no table at {location}")
     return VersionedTable(location).newest() or location
 
 

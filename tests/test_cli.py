@@ -47,6 +47,11 @@ def test_divergence_shows_in_the_exit_status(awkward_dir, folder):
     assert stream("refine-and-learn", source, folder, "--weight-limit", "1e9") == 1
 
 
+def test_a_missing_table_is_reported_in_one_line(folder, capsys):
+    assert main(["run", "decode_examples", "--data", folder.path]) == 2
+    assert capsys.readouterr().err == f"lateline: error: there is no table at {folder}/example_messages.parquet\n"
+
+
 def test_tree_settings(awkward_dir, folder):
     assert stream("tree", f"{awkward_dir}/observation_messages.parquet", folder, "--max-depth", "1") == 0
     assert TreeStore(folder / "out/model").load().nodes.count() == 3
