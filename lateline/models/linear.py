@@ -33,8 +33,8 @@ MODEL_FIELDS: Schema = {
 }
 SAVED_MODELS: Schema = {**LINEAR_MODELS, **MODEL_FIELDS}
 
-# Directions with less than this share of the largest variance are rounding noise of collinear features.
-_RANK_TOLERANCE = 1e-12
+# Directions with less than this share of the largest variance are floating-point noise of collinear features.
+_RANK_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)

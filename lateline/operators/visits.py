@@ -18,6 +18,7 @@ from lateline.schemas import CALENDAR, REFINED, REPORT_MEASURES, REPORT_NUMBERS,
 
 VISIT_KEYS = (*CALENDAR, "last_update_time", "route_id", "trip_id", "stop_id")
 BATCH_VISIT_KEYS = ("batch_id", *VISIT_KEYS)
+DELAYS = ("departure_diff", "arrival_diff")
 
 REASONS = {
     "measure": "a measure is NaN or infinite",
@@ -66,7 +67,7 @@ def roll_up(
     return reports.groupBy(*keys).agg(
         F.count("*").alias("n_reports"),
         *[F.avg(name).alias(name) for name in (*WEATHER, "feed_value")],
-        *[F.sum(name).alias(name) for name in ("departure_diff", "arrival_diff")],
+        *[F.sum(name).alias(name) for name in DELAYS],
         F.max("alert").alias("alert"),
         *extra,
     )
@@ -77,6 +78,8 @@ def refine(visits: DataFrame, keep: Sequence[str] = ("batch_id",), label: str =
 
     Ids are parsed after the roll-up, so different ids that give the same number stay separate records.
     """
+    if label not in DELAYS:
+        raise ValueError(f"the label must be one of {DELAYS}, not {label}")
     numbered = evaluated_once(visits, {"route_no": route_number(), "stop_no": stop_number()})
     numbered = numbered.dropna(subset=["route_no", "stop_no"]).withColumn("label", F.col(label))
     return numbered.select(*dict.fromkeys([*keep, *REFINED]))

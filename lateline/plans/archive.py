@@ -9,7 +9,7 @@ from lateline.functions.ids import route_number
 from lateline.functions.splits import SEED, trains_by_id
 from lateline.operators.envelopes import empty_envelopes, flatten_envelopes
 from lateline.operators.ordering import top_per_group
-from lateline.operators.visits import VISIT_KEYS, clean_reports, refine, rejected_reports, roll_up
+from lateline.operators.visits import VISIT_KEYS, clean_reports, gate_batches, refine, rejected_reports, roll_up
 from lateline.plans.inputs import delayed_records, reports
 from lateline.schemas import CALENDAR, OBSERVATIONS, REFINED, REFINED_BATCHES, WEATHER
 from lateline.sources.files import Location
@@ -36,6 +36,11 @@ def delayed_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(roll_up(reports(spark, data_dir), VISIT_KEYS), keep=()).where(is_delayed())
 
 
+def gated_refined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the refine job would have published from the archive: those of batches that pass the gate."""
+    return gate_batches(refine(roll_up(reports(spark, data_dir))))
+
+
 def backfill(observations: DataFrame, output: Location) -> ReloadableTables:
     """Load whole batches of observations into the `BACKFILL_TABLES`, replacing what those batches held."""
     tables = ReloadableTables(output, BACKFILL_TABLES)
@@ -57,7 +62,7 @@ def refine_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
 def arrival_delay_examples(
     spark: SparkSession, data_dir: str, output: str | None = None, *, label: str = "arrival_diff"
 ) -> DataFrame:
-    """Write learning examples that are labelled with the arrival delay, or with the sum of any ``label`` field."""
+    """Write learning examples labelled with the arrival delay, or with whichever delay ``label`` names."""
     records = refine(roll_up(reports(spark, data_dir)), label=label).where(is_delayed())
     examples = records.select("batch_id", "label", *example_features())
     return VersionedTable(output_folder(spark, output)).replace(examples)

@@ -23,6 +23,8 @@ DELAYED_DEPARTURES = f"SELECT {REFINED_COLUMNS} FROM {visits(VISIT_KEYS)} WHERE
 
 REFINE_BACKFILL = f"SELECT batch_id, {REFINED_COLUMNS} FROM {VISITS} WHERE is_refined"
 
+GATED_REFINED_RECORDS = f"{REFINE_BACKFILL} QUALIFY bool_or({IS_DELAYED}) OVER (PARTITION BY batch_id)"
+
 ARRIVAL_DELAY_EXAMPLES = f"""
 SELECT batch_id, label, {", ".join(f"{value}::DOUBLE AS f{at}" for at, value in enumerate(LINEAR_INPUTS))}
 FROM {visits(label="arrival_diff")}

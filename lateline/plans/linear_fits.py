@@ -22,6 +22,7 @@ from lateline.models.risk import fit_risk_model, probability
 from lateline.operators.joins import lookup
 from lateline.operators.moments import moments_by
 from lateline.plans.inputs import delayed_records, split_records
+from lateline.schemas import LINEAR_MODELS, Schema
 from lateline.sources.tables import VersionedTable, read_table
 from lateline.sources.workspace import output_folder, small_table
 
@@ -46,12 +47,12 @@ class _SplitHistory:
         errors = [None if side is None else model.mse(side) for side in (self.train, self.test)]
         return dict(zip(_FIT_REPORT, [shown.intercept, *shown.weights, *errors]))
 
-    def save(self, model: LinearModel, output: str | None) -> None:
+    def save(self, model: LinearModel, output: str | None, layout: Schema) -> None:
         """Store the model as saved after the archive's last batch."""
         spark = self._records.sparkSession
         last_batch = self._records.agg(F.max("batch_id")).first()[0]
         record = {**model.to_record(self.scaling), "batch_id": last_batch, "n_train": int(self.train.n)}
-        VersionedTable(output_folder(spark, output)).replace(small_table(spark, [record], SAVED_MODELS))
+        VersionedTable(output_folder(spark, output)).replace(small_table(spark, [record], layout))
 
 
 def least_squares_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def least_squares_fit(spark: SparkSession, data_dir: str, output: str | None = N
     rows = []
     if history.train is not None:
         model = LinearModel.fit(history.train)
-        history.save(model, output)
+        history.save(model, output, LINEAR_MODELS)
         sizes = {"n_train": int(history.train.n), "n_test": 0 if history.test is None else int(history.test.n)}
         rows.append({**sizes, **history.report(model, shown=model.unscaled(history.scaling))})
     return small_table(spark, rows, {"n_train": "bigint", "n_test": "bigint", **_FIT_REPORT})
@@ -87,7 +88,7 @@ def gradient_descent_fit(
             model = model.step(history.train, step_size)
             if step_no % report_every == 0:
                 curve.append({"step_no": step_no, **history.report(model, shown=model)})
-        history.save(model, output)
+        history.save(model, output, SAVED_MODELS)
     return small_table(spark, curve, {"step_no": "int", **_FIT_REPORT})
 
 
