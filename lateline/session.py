@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a small micro-batch be cached in few partitions, and so be written to few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than running a small micro-batch.

@@ -49,9 +49,14 @@ class StreamJob:
         rows = self.feed.stream(self.checkpoint.spark, self.checkpoint / "feed")
         if self.prepare:
             rows = self.prepare(rows)
-        writer = rows.writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._run_micro_batch).trigger(**trigger)
         return writer.start(checkpointLocation=(self.checkpoint / "progress").path)
 
+    def _run_micro_batch(self, rows: DataFrame, epoch: int) -> None:
+        # The stream has a session of its own. This lets a small micro-batch be cached, and so written, in few parts.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.process(rows, epoch)
+
     def _claim_output(self) -> None:
         """Tie the output to the checkpoint. Under another one, old output would pass for finished work."""
         identity, claim = self.checkpoint / "job.json", self.output / "_job.json"
