@@ -126,7 +126,7 @@ def _settle_groups(batches: Iterator[pa.RecordBatch], salt: str) -> Iterator[pa.
                 group, dice, waiting = member_of, random.Random(f"{salt}/{member_of}"), None
             if due[index] % 1:
                 waiting = _meet(due, sizes, waiting, index, dice)
-        rows = rows.set_column(rows.schema.get_field_index("due"), "due", pa.array(due, pa.float64()))
+        rows = rows.set_column(rows.schema.get_field_index("due"), rows.field("due"), pa.array(due, pa.float64()))
         held = [] if waiting is None else [rows.take([waiting])]
         yield rows if waiting is None else rows.filter([index != waiting for index in range(len(rows))])
     yield from held
