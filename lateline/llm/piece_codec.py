@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from lateline.llm import piece_model
 from lateline.llm.arrays import list_array, map_texts, running_offsets, spans, strings_at, utf8_bytes
+from lateline.llm.piece_model import METASPACE
 
 Backend = Callable[[list[str]], Sequence[Sequence[int]]]
 
@@ -165,7 +166,7 @@ def _encode_lines(lines: pa.Array, backend: Backend) -> pa.ListArray:
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words, each with the spaces before it, and the offset of each text among them."""
-    plain = pc.replace_substring(texts.cast(pa.string()), piece_model.METASPACE, " ")
+    plain = pc.replace_substring(texts.cast(pa.string()), METASPACE, " ")
     data, starts = utf8_bytes(pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise(" ", plain, "")))
     is_space = data == ord(" ")
     is_cut = np.ones(len(data) + 1, bool)
