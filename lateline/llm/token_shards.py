@@ -9,12 +9,14 @@ A finished folder holds ``shard-N.bin``, a Parquet ``index`` of the sequences, a
 
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +114,8 @@ def write_token_shards(
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """For a trainer: the sequences of a finished folder, given by its absolute path or URI, from a slot on."""
-    files, root = FileSystem.from_uri(folder)
+    """For a trainer: the sequences of a finished folder in training order, from a slot on."""
+    files, root = _file_system(folder)
     with files.open_input_stream(f"{root}/manifest.json") as stream:
         manifest = Manifest(**json.load(stream))
     slots = range(first_slot, manifest.n_sequences)
@@ -123,6 +125,11 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(stream.read_at(manifest.stride, row * manifest.stride), manifest.dtype)
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's handle on a path as Spark writes it, which is a URI without any escapes."""
+    return FileSystem.from_uri(quote(folder, safe=":/@") if urlsplit(folder).scheme else os.path.abspath(folder))
+
+
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
@@ -192,7 +199,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 
     A file appears whole, by a rename. If an earlier attempt of the task has put it there, it holds the same bytes.
     """
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     files.create_dir(f"{root}/_staging")
     for shard, parts in groupby(_by_shard(batches), key=itemgetter(0)):
         attempt, final = f"{root}/_staging/{uuid.uuid4().hex}", f"{root}/{_shard_name(shard)}"
