@@ -179,16 +179,21 @@ class ModelHistory:
 
 
 def with_errors(models: DataFrame, moments: Moments) -> DataFrame:
-    """Add to each saved model its ``mse`` and ``mean_prediction`` on the ``n_records`` rows of ``moments``."""
+    """Add to each saved model its ``mse`` and ``mean_prediction`` on the ``n_records`` rows of ``moments``.
+
+    The sums are taken in units of the largest weight, so a blown-up model overflows to infinity and not to NaN.
+    """
     error = F.array_append("weights", -1.0)
+    unit = F.array_max(F.transform(error, F.abs))
+    scaled = F.transform(error, lambda weight: weight / unit)
     covariance = constant(moments.covariance.tolist(), "array<array<double>>")
-    variance = dot(error, F.transform(covariance, lambda row: dot(row, error)))
-    mean_prediction = F.col("intercept") + dot(F.col("weights"), F.lit(moments.mean[:-1]))
+    variance = F.greatest(dot(scaled, F.transform(covariance, lambda row: dot(row, scaled))), F.lit(0.0))
+    mean_prediction = F.col("intercept") + unit * dot(scaled, F.lit(np.append(moments.mean[:-1], 0.0)))
     bias = mean_prediction - float(moments.mean[-1])
     return models.withColumns(
         {
             "n_records": F.lit(int(moments.n)),
-            "mse": bias * bias + F.greatest(variance, F.lit(0.0)),
+            "mse": bias * bias + variance * unit * unit,
             "mean_prediction": mean_prediction,
         }
     )

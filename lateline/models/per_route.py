@@ -23,9 +23,8 @@ _COLUMNS = (*ROUTE_FEATURES, "label")
 def _summarise_scaled(records: DataFrame, by: list[str]) -> tuple[DataFrame, Scaling]:
     """The summaries of the groups, and the standard scaling of all records together."""
     overall = moments_of(records, _COLUMNS)
-    if overall is None:
-        return summarise(records, _COLUMNS, by), Scaling.none(len(ROUTE_FEATURES))
-    return summarise(records, _COLUMNS, by, origin=overall.mean), Scaling.standard(overall)
+    scaling = Scaling.none(len(ROUTE_FEATURES)) if overall is None else Scaling.standard(overall)
+    return summarise(records, _COLUMNS, by), scaling
 
 
 def fit_per_route(training: DataFrame, penalty: float) -> DataFrame:

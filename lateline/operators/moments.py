@@ -8,8 +8,10 @@ or error is arithmetic on a matrix of about ten by ten.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import add
 from typing import Any
 
 import numpy as np
@@ -20,54 +22,55 @@ from pyspark.sql import functions as F
 from lateline.functions.features import feature
 from lateline.sources.workspace import collect_at_most
 
-_SUMMARY_COLUMNS = ("n", "origin", "sums", "products", "low", "high")
-ORIGIN_ROWS = 101
+_SUMMARY_COLUMNS = ("n", "means", "covariances", "low", "high")
 _MAX_GROUPS = 100_000
+_MAX_OFFSET_RATIO = 1e5
 
 
-def typical_values(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """A point near the first rows, to serve as the origin in `summarise`."""
-    first_rows = rows.select(*map(feature, columns)).head(ORIGIN_ROWS)
-    return np.median(first_rows, axis=0) if first_rows else np.zeros(len(columns))
+def summarise(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, holding ``by`` and the figures that `Moments` is built from.
 
-
-def summarise(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), origin: Sequence[float] | None = None
-) -> DataFrame:
-    """One row per group, holding ``by`` and the sums that `Moments` is built from.
-
-    The sums run over all rows and are taken about ``origin``. Any origin gives the same moments, but one
-    near the data keeps a large offset from cancelling their digits; by default it is a typical early row.
+    Spark keeps each covariance about its group's own running means, so neither a large offset nor an outlier
+    in another group cancels its digits.
     """
     names = [f"_v{index}" for index in range(len(columns))]
     values = rows.select(*by, *[feature(column).alias(name) for column, name in zip(columns, names)])
-    if origin is None:
-        origin = typical_values(rows, columns)
-    literals = [f"{float(value)!r}D" for value in origin]
-    offsets = [f"_d{index}" for index in range(len(names))]
-    shifted = values.selectExpr("*", *[f"{v} - {o} AS {d}" for v, o, d in zip(names, literals, offsets)])
-
     arrays = {
-        "origin": literals,
-        "sums": [f"sum({offset})" for offset in offsets],
-        "products": [f"sum({a} * {b})" for a, b in combinations_with_replacement(offsets, 2)],
+        "means": [f"avg({name})" for name in names],
+        "covariances": [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2)],
         "low": [f"min({name})" for name in names],
         "high": [f"max({name})" for name in names],
     }
     aggregates = [F.expr(f"array({', '.join(items)})").alias(name) for name, items in arrays.items()]
-    return shifted.groupBy(*by).agg(F.count("*").alias("n"), *aggregates).where(F.col("n") > 0)
+    return values.groupBy(*by).agg(F.count("*").alias("n"), *aggregates).where(F.col("n") > 0)
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of all rows, or None if there are none."""
-    summary = summarise(rows, columns).first()
-    return None if summary is None else Moments.from_summary(summary)
+    return _collected(rows, columns, ()).get(())
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], key: str) -> dict[Any, Moments]:
     """The moments for each value of ``key``, a column with few values such as a side or a week."""
-    summaries = collect_at_most(summarise(rows, columns, [key]), _MAX_GROUPS)
-    return {summary[key]: Moments.from_summary(summary) for summary in summaries}
+    return {value: moments for (value,), moments in _collected(rows, columns, [key]).items()}
+
+
+def _collected(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+    """A running mean is too coarse for a column whose whole range is tiny beside its offset. It is then shifted."""
+    summaries = collect_at_most(summarise(rows, columns, by), _MAX_GROUPS)
+    groups = {summary[: len(by)]: Moments.from_summary(summary) for summary in summaries}
+    if not groups:
+        return groups
+    overall = reduce(add, groups.values())
+    width = overall.high - overall.low
+    offsets = np.where((width > 0) & (np.abs(overall.low) > _MAX_OFFSET_RATIO * width), overall.low, 0.0)
+    if not offsets.any():
+        return groups
+    shifted = {f"_s{index}": feature(columns[index]) - offset for index, offset in enumerate(offsets.tolist())}
+    return {
+        key: replace(part, mean=part.mean + offsets, low=part.low + offsets, high=part.high + offsets)
+        for key, part in _collected(rows.withColumns(shifted), list(shifted), by).items()
+    }
 
 
 def outer(vectors: np.ndarray) -> np.ndarray:
@@ -98,11 +101,10 @@ class Moments:
     @classmethod
     def from_summary(cls, summary: Mapping[str, Any]) -> Moments:
         """From one row of `summarise`. A constant column gets an exact mean and no variance at all."""
-        n, origin, sums, products, low, high = (np.asarray(summary[name]) for name in _SUMMARY_COLUMNS)
-        offset = sums / n[..., None]
-        covariance = symmetric(products / n[..., None], sums.shape[-1]) - outer(offset)
+        n, means, covariances, low, high = (np.asarray(summary[name]) for name in _SUMMARY_COLUMNS)
         varies = low < high
-        return cls(n, np.where(varies, origin + offset, low), np.where(outer(varies), covariance, 0.0), low, high)
+        covariance = np.where(outer(varies), symmetric(covariances, means.shape[-1]), 0.0)
+        return cls(n, np.where(varies, means, low), covariance, low, high)
 
     @classmethod
     def from_frame(cls, summaries: pd.DataFrame) -> Moments:

@@ -13,11 +13,11 @@ from lateline.functions.features import LINEAR_FEATURES
 from lateline.models.linear import REPLAY_LIMIT, STEP_SIZE, Scaling
 from lateline.models.online import DivergenceError, Learner, LearnerSettings
 from lateline.operators.decode import decode_example_messages
-from lateline.operators.examples import EXAMPLE_COLUMNS, first_training_example, split_examples
-from lateline.operators.moments import ORIGIN_ROWS, Moments, moments_of, outer, summarise
+from lateline.operators.examples import EXAMPLE_COLUMNS, split_examples
+from lateline.operators.moments import Moments, moments_of, outer, summarise
 from lateline.operators.ordering import fold_in_order
 from lateline.plans.inputs import delayed_records
-from lateline.sources.tables import read_messages, read_table
+from lateline.sources.tables import read_messages
 from lateline.sources.workspace import small_table
 
 STEP_SIZES = (0.001, 0.01, 0.1, 0.3)
@@ -55,12 +55,9 @@ def online_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are read once, into the moments of each training batch and of all test examples together.
     Each setting then replays those in a task of its own.
     """
-    # The oldest messages only supply the origin of the sums, which cover all messages.
-    oldest = read_table(spark, data_dir, "example_messages").orderBy("batch_id").limit(ORIGIN_ROWS)
-    origin = first_training_example(split_examples(decode_example_messages(oldest)))
     examples = split_examples(decode_example_messages(read_messages(spark, data_dir, "example_messages")))
     examples = examples.withColumn("training_batch", F.when(F.col("is_train"), F.col("batch_id")))
-    summaries = summarise(examples, EXAMPLE_COLUMNS, ["training_batch"], origin)
+    summaries = summarise(examples, EXAMPLE_COLUMNS, ["training_batch"])
     grid = [
         F.struct(F.lit(step_size).alias("step_size"), F.lit(count).alias("n_iterations"))
         for step_size, count in product(STEP_SIZES, ITERATION_COUNTS)

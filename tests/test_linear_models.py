@@ -8,6 +8,7 @@ import pytest
 
 from lateline.plans import linear_fits, saved_models, tuning
 from lateline.sources.tables import read_table
+from lateline.streaming import learn
 from tests import brute_force
 from tests.brute_force import (
     archive_examples,
@@ -168,3 +169,28 @@ def test_the_sweep_marks_the_settings_that_diverge(spark, tmp_path):
     expected = list(sweep(messages))
     assert {row["diverged"] for row in expected} == {True, False}
     assert_same_rows(tuning.online_settings_sweep(spark, write_table(tmp_path, "example_messages", messages)), expected)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["outliers first", "outliers last"])
+def test_huge_training_labels_do_not_blur_the_test_errors(spark, tmp_path, order):
+    place = next([x] for x in range(100) if brute_force.trains(0, [x, 0, 0, 0, 0]))
+    outliers = [(0, example_payload(sign * 1.7e9, place)) for sign in (1, -1)] * 4
+    messages = as_messages((outliers + [(0, example_payload(x % 300, [x % 97])) for x in range(5000)])[::order])
+    data_dir = write_table(tmp_path, "example_messages", messages)
+
+    curve = learn.learn_stream_standardised(spark, data_dir).select("mse_before", "mse_after")
+
+    history, _ = brute_force.learn_online(brute_force.message_examples(messages), standardise=True)
+    assert_same_rows(curve, only(history, curve.columns))
+    assert_same_rows(tuning.online_settings_sweep(spark, data_dir), sweep(messages))
+
+
+def test_overflowing_models_tie_at_infinity(spark, awkward_dir, tmp_path):
+    blown_up = [1e160 * (-1) ** at for at in range(9)]
+    models = [{"batch_id": at, "weights": w, "intercept": 0.0} for at, w in enumerate([blown_up, [0.0] * 9, blown_up])]
+    write_table(tmp_path, "linear_models", models)
+    data_dir = write_table(tmp_path, "delay_records", table_rows(awkward_dir, "delay_records"))
+
+    board = saved_models.linear_model_leaderboard(spark, data_dir).orderBy("place").collect()
+
+    assert [(row.model_batch_id, row.mse == math.inf) for row in board] == [(1, False), (2, True), (0, True)]
