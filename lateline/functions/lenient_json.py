@@ -1,5 +1,7 @@
 """Reading JSON the way the feed writes it: comments, single quotes, bare names and quoted numbers."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,24 +17,37 @@ _OPTIONS = {
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
+# A name that no payload can know, and so can't forge.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+_STRING_OR_COMMENT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|/\*.*?\*/|//[^\n\r]*+"""
+_LONG_DECIMAL = r"(?=[-0-9.]{16})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*[,}/])"
+_UP_TO_LONG_DECIMAL = rf"(?s)\G((?:{_STRING_OR_COMMENT}|(?!{_LONG_DECIMAL})(?:[\w.+-]++|[^'\"/]))*+)({_LONG_DECIMAL})"
+
 
 def json_object(text: Column, kind: str) -> Column:
-    """``text`` as a value of the struct or map type ``kind``; null unless it is exactly one such object.
+    """``text`` as a value of the struct or string map type ``kind``; null unless it is exactly one such object.
 
     On its own, ``from_json`` ignores whatever follows the first object and salvages fields from a broken
-    one. Parsing the text as the only element of an array, with a marker behind it, exposes both.
+    one. Parsing the text as the first element of an array, whose second and last must be a seal, exposes both.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('\n],"whole":true}'))
-    parsed = F.from_json(framed, f"items array<{kind}>, whole boolean, broken string", _OPTIONS)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f'\n,{{"{_SEAL}":"end"}}]}}'))
+    item = f"{kind[:-1]}, {_SEAL}: string>" if kind.startswith("struct") else kind
+    parsed = F.from_json(framed, f"{_SEAL} array<{item}>, broken string", _OPTIONS)
 
     def only_item(frame: Column) -> Column:
-        is_single = frame["broken"].isNull() & frame["whole"] & (F.size(frame["items"]) == 1)
-        return F.when(is_single, F.get(frame["items"], 0))
+        is_single = frame["broken"].isNull() & F.get(frame[_SEAL], 1)[_SEAL].isNotNull()
+        return F.when(is_single, F.get(frame[_SEAL], 0))
 
     # Binding the parse to a lambda argument keeps it from being repeated for each field that is read.
     return F.get(F.transform(F.array(parsed), only_item), 0)
 
 
+def quote_long_decimals(text: Column) -> Column:
+    """Put quotes around numbers with more digits than a double keeps, since Spark reads a bare one through a double."""
+    return F.regexp_replace(text, _UP_TO_LONG_DECIMAL, '$1"$2"')
+
+
 def salvaged_fields(text: Column, kind: str) -> Column:
     """Those fields of ``text`` that fit the struct type ``kind``, with null for the others."""
     return F.from_json(text, kind, _OPTIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import EXAMPLE_FEATURES
-from lateline.functions.lenient_json import json_object, number_from_text, salvaged_fields
+from lateline.functions.lenient_json import json_object, number_from_text, quote_long_decimals, salvaged_fields
 from lateline.functions.numbers import all_finite, is_finite
 from lateline.operators.columns import evaluated_once
 from lateline.operators.visits import faulty_id, rejection_reason
@@ -48,7 +48,7 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("regular", F.col("typed").isNotNull() & all_finite(measures) & alert_fits)
 
     irregular = ~F.col("regular")
-    as_text = json_object(F.col("payload"), struct_of(dict.fromkeys(kinds, "string")))
+    as_text = json_object(quote_long_decimals(F.col("payload")), struct_of(dict.fromkeys(kinds, "string")))
     parsed = evaluated_once(parsed, {"text": F.when(irregular, as_text)})
 
     def numbers(names: Sequence[str], kind: str) -> Column:

@@ -15,6 +15,7 @@ ODD_IDS = ["", "OP", "OP_", "OP__415", "OP_31_4", "_415", "OP_0050\n"]
 ODD_IDS += ["OP_+50", "OP_-8", "OP_ 27", "OP_０４", "OP_2.5"]
 ODD_DELAYS = [0.0, 1.0, -1.0, 1_499_999.0, 1_500_000.0, -1_500_000.0, 1.7e9, -1.7e9]
 
+FRAME_BREAKING_ENDINGS = ['],"x":[1', '],"whole":true} junk', '],"items":[{"hour":4}', ",{}", ",null", "]}"]
 ODD_REPORT_PAYLOADS = [
     *(None, "", " \n", "null", "7", '"text"', "[]", "[{}]", "{}", "{} {}", "{}]", '{"month":1', "timed out"),
     '{"routeId":"OP_1","stopId":"OP_F2","departureDiff":5} trailing',
@@ -27,6 +28,9 @@ ODD_REPORT_PAYLOADS = [
     *(f'{{"hour":{value}}}' for value in (2147483647, 2147483648, '"7.0"', '" 7 "', '"7.5"', "1e-30", '"0x7"')),
     *(f'{{"lastUpdateTime":{value}}}' for value in (2**63 - 1, 2**63, f'"{2**63 - 1}"')),
     *(f'{{"rain":{value}}}' for value in ("NaN", '"NaN"', "-Infinity", "1e999", '"7d"', '" "', "{}", "false")),
+    *(f'{{"routeId":"OP_1","stopId":"OP_F2","departureDiff":5}}{ending}' for ending in FRAME_BREAKING_ENDINGS),
+    *(f'{{"tripId":"a:1.00000000000000001,",/* " */"lastUpdateTime":{2**53 + 1}.0{gap}}}' for gap in ("", " ", "//\n")),
+    *(f'{{"hour":{value}}}' for value in ("7.0000000000000001", "7.0000000000000000", "07.0000000000000000")),
 ]
 
 _NINE = "1,2,3,4,5,6,7,8,9"
@@ -42,6 +46,7 @@ ODD_EXAMPLE_PAYLOADS = [
     f'{{"label":1,"features":{{"values":[{_NINE}]}},"features":null}}',
     f'{{"label":1,"features":{{"values":[{_NINE}]}},"features":7}}',
     f'{{"label":1,"features":{{"values":[{_NINE}]}}}} trailing',
+    *(f'{{"label":1,"features":{{"values":[{_NINE}]}}}}{ending}' for ending in FRAME_BREAKING_ENDINGS),
     "{/* sent again */ label:'4', features:{values:[-1.9,-0.5,3.7,4,5,6,7,8,9]}}",
 ]
 

@@ -35,7 +35,7 @@ def parse_object(payload):
         return quoted or (" " if text is None else json.dumps(text))
 
     try:
-        parsed = json.loads(_LOOSE_TOKENS.sub(as_strict_json, payload or ""))
+        parsed = json.loads(_LOOSE_TOKENS.sub(as_strict_json, payload or ""), parse_float=Decimal)
     except json.JSONDecodeError:
         return None
     return parsed if isinstance(parsed, dict) else None
