@@ -25,16 +25,18 @@ def predict_from_means(records: DataFrame) -> DataFrame:
     cells = materialise(
         records.groupBy(*cell_keys).agg(F.count(training_label).alias("n"), F.sum(training_label).alias("total"))
     )
-    n_cells, n_all, mean_all = cells.agg(F.count("*"), F.sum("n"), F.try_divide(F.sum("total"), F.sum("n"))).first()
+    sizes = [F.count_distinct(F.struct(*keys)) for keys in BASES.values()]
+    n_all, mean_all, *n_means = cells.agg(F.sum("n"), F.try_divide(F.sum("total"), F.sum("n")), *sizes).first()
 
     def estimate(basis: str, n: Column, mean: Column) -> Column:
         fields = F.lit(basis).alias("basis"), n.cast("bigint").alias("n_basis"), mean.cast("double").alias("prediction")
         return F.struct(*fields).alias(basis)
 
-    choices = cells.select(*cell_keys)
-    for basis, keys in BASES.items():
+    own = F.when(F.col("n") > 0, estimate("route_stop_hour", F.col("n"), F.try_divide("total", "n")))
+    choices = cells.select(*cell_keys, own.alias("route_stop_hour"))
+    for (basis, keys), n_rows in list(zip(BASES.items(), n_means))[1:]:
         means = cells.where("n > 0").groupBy(*keys).agg(estimate(basis, F.sum("n"), F.sum("total") / F.sum("n")))
-        choices = lookup(choices, means, keys, "left", table_rows=n_cells)
+        choices = lookup(choices, means, keys, "left", table_rows=n_rows)
     chosen = F.coalesce(*BASES, estimate("all", F.lit(n_all), F.lit(mean_all)))
     table = choices.withColumn("chosen", chosen).select(*cell_keys, "chosen.*")
-    return lookup(records.where(~F.col("is_train")), table, cell_keys, table_rows=n_cells)
+    return lookup(records.where(~F.col("is_train")), table, cell_keys, table_rows=n_means[0])

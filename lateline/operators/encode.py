@@ -8,8 +8,8 @@ from lateline.functions.features import feature_vector
 from lateline.schemas import REFINED, json_name
 
 
-def _messages(records: DataFrame, id_column: str, content: Column) -> DataFrame:
-    return records.select(F.col(id_column).alias("message_id"), "batch_id", F.to_json(content).alias("payload"))
+def _messages(records: DataFrame, id_column: str, content: Column, *kept: str) -> DataFrame:
+    return records.select(F.col(id_column).alias("message_id"), "batch_id", *kept, F.to_json(content).alias("payload"))
 
 
 def refined_messages(records: DataFrame, id_column: str) -> DataFrame:
@@ -17,7 +17,10 @@ def refined_messages(records: DataFrame, id_column: str) -> DataFrame:
     return _messages(records, id_column, F.struct(*[F.col(name).alias(json_name(name)) for name in REFINED]))
 
 
-def example_messages(records: DataFrame, id_column: str) -> DataFrame:
-    """One message per trainable record: ``{"label": 90.0, "features": {"values": [nine numbers]}}``."""
+def example_messages(records: DataFrame, id_column: str, *kept: str) -> DataFrame:
+    """One message per trainable record: ``{"label": 90.0, "features": {"values": [nine numbers]}}``.
+
+    The ``kept`` columns of a record stay beside its payload.
+    """
     example = F.struct("label", F.struct(feature_vector().alias("values")).alias("features"))
-    return _messages(records.where(is_delayed()), id_column, example)
+    return _messages(records.where(is_delayed()), id_column, example, *kept)

@@ -11,7 +11,6 @@ from lateline.sources.workspace import materialise
 
 # The tables looked up here hold numbers only, a few hundred bytes a row at most.
 BROADCAST_ROWS = 500_000
-SALTS = 16
 TIME_RANGES = 4096
 
 
@@ -21,19 +20,28 @@ def lookup(
     """Join ``rows`` with ``table``, by broadcast if the table is small enough.
 
     ``table_rows`` is a bound on the table's size that the caller can prove; without one the table is
-    computed once and counted. A larger table is joined by shuffle, with each key spread over `SALTS`
-    partitions, which adaptive execution splits further if they are still skewed.
+    computed once and counted. A larger table is joined by shuffle. The keys of ``rows`` are then counted first,
+    and only those that would overfill a partition are spread over several.
     """
     if table_rows is None:
         table = materialise(table)
         table_rows = table.count()
     if table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    hot, n_salts = F.broadcast(hot_keys(rows, on)), F.coalesce("_salt", F.lit(1))
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with over a partition's share of the rows, so fewer than partitions. ``_salt`` is their shares."""
+    counts = materialise(rows.groupBy(*on).agg(F.count("*").alias("_n")))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (counts.agg(F.sum("_n")).first()[0] or 1) / n_partitions
+    return counts.where(F.col("_n") > share).select(*on, F.ceil(F.col("_n") / share).alias("_salt"))
+
+
 class Timeline:
     """A table of versions, each in force from its own unique, whole-number time until the next one's."""
 

@@ -15,7 +15,7 @@ from lateline.schemas import CALENDAR, OBSERVATIONS, REFINED, REFINED_BATCHES, W
 from lateline.sources.files import Location
 from lateline.sources.stores import ReloadableTables
 from lateline.sources.tables import VersionedTable, read_table
-from lateline.sources.workspace import output_folder
+from lateline.sources.workspace import materialise, output_folder
 
 BACKFILL_TABLES = {
     "refined": REFINED_BATCHES,
@@ -38,7 +38,7 @@ def delayed_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the refine job would have published from the archive: those of batches that pass the gate."""
-    return gate_batches(refine(roll_up(reports(spark, data_dir))))
+    return gate_batches(materialise(refine(roll_up(reports(spark, data_dir)))))
 
 
 def backfill(observations: DataFrame, output: Location) -> ReloadableTables:

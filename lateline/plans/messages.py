@@ -82,5 +82,5 @@ def export_example_messages(
 
     The learning job can read ``output`` as its feed, or ``topic`` if that names one as ``kafka://SERVERS/TOPIC``.
     """
-    messages = encode.example_messages(read_table(spark, data_dir, "delay_records"), "record_id")
-    return _publish(messages, output, topic).select("record_id", "batch_id", decode.written_label(), "payload")
+    messages = encode.example_messages(read_table(spark, data_dir, "delay_records"), "record_id", "label")
+    return _publish(messages, output, topic)

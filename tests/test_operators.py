@@ -1,6 +1,7 @@
 """The general operators, including the paths that only large inputs take."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -26,15 +27,19 @@ def skewed(spark):
     return spark.range(0, 3000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 7, pmod(hash(id), 40)) AS key")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     table = spark.range(30).selectExpr("int(id) AS key", "id * 2 AS twice")
     joined = joins.lookup(skewed, table, ["key"], how)
-    assert "Broadcast" not in final_plan(joined) and "_salt" in final_plan(joined)
+    assert re.search(r"SortMergeJoin.*_salt", final_plan(joined))
     assert_same_rows(joined, skewed.join(table, "key", how))
 
 
+def test_only_a_hot_key_is_salted(skewed):
+    assert joins.hot_keys(skewed, ["key"]).collect() == [(7, 3)]
+
+
 @pytest.mark.parametrize("n_versions", [0, 1, 8, 100])
 def test_the_version_in_force(spark, monkeypatch, n_versions):
     monkeypatch.setattr(joins, "TIME_RANGES", 8)
