@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.features import TREE_FEATURES, feature
-from lateline.functions.numbers import constant
-from lateline.operators.sketches import for_sketching
+from lateline.operators.sketches import quantile_grids
 from lateline.sources.workspace import collect_at_most, small_table
 
 # The most trees that are grown side by side. Their borders are broadcast: 14 MB at 32 bins.
@@ -18,15 +17,11 @@ MAX_TREES = 5_000
 
 # Quantiles from which split candidates are picked: enough to see values that only a few rows have.
 _GRID = 1024
-# A sketch's ranks are off by at most the row count divided by this.
-_ACCURACY = 1024
 
 
-def _quantiles(rows: DataFrame, shares: np.ndarray) -> DataFrame:
-    wanted = constant(shares.tolist(), "array<double>")
-    per_feature = [F.percentile_approx(feature(name), wanted, _ACCURACY) for name in TREE_FEATURES]
-    trees = for_sketching(rows).groupBy("tree_id")
-    return trees.agg(F.count("*").alias("n_rows"), F.array(*per_feature).alias("borders"))
+def _quantiles(rows: DataFrame) -> DataFrame:
+    grids = quantile_grids(rows, "tree_id", [feature(name) for name in TREE_FEATURES], _GRID)
+    return grids.withColumnRenamed("grids", "borders")
 
 
 def pick_thresholds(quantiles: np.ndarray, n_bins: int) -> np.ndarray:
@@ -62,7 +57,9 @@ class Borders:
     @classmethod
     def of_equal_bins(cls, rows: DataFrame, n_bins: int) -> "Borders":
         """The feature values that cut the rows into equally filled bins. A frequent value is repeated."""
-        return cls._fetch(_quantiles(rows, np.arange(1, n_bins) / n_bins), n_bins)
+        steps = F.lit([round(border * _GRID / n_bins) for border in range(1, n_bins)])
+        borders = F.transform("borders", lambda grid: F.transform(steps, lambda step: grid[step]))
+        return cls._fetch(_quantiles(rows).withColumn("borders", borders), n_bins)
 
     @classmethod
     def of_split_candidates(cls, rows: DataFrame, n_bins: int) -> "Borders":
@@ -72,8 +69,7 @@ class Borders:
         def thresholds(trees: pd.Series) -> pd.Series:
             return trees.map(lambda features: [pick_thresholds(quantiles, n_bins) for quantiles in features])
 
-        grids = _quantiles(rows, np.linspace(0, 1, _GRID + 1))
-        return cls._fetch(grids.withColumn("borders", thresholds("borders")), n_bins)
+        return cls._fetch(_quantiles(rows).withColumn("borders", thresholds("borders")), n_bins)
 
     @classmethod
     def _fetch(cls, table: DataFrame, n_bins: int) -> "Borders":

@@ -1,14 +1,44 @@
-"""Keeping the merge of sketches small."""
+"""Sketches that are built at full parallelism and merged in two levels.
 
-from pyspark.sql import DataFrame
+Every partition sends one sketch per group to the task that merges it. So that a busy group of a huge table does not
+flood that task, the sketches are first merged per *bundle* of partitions, and only the bundles' results meet.
+"""
 
-MAX_SKETCHES = 4096
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in at most `MAX_SKETCHES` partitions, without a shuffle.
+from lateline.functions.numbers import constant
 
-    Every partition sends one sketch per group to the task that merges the group. That task's input is thus
-    bounded, however large the table and the group are.
+BUNDLE_PARTITIONS = 1024
+
+
+def with_bundle(rows: DataFrame) -> DataFrame:
+    """Add ``bundle``, the extra key of the first merge."""
+    return rows.withColumn("bundle", F.floor(F.spark_partition_id() / BUNDLE_PARTITIONS))
+
+
+def quantile_grids(rows: DataFrame, by: str, values: Sequence[Column], steps: int) -> DataFrame:
+    """Each group's ``n_rows`` and ``grids``: for each of ``values``, its quantiles at 0, 1/steps and so on up to 1.
+
+    Each is an actual value whose rank is off by at most ``2 * n_rows / steps``.
     """
-    return rows.coalesce(MAX_SKETCHES)
+    shares = np.arange(steps + 1) / steps
+
+    def merge(sizes: np.ndarray, grids: Sequence[np.ndarray]) -> np.ndarray:
+        if len(grids) == 1:
+            return grids[0]
+        return np.quantile(np.concatenate(grids), shares, weights=np.repeat(sizes, steps + 1), method="inverted_cdf")
+
+    @F.pandas_udf("array<array<double>>")
+    def merged(sizes: pd.Series, bundles: pd.Series) -> pd.Series:
+        return pd.Series([[merge(n, grids) for grids in zip(*group)] for n, group in zip(sizes, bundles)])
+
+    grids = [F.percentile_approx(value, constant(shares.tolist(), "array<double>"), steps) for value in values]
+    summary = F.struct(F.count("*").alias("n"), F.array(*grids).alias("grids"))
+    bundles = with_bundle(rows).groupBy(by, "bundle").agg(summary.alias("summary"))
+    groups = bundles.groupBy(by).agg(F.sum("summary.n").alias("n_rows"), F.collect_list("summary").alias("summaries"))
+    return groups.select(by, "n_rows", merged("summaries.n", "summaries.grids").alias("grids"))

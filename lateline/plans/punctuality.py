@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import is_delayed, is_plausible
 from lateline.functions.numbers import floor_div
 from lateline.operators.ordering import neighbours, top_per_group
-from lateline.operators.sketches import for_sketching
+from lateline.operators.sketches import quantile_grids, with_bundle
 from lateline.plans.inputs import delayed_records, labelled_visits
 from lateline.sources.tables import read_table
 from lateline.sources.workspace import materialise
@@ -14,8 +14,8 @@ from lateline.sources.workspace import materialise
 DISRUPTIONS = ("snow", "rain", "alert")
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A percentile's rank is off by at most the row count divided by this.
-_PERCENTILE_ACCURACY = 10_000
+# A percentile's rank is then off by at most 0.05% of the route's visits.
+_PERCENTILE_STEPS = 4_000
 # A theta sketch with 2**14 entries is exact up to that many trips, and within about 0.8% beyond.
 _SKETCH_BITS = 14
 
@@ -104,12 +104,10 @@ def segment_delay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail delays of each route."""
-    quantiles = F.percentile_approx("label", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    return (
-        for_sketching(labelled_visits(spark, data_dir).where(is_delayed()))
-        .groupBy("route_id")
-        .agg(F.count("*").alias("n_delayed"), *[quantiles[at].alias(name) for at, name in enumerate(PERCENTILES)])
-    )
+    delayed = labelled_visits(spark, data_dir).where(is_delayed())
+    routes = quantile_grids(delayed, "route_id", [F.col("label")], _PERCENTILE_STEPS)
+    quantiles = [F.col("grids")[0][round(share * _PERCENTILE_STEPS)].alias(name) for name, share in PERCENTILES.items()]
+    return routes.select("route_id", F.col("n_rows").alias("n_delayed"), *quantiles)
 
 
 def distinct_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +118,8 @@ def distinct_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "observations").dropna(subset=["route_id", "trip_id"]).fillna(0, "month_no")
     # Sketches skip an empty string, but not its hash.
     trip = F.xxhash64("trip_id")
-    by_month = for_sketching(reports).groupBy("route_id", "month_no")
-    months = by_month.agg(
+    by_bundle = with_bundle(reports).groupBy("route_id", "month_no", "bundle")
+    sketches = by_bundle.agg(
         F.count("*").alias("n_reports"),
         F.theta_sketch_agg(trip, _SKETCH_BITS).alias("trips"),
         F.theta_sketch_agg(F.when(is_delayed("departure_diff"), trip), _SKETCH_BITS).alias("delayed_trips"),
@@ -130,11 +128,9 @@ def distinct_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("n_reports"), F.lit(0)).alias("n_reports"),
         *[F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in ("trips", "delayed_trips")],
     ]
-    routes = months.groupBy("route_id").agg(*merged)
-    grains = (
-        months.withColumn("grain", F.lit("route_month"))
-        .unionByName(routes.withColumn("grain", F.lit("route")), allowMissingColumns=True)
-        .unionByName(routes.agg(*merged).withColumn("grain", F.lit("all")), allowMissingColumns=True)
-    )
+    grain = F.when(F.col("month_no").isNull(), "route").otherwise("route_month")
+    parts = sketches.groupingSets([["route_id", "month_no"], ["route_id"]], "route_id", "month_no").agg(*merged)
+    overall = sketches.agg(*merged).withColumn("grain", F.lit("all"))
+    grains = parts.withColumn("grain", grain).unionByName(overall, allowMissingColumns=True)
     estimates = [F.theta_sketch_estimate(name).alias(f"n_{name}") for name in ("trips", "delayed_trips")]
     return grains.select("grain", "route_id", "month_no", "n_reports", *estimates)

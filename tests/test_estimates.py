@@ -3,12 +3,14 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from lateline.functions.features import TREE_FEATURES
+from lateline.operators import sketches
 from lateline.plans import features, punctuality
 from lateline.plans.inputs_sql import IS_DELAYED, VISITS
 from tests.brute_force import archive_examples, grouped
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 
 TRIP_COUNTS = """
 SELECT route_id, month_no, count(*) AS n_reports, count(DISTINCT trip_id) AS n_trips,
@@ -34,6 +36,20 @@ def test_percentiles_are_labels_close_to_their_rank(spark, data_dir):
             assert_quantile(row[name], sorted(visit["label"] for visit in routes[row["route_id"]]), share, 0.001)
 
 
+def test_sketches_of_many_bundles_merge_within_their_error(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "BUNDLE_PARTITIONS", 2)
+    rows = spark.range(0, 60_000, numPartitions=12).where("id < 20000 OR id % 7 = 0").selectExpr("id % 2 AS side", "id")
+
+    report = sketches.quantile_grids(rows, "side", [F.col("id").cast("double")], 200)
+
+    assert "Coalesce" not in final_plan(report)
+    for side, n_rows, (grid,) in report.collect():
+        ordered = [number for number in range(side, 60_000, 2) if number < 20_000 or number % 7 == 0]
+        assert n_rows == len(ordered)
+        for step, value in enumerate(grid):
+            assert_quantile(value, ordered, step / 200, 2 / 200)
+
+
 def assert_trip_estimates(spark, data_dir):
     exact = {(row["route_id"], row["month_no"]): row for row in sql_rows(data_dir, TRIP_COUNTS)}
     report = rows_of(punctuality.distinct_delayed_trips(spark, data_dir))
@@ -51,7 +67,8 @@ def test_trip_estimates(spark, data_dir):
     assert_trip_estimates(spark, data_dir)
 
 
-def test_large_trip_estimates_ignore_repeats_and_row_order(spark, tmp_path):
+def test_large_trip_estimates_ignore_repeats_and_row_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sketches, "BUNDLE_PARTITIONS", 2)
     reports = spark.range(200_000).selectExpr(
         "'R' AS route_id", "string(id) AS trip_id", "int(id % 2) AS month_no", "double(id % 3) AS departure_diff"
     )
