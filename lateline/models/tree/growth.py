@@ -6,8 +6,10 @@ histograms that Spark aggregates, and a node is handed to one task as soon as it
 Both ways choose the same splits.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 _LEVELS_PER_CHECKPOINT = 4
-_PARTITIONS_PER_CORE = 8
+_PARTITIONS_PER_TASK = 8
+_CELLS = {**dict.fromkeys([*NODE_KEY, "feature_index", "bin", "n"], "bigint"), "total": "double"}
 
 
 def grow_trees(
@@ -50,8 +53,8 @@ def grow_trees(
     def finish(node_rows: pa.Table) -> pa.Table:
         return grow_subtree(node_rows, settings)
 
-    # The rows are small but costly. Many more partitions than cores keep two large nodes from sharing one.
-    spread = below.repartition(_PARTITIONS_PER_CORE * n_cores, *NODE_KEY)
+    # The rows are small but costly. Many more partitions than full tasks keep two large nodes from sharing one.
+    spread = below.repartition(_PARTITIONS_PER_TASK * (n_rows // task_rows + 1), *NODE_KEY)
     subtrees = spread.groupBy(*NODE_KEY).applyInArrow(finish, ddl(BINNED_NODES))
     return _with_thresholds(reduce(DataFrame.unionByName, top, subtrees), trees)
 
@@ -80,11 +83,26 @@ def _split_large_nodes(rows: DataFrame, settings: TreeSettings, task_rows: int)
     return levels, reduce(DataFrame.unionByName, handed_over, rows)
 
 
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch of rows to the row count and label sum of every occupied node, feature and bin."""
+    for batch in batches:
+        by_node = batch.select(NODE_KEY).to_pandas().groupby(NODE_KEY)
+        nodes, keys = by_node.ngroup().to_numpy(), by_node.size().index
+        bins = batch["bins"].flatten().to_numpy().reshape(len(batch), -1)
+        shape = (len(keys), bins.shape[1], int(bins.max()) + 1)
+        cells = np.ravel_multi_index((nodes[:, None], np.arange(shape[1]), bins), shape).ravel()
+        counts, totals = np.bincount(cells), np.bincount(cells, np.repeat(batch["label"].to_numpy(), shape[1]))
+        occupied = np.flatnonzero(counts)
+        node, *places = np.unravel_index(occupied, shape)
+        names = [keys.get_level_values(name).to_numpy()[node] for name in NODE_KEY]
+        yield pa.record_batch([*names, *places, counts[occupied], totals[occupied]], list(_CELLS))
+
+
 def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> DataFrame:
     """The `BINNED_NODES` of the rows' nodes, each with ``n_left``, the rows that its split sends left."""
-    cells = rows.selectExpr(*NODE_KEY, "label", "posexplode(bins) AS (feature_index, bin)")
+    cells = rows.select(*NODE_KEY, "bins", "label").mapInArrow(_histograms, ddl(_CELLS))
     histogram = cells.groupBy(*NODE_KEY, "feature_index", "bin").agg(
-        F.count("*").alias("n"), F.sum("label").alias("total")
+        F.sum("n").alias("n"), F.sum("total").alias("total")
     )
     of_feature = "PARTITION BY tree_id, node_id, feature_index"
     cuts = (
@@ -101,7 +119,7 @@ def _best_splits(rows: DataFrame, settings: TreeSettings, may_split: bool) -> Da
     )
     allowed = f"{may_split} AND least(n_left, n_right) >= {settings.min_rows} AND gap > {SAME_MEAN}D * abs(mean_left)"
     # Within a node, the squared error changes in proportion to the first field, so the least struct is best.
-    choice = "struct(-gap * gap * n_left * n_right, feature_index, int(bin) AS split_bin, n_left)"
+    choice = "struct(-gap * gap * n_left * n_right, int(feature_index) AS feature_index, int(bin) AS split_bin, n_left)"
     best = cuts.groupBy(*NODE_KEY, "n_rows").agg(
         F.expr("max(sum_all / n_rows) AS prediction"), F.expr(f"min({choice}) FILTER (WHERE {allowed}) AS best")
     )

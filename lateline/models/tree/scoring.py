@@ -17,7 +17,7 @@ from lateline.models.tree.structure import (
     as_one_tree,
     is_inner,
     keep_splits,
-    node_paths,
+    with_paths,
 )
 from lateline.operators.joins import lookup
 from lateline.schemas import TREE_NODES, ddl, struct_of
@@ -130,7 +130,7 @@ def _walk_in_layers(rows: DataFrame, nodes: DataFrame, broadcast_nodes: int) ->
 
     Each block is a small tree of its own. A tree of depth 30 has two layers, of which the first is broadcast.
     """
-    placed = materialise(nodes.join(node_paths(nodes), NODE_KEY).withColumnRenamed("tree_id", "_tree"))
+    placed = with_paths(nodes).withColumnRenamed("tree_id", "_tree")
     deepest = placed.agg(F.max("depth")).first()[0]
     at_root = F.struct("node_id", F.lit(0), "prediction").cast(struct_of(_LEAF))
     roots = placed.where("depth = 0").select("_tree", at_root.alias("_leaf"))

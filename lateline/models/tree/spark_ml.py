@@ -1,7 +1,7 @@
 """The same tree as a ``pyspark.ml`` model, for teams whose serving takes a ``PipelineModel``.
 
-Such a model is held in one process's memory and is fitted one at a time. `lateline.models.tree.growth` has
-neither limit and is what the other jobs use.
+Such a model is held in one process's memory and sent to every task, so its depth is limited here.
+`lateline.models.tree.growth` has no such limit and is what the other jobs use.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,8 +15,12 @@ from lateline.models.tree.settings import TreeSettings
 from lateline.sources.files import Location
 from lateline.sources.tables import VersionedTable
 
+# A tree of this depth has at most 8,191 nodes, however many rows it is fitted on.
+MAX_DEPTH = 12
+SERVING_TREE = TreeSettings(max_depth=MAX_DEPTH)
 
-def estimator(settings: TreeSettings = TreeSettings()) -> Pipeline:
+
+def estimator(settings: TreeSettings = SERVING_TREE) -> Pipeline:
     """Assemble the eleven features, all as continuous values, and fit the regressor on them."""
     regressor = DecisionTreeRegressor(
         maxDepth=settings.max_depth, maxBins=settings.max_bins, minInstancesPerNode=settings.min_rows, seed=0
@@ -33,6 +37,8 @@ class SparkMlStore:
     def load_or_fit(self, training: DataFrame, settings: TreeSettings, retrain: bool = False) -> PipelineModel:
         """The saved model. One is fitted and saved first if there is none, or if ``retrain`` is set."""
         if retrain or self._versions.newest() is None:
+            if settings.max_depth > MAX_DEPTH:
+                raise ValueError(f"a pyspark.ml tree may be at most {MAX_DEPTH} deep; tree_train_and_score goes deeper")
             unfitted = estimator(settings)
             with self._versions.next_version() as staging:
                 unfitted.save((staging / "estimator").path)

@@ -35,6 +35,24 @@ def as_one_tree(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tree_id", F.lit(0).cast("bigint"))
 
 
+def with_paths(nodes: DataFrame) -> DataFrame:
+    """The nodes that can be reached, stored, with their `node_paths`.
+
+    Grown trees are numbered like a heap, so a node's ancestors are the leading bits of its id and no join is needed.
+    """
+    if not _is_heap_numbered(nodes):
+        return materialise(nodes.join(node_paths(nodes), NODE_KEY))
+    deep = materialise(nodes).withColumn("depth", F.length(F.bin("node_id")) - 1)
+    return deep.withColumn("path", F.expr("transform(sequence(depth, 0), up -> shiftright(node_id, up))"))
+
+
+def _is_heap_numbered(nodes: DataFrame) -> bool:
+    """True if every root is 1, the children of n are 2n and 2n + 1, and there are no other nodes."""
+    has_heap_children = F.expr("left_child <=> try_multiply(node_id, 2) AND right_child <=> try_add(left_child, 1)")
+    fits = F.bool_and(~is_inner() | has_heap_children) & (F.count("*") == 2 * F.count_if(is_inner()) + 1)
+    return nodes.groupBy("tree_id").agg((fits & (F.min("node_id") == 1)).alias("fits")).where("NOT fits").isEmpty()
+
+
 def node_paths(nodes: DataFrame, in_memory_nodes: int = IN_MEMORY_NODES) -> DataFrame:
     """For every node that can be reached, its ``depth`` and its ``path``, the ids from the root down to it."""
     children = F.when(is_inner(), F.array("left_child", "right_child")).alias("children")

@@ -10,7 +10,7 @@ from lateline.models.tree.depth import cut_to_depth, errors_by_depth
 from lateline.models.tree.growth import grow_trees
 from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
-from lateline.models.tree.spark_ml import SparkMlStore
+from lateline.models.tree.spark_ml import SERVING_TREE, SparkMlStore
 from lateline.models.tree.store import TreeStore, held_out_errors
 from lateline.models.tree.structure import SPLIT_COLUMNS
 from lateline.plans.inputs import delayed_records, split_records
@@ -75,9 +75,9 @@ def spark_ml_tree_scores(
     output: str | None = None,
     *,
     reuse: bool = False,
-    settings: TreeSettings = TreeSettings(),
+    settings: TreeSettings = SERVING_TREE,
 ) -> DataFrame:
-    """Train and save the tree as a ``pyspark.ml`` model, export its node table, and score with the reloaded model."""
+    """Train and save a small tree as a ``pyspark.ml`` model, export its nodes, and score with the reloaded model."""
     folder = output_folder(spark, output)
     records = split_records(spark, data_dir)
     training = records.where("is_train")

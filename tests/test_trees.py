@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from lateline.functions.features import TREE_FEATURES
-from lateline.models.tree import scoring
+from lateline.models.tree import scoring, structure
 from lateline.models.tree.borders import pick_thresholds
 from lateline.models.tree.growth import grow_trees
 from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
-from lateline.models.tree.spark_ml import SparkMlStore
+from lateline.models.tree.spark_ml import MAX_DEPTH, estimator
 from lateline.models.tree.store import TreeStore, held_out_errors
 from lateline.models.tree.structure import BLOCK_HEIGHT, as_one_tree, node_paths
 from lateline.plans import saved_models, tree_fits
@@ -19,7 +19,7 @@ from lateline.plans.inputs import delayed_records, split_records
 from lateline.schemas import MESSAGES, TREE_NODES
 from lateline.sources.feeds import StoredFeed
 from lateline.sources.tables import VersionedTable, read_table
-from lateline.sources.workspace import small_table
+from lateline.sources.workspace import materialise, small_table
 from lateline.streaming import trees
 from tests import brute_force
 from tests.brute_force import archive_examples, by_node_id, grouped, is_leaf, labels, only, records_by_node, sides
@@ -70,12 +70,12 @@ def test_the_trees_do_not_depend_on_where_they_are_grown(spark, awkward_dir, set
     assert_same_rows(grow_trees(records, settings, by="month_no", task_rows=task_rows), in_tasks)
 
 
-def test_splits_agree_with_spark_ml_where_every_value_has_its_own_bin(spark, folder):
+def test_splits_agree_with_spark_ml_where_every_value_has_its_own_bin(spark):
     draw = random.Random(3)
     rows = [{name: draw.randrange(20) for name in TREE_FEATURES} for _ in range(800)]
     records = records_of(spark, [{**row, "label": row["rain"] * row["hour_no"] + draw.gauss(0, 9)} for row in rows])
 
-    expected = SparkMlStore(folder).load_or_fit(records, TreeSettings()).transform(records)
+    expected = estimator(TreeSettings()).fit(records).transform(records)
 
     scored = score(records, grow_trees(records, task_rows=300))
     assert_same_rows(scored.select("label", "prediction"), expected.select("label", "prediction"))
@@ -98,6 +98,16 @@ def test_a_tree_too_large_to_broadcast_scores_the_same(spark, awkward_dir, monke
     assert_same_rows(score(records, forest, by="month_no", broadcast_nodes=limit), expected)
 
 
+def test_large_grown_trees_are_scored_without_tracing_their_paths(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_HEIGHT", 5)
+    records = delayed_records(spark, awkward_dir)
+    nodes = materialise(grow_trees(records, by="month_no"))
+    expected = score(records, nodes, by="month_no")
+    monkeypatch.delattr(structure, "node_paths")
+    assert not expected.where("n_splits > 5").isEmpty()
+    assert_same_rows(score(records, nodes, by="month_no", broadcast_nodes=0), expected)
+
+
 def test_paths_traced_with_joins_are_the_same(spark, awkward_dir):
     nodes = as_one_tree(read_table(spark, awkward_dir, "tree_nodes"))
     assert_same_rows(node_paths(nodes, in_memory_nodes=0), node_paths(nodes))
@@ -139,6 +149,8 @@ def test_a_spark_ml_model_and_its_node_table_predict_alike(spark, awkward_dir, f
     scored = tree_fits.spark_ml_tree_scores(spark, awkward_dir, folder.path)
     nodes = VersionedTable(folder / "nodes").read(TREE_NODES)
     assert_same_rows(scored, score(split_records(spark, awkward_dir), nodes).select(scored.columns))
+    with pytest.raises(ValueError, match="at most 12 deep"):
+        tree_fits.spark_ml_tree_scores(spark, awkward_dir, settings=TreeSettings(max_depth=MAX_DEPTH + 1))
 
 
 def test_depth_search_equals_fitting_each_depth(spark, awkward_dir, folder):
