@@ -9,10 +9,11 @@ from dataclasses import asdict, is_dataclass, replace
 from functools import partial
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.models.linear import newest_model
-from lateline.models.online import LearnerSettings
+from lateline.models.online import IN_SERVICE
 from lateline.models.tree.settings import TreeSettings
 from lateline.plans import (
     archive,
@@ -38,7 +39,7 @@ _JOB_MODULES = (
 )
 
 _SOURCE_HELP = (
-    "kafka://SERVERS/TOPIC; live:FOLDER or lines:FOLDER for new Parquet or text files, batched by the clock; "
+    "kafka://SERVERS/TOPIC; live:FOLDER or lines:FOLDER for new Parquet or text files, batched by their arrival; "
     "or the path of stored messages, batched by their batch_id"
 )
 
@@ -137,14 +138,14 @@ def _learn(spark: SparkSession, arguments: argparse.Namespace) -> int:
     outputs, initial = learn.LearnOutputs.under(output), None
     if arguments.start_from:
         initial = newest_model(read_linear_models(spark, arguments.start_from))
-    settings = _chosen(arguments, LearnerSettings())
+    settings = _chosen(arguments, IN_SERVICE)
     _run_stream(learn.learn_job(arguments.source, outputs, checkpoint, settings, initial), spark, arguments)
     return int(outputs.divergence.exists())
 
 
 def _refine_and_learn(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the refine job, and the learning job on the examples that it writes."""
-    settings = _chosen(arguments, refine.RefineSettings()), _chosen(arguments, LearnerSettings())
+    settings = _chosen(arguments, refine.RefineSettings()), _chosen(arguments, IN_SERVICE)
     jobs = chain.RefineAndLearn(arguments.source, *_folders(spark, arguments), *settings)
     _run_stream(jobs, spark, arguments)
     return int(jobs.learned.divergence.exists())
@@ -154,8 +155,8 @@ def _tree(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Refine vehicle messages, and fit or apply a regression tree to each batch."""
     output, checkpoint = _folders(spark, arguments)
     outputs, settings = trees.TreeOutputs.under(output), _chosen(arguments, TreeSettings())
-    job = trees.tree_job(arguments.source, outputs, checkpoint, settings, arguments.retrain, arguments.preview_rows)
-    _run_stream(job, spark, arguments)
+    options = {name: getattr(arguments, name) for name in ("retrain", "preview_rows", "random_split")}
+    _run_stream(trees.tree_job(arguments.source, outputs, checkpoint, settings, **options), spark, arguments)
     return 0
 
 
@@ -190,11 +191,11 @@ def build_parser() -> argparse.ArgumentParser:
     refining = _add_stream(commands, "refine", _refine, settings=refine.RefineSettings())
     for name in ("--refined-topic", "--example-topic"):
         refining.add_argument(name, type=_parse_topic, help="write to kafka://SERVERS/TOPIC instead of a folder")
-    learning = _add_stream(commands, "learn", _learn, settings=LearnerSettings())
+    learning = _add_stream(commands, "learn", _learn, settings=IN_SERVICE)
     learning.add_argument("--start-from", help="a table of linear models, whose newest is the first model")
-    both = {"refining": refine.RefineSettings(), "learning": LearnerSettings()}
+    both = {"refining": refine.RefineSettings(), "learning": IN_SERVICE}
     _add_stream(commands, "refine-and-learn", _refine_and_learn, **both)
-    _add_stream(commands, "tree", _tree, settings=TreeSettings(), retrain=False, preview_rows=0)
+    _add_stream(commands, "tree", _tree, settings=TreeSettings(), retrain=False, preview_rows=0, random_split=False)
 
     run = commands.add_parser("run", help="Run a job or report over a folder of stored tables.")
     jobs = run.add_subparsers(required=True, metavar="JOB")
@@ -207,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a learning job's weights have diverged, and 2 for unusable input."""
+    """Run a command. The exit status is 1 if a stream has failed or diverged, and 2 for unusable input."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
@@ -215,3 +216,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, ValueError) as error:
         print(f"lateline: error: {error}", file=sys.stderr)
         return 2
+    except StreamingQueryException as error:
+        print(f"lateline: the stream has stopped: {error}", file=sys.stderr)
+        return 1

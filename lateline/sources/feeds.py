@@ -1,6 +1,7 @@
 """The inputs of streaming jobs.
 
-The rows of a stored feed bring their own ``batch_id``. Those of a live feed get theirs from the clock.
+The rows of a stored feed bring their own ``batch_id``. For those of a live feed it is the second in which they
+reached the topic.
 """
 
 from abc import ABC, abstractmethod
@@ -19,6 +20,9 @@ from lateline.sources.tables import current, spread_messages, table_path
 # Spark skips a new file that is a week older than the newest one. A file copied in late still counts here.
 _FILE_OPTIONS = {"maxFileAge": "36500d"}
 _OFFSET_BITS = 48
+# What a live job takes in one trigger at most, so that it works off a backlog in pieces.
+LIVE_FILES_PER_TRIGGER = 1_000
+LIVE_MESSAGES_PER_TRIGGER = 10_000_000
 
 
 class Feed(ABC):
@@ -77,34 +81,39 @@ class StoredFeed(Feed):
 
 @dataclass(frozen=True)
 class LiveFolder(Feed):
-    """A folder used as a topic: messages are batched by the wall clock as their files appear.
+    """A folder used as a topic: a message arrives in the second in which its file was last modified.
 
     Files hold Parquet messages or, with ``file_format="text"``, one payload per line, whose id is a hash of
-    the file's name and the line. Files that are there when the job first starts are skipped. After a restart
-    the job catches up on everything it missed.
+    the file's name and the line. The files that are there when the job first starts are skipped, and no others,
+    however old they look. After a restart the job catches up on everything it missed.
     """
 
     path: str
     file_format: str = "parquet"
+    files_per_trigger: int = LIVE_FILES_PER_TRIGGER
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
-        reader = spark.readStream.options(**_FILE_OPTIONS, recursiveFileLookup="true")
-        written = F.col("_metadata.file_modification_time")
-        is_new = written > F.timestamp_millis(F.lit(self._newest_at_first_start(spark, state)))
+        skipped = self._files_at_first_start(spark, state)
+        reader = spark.readStream.options(
+            **_FILE_OPTIONS, recursiveFileLookup="true", maxFilesPerTrigger=self.files_per_trigger
+        )
         if self.file_format == "text":
-            lines = reader.text(self.path).where(is_new)
-            message_id = F.xxhash64("_metadata.file_path", "value").alias("message_id")
-            return lines.select(message_id, F.col("value").alias("payload"))
-        messages = reader.schema(ddl(MESSAGES)).format(self.file_format).load(self.path).where(is_new)
-        return messages.select("message_id", "payload")
-
-    def _newest_at_first_start(self, spark: SparkSession, state: Location) -> int:
-        mark = state / "start.json"
-        if not mark.exists():
+            rows = reader.text(self.path)
+            message = [F.xxhash64("_metadata.file_path", "value").alias("message_id"), F.col("value").alias("payload")]
+        else:
+            rows = reader.schema(ddl(MESSAGES)).format(self.file_format).load(self.path)
+            message = ["message_id", "payload"]
+        second = F.unix_seconds("_metadata.file_modification_time").alias("batch_id")
+        arrived = rows.select(*message, second, "_metadata.file_path")
+        return arrived.join(skipped, "file_path", "left_anti").select(*MESSAGES)
+
+    def _files_at_first_start(self, spark: SparkSession, state: Location) -> DataFrame:
+        listing = state / "skipped"
+        if not listing.exists():
             folder = Location(spark, self.path).make_folder()
             files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-            mark.write_json({"after_millis": files.agg(F.unix_millis(F.max("modificationTime"))).first()[0] or 0})
-        return mark.read_json()["after_millis"]
+            listing.write_rows(files.select("_metadata.file_path"))
+        return listing.read_rows({"file_path": "string"})
 
 
 @dataclass(frozen=True)
@@ -127,7 +136,8 @@ class KafkaTopic(Feed):
         return cls(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
     def stream(self, spark: SparkSession, state: Location) -> DataFrame:
-        options = self._options(subscribe=self.topic, startingOffsets="latest")
+        limit = str(LIVE_MESSAGES_PER_TRIGGER)
+        options = self._options(subscribe=self.topic, startingOffsets="latest", maxOffsetsPerTrigger=limit)
         return self.to_messages(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, rows: DataFrame, span: Span | None = None) -> None:
@@ -135,10 +145,9 @@ class KafkaTopic(Feed):
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
-        """Kafka records as messages. Partition and offset make up the id; the key is ignored."""
+        """Kafka records as messages, batched by timestamp. Partition and offset make up the id; the key is ignored."""
         position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
-        payload = F.col("value").cast("string").alias("payload")
-        return records.select(position.alias("message_id"), payload)
+        return records.select(position, F.unix_seconds("timestamp"), F.col("value").cast("string")).toDF(*MESSAGES)
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lateline.schemas import Schema, ddl
 
+# The run of numbers that a shelf covers at each level: for seconds, about 12 days, 3 hours and 2 minutes.
+_SHELF_WIDTHS = (10**6, 10**4, 10**2)
+
 
 class Location:
     """A file or folder, which need not exist yet."""
@@ -66,7 +69,22 @@ class Location:
         if not self.is_folder():
             return []
         entries = self._files.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths come over in one call. None can hold the separator, since a path has no empty parts.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("////")
+        return sorted(path.rpartition("/")[2] for path in joined.split("////") if path)
+
+    def shelf(self, number: int) -> Location:
+        """The subfolder for the entry with this number, in a folder whose entries keep coming without end."""
+        return self / "/".join(f"shelf_{number // width}" for width in _SHELF_WIDTHS)
+
+    def shelves(self, levels: int = len(_SHELF_WIDTHS)) -> Iterator[Location]:
+        """The shelves from the highest numbers down. Reaching the first lists one small folder per level."""
+        if not levels:
+            yield self
+            return
+        for name in sorted(self.names("shelf_*"), key=lambda name: -int(name.removeprefix("shelf_"))):
+            yield from (self / name).shelves(levels - 1)
 
     def size(self) -> int:
         """Bytes stored at or below this path."""

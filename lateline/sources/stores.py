@@ -1,13 +1,13 @@
 """Parquet tables that jobs add to, merge into or reload, such that repeating a write changes nothing."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.operators.joins import lookup
-from lateline.schemas import Schema, ddl
+from lateline.schemas import QUARANTINE, Schema, ddl
 from lateline.sources.files import Location
 from lateline.sources.tables import VersionedTable
 from lateline.sources.workspace import materialise
@@ -32,23 +32,57 @@ def _read_folders(parent: Location, names: Iterable[str], schema: Schema) -> Dat
     return parent.spark.read.schema(ddl(schema)).parquet(*[f"{parent}/{name}" for name in names])
 
 
+class Correction(NamedTuple):
+    """Batches that were written before, and whose rows are now given again in full."""
+
+    batch_ids: DataFrame
+
+
 class AppendTable:
-    """A table that grows by one folder per span. A span that is already there is not written again."""
+    """A table that grows by one shelved folder per span. A span that is already there is not written again.
+
+    Corrections are kept apart in ``_corrections``, and `read` puts them in place of their batches' first rows.
+    """
 
     def __init__(self, folder: Location, schema: Schema):
         self.folder = folder.make_folder()
         self.schema = schema
+        self._corrections = ReloadableTables(folder / "_corrections", {"rows": schema})
 
     def has(self, span: Span) -> bool:
-        return (self.folder / span.folder_name).exists()
+        return self._place(span).exists()
 
-    def append(self, rows: DataFrame, span: Span) -> None:
-        if not self.has(span):
-            (self.folder / span.folder_name).write_rows(rows.select(*self.schema))
+    def append(self, rows: DataFrame, span: Span | Correction) -> None:
+        if isinstance(span, Correction):
+            self._corrections.load(span.batch_ids, {"rows": rows})
+        elif not self.has(span):
+            self._place(span).write_rows(rows.select(*self.schema))
 
     def read(self, span: Span | None = None) -> DataFrame:
-        """The whole table, or one span of it."""
-        return (self.folder / span.folder_name if span else self.folder).read_rows(self.schema)
+        """The whole table, or one span of it as it was first written."""
+        rows = (self._place(span) if span else self.folder).read_rows(self.schema)
+        if span or self._corrections.is_empty():
+            return rows
+        standing = lookup(rows, self._corrections.batch_ids(), ["batch_id"], "left_anti")
+        return self._corrections.read("rows").unionByName(standing)
+
+    def newest_spans(self) -> Iterator[Span]:
+        """The spans from the newest back, listed only as far as they are asked for."""
+        return (span for shelf in self.folder.shelves() for span in reversed(Span.all_in(shelf)))
+
+    def _place(self, span: Span) -> Location:
+        return self.folder.shelf(span.first) / span.folder_name
+
+
+class Quarantine(AppendTable):
+    """An `AppendTable` of unusable messages. A span without any leaves no folder."""
+
+    def __init__(self, folder: Location):
+        super().__init__(folder, QUARANTINE)
+
+    def append(self, rows: DataFrame, span: Span | Correction) -> None:
+        if not rows.isEmpty():
+            super().append(rows, span)
 
 
 class UpsertTable:
@@ -124,7 +158,8 @@ class ReloadableTables:
     """Tables that are loaded together, in which each batch holds the rows of the last load that covered it.
 
     An archive has far too many batches to give each a folder. A load is one folder instead, with a list of
-    its batches, so that a batch is also replaced when it now has no row in one of the tables.
+    its batches, so that a batch is also replaced when it now has no row in one of the tables. Rows without
+    a ``batch_id`` count as one batch.
     """
 
     _BATCHES = "batches"
@@ -139,13 +174,22 @@ class ReloadableTables:
             for name, rows in {**tables, self._BATCHES: batch_ids.distinct()}.items():
                 rows.select(*self._schemas[name]).write.parquet((staging / name).path)
 
+    def is_empty(self) -> bool:
+        return not self._loads.versions()
+
+    def batch_ids(self) -> DataFrame:
+        return self._last_loads().select("batch_id")
+
     def read(self, name: str) -> DataFrame:
         loads = self._loads.versions()
         if len(loads) <= 1:
             return self._read_loads(loads, name).drop("load")
         last_loads = materialise(self._last_loads())
         rows = self._read_loads(_load_numbers(last_loads), name)
-        return lookup(rows, last_loads, ["batch_id", "load"], "left_semi", last_loads.count()).drop("load")
+        # Inside a struct, a null batch id equals itself.
+        key = F.struct("batch_id", "load").alias("key")
+        kept = lookup(rows.select("*", key), last_loads.select(key), ["key"], "left_semi", last_loads.count())
+        return kept.drop("key", "load")
 
     def superseded(self) -> list[Location]:
         """Loads whose batches have all been loaded again. They can be retired once no reader is using them."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ _ROW_GROUP_BYTES = 128 * 2**20
 class VersionedTable:
     """A folder of numbered versions, of which the newest is the table's content.
 
-    A replacement appears all at once, and a reader of the version before it is not disturbed.
+    A replacement appears all at once, and a reader of the version before it is not disturbed. An endless
+    job puts its versions on shelves, so that finding the newest does not get slower as they pile up.
     """
 
     def __init__(self, folder: Location):
@@ -26,9 +28,14 @@ class VersionedTable:
     def version(self, number: int) -> Location:
         return self.folder / f"version-{number:012d}"
 
+    def shelved_version(self, number: int) -> Location:
+        return VersionedTable(self.folder.shelf(number)).version(number)
+
     def newest(self) -> Location | None:
-        numbers = self.versions()
-        return self.version(max(numbers)) if numbers else None
+        for table in map(VersionedTable, chain(self.folder.shelves(), [self.folder])):
+            if numbers := table.versions():
+                return table.version(max(numbers))
+        return None
 
     @contextmanager
     def next_version(self) -> Iterator[Location]:

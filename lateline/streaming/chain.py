@@ -1,9 +1,11 @@
 """The refine job and the learning job together, joined by nothing but the example messages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lateline.models.online import LearnerSettings
+from lateline.models.online import IN_SERVICE, UNTIL_DIVERGENCE, LearnerSettings
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
 from lateline.sources.workspace import output_folder
@@ -13,7 +15,10 @@ from lateline.streaming.refine import RefineOutputs, RefineSettings, refine_job
 
 
 class RefineAndLearn:
-    """Two streams, each with its own checkpoint. The second reads the examples that the first has written."""
+    """Two streams, each with its own checkpoint. The second reads the examples that the first has written.
+
+    A learned batch can't be corrected, so a stored message that comes late for one is quarantined.
+    """
 
     def __init__(
         self,
@@ -21,12 +26,12 @@ class RefineAndLearn:
         output: Location,
         checkpoint: Location,
         refine_settings: RefineSettings = RefineSettings(),
-        learner_settings: LearnerSettings = LearnerSettings(),
+        learner_settings: LearnerSettings = IN_SERVICE,
     ):
         self.refined = RefineOutputs.under(output / "refine")
         self.learned = LearnOutputs.under(output / "learn")
         examples = StoredFeed(self.refined.examples.folder.path, whole_batches=True)
-        self._refine = refine_job(feed, self.refined, checkpoint / "refine", refine_settings)
+        self._refine = refine_job(feed, self.refined, checkpoint / "refine", replace(refine_settings, correct=False))
         self._learn = learn_job(examples, self.learned, checkpoint / "learn", learner_settings)
 
     def start(self, interval: str = BATCH_INTERVAL) -> tuple[StreamingQuery, StreamingQuery]:
@@ -42,6 +47,7 @@ class RefineAndLearn:
 def refine_and_learn_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the vehicle messages through both jobs, and return each batch's weights and test error."""
     folder = output_folder(spark, output)
-    jobs = RefineAndLearn(StoredFeed.of_table(data_dir, "observation_messages"), folder, folder / "checkpoint")
+    feed = StoredFeed.of_table(data_dir, "observation_messages")
+    jobs = RefineAndLearn(feed, folder, folder / "checkpoint", learner_settings=UNTIL_DIVERGENCE)
     jobs.catch_up()
     return jobs.learned.learning_curve()

@@ -1,14 +1,16 @@
-"""The refine and learning jobs as they run in service: without end, between topics, once a second."""
+"""The refine, learning and tree jobs as they run in service: without end, between topics, once a second."""
 
 from dataclasses import replace
 
 from pyspark.sql.streaming import StreamingQuery
 
-from lateline.models.online import LearnerSettings
+from lateline.models.online import IN_SERVICE, LearnerSettings
+from lateline.models.tree.settings import TreeSettings
 from lateline.sources.feeds import KafkaTopic, LiveFolder
 from lateline.sources.files import Location
 from lateline.streaming.learn import LearnOutputs, learn_job
 from lateline.streaming.refine import RefineOutputs, RefineSettings, refine_job
+from lateline.streaming.trees import TreeOutputs, tree_job
 
 
 def start_refining(
@@ -25,7 +27,23 @@ def start_learning(
     topic: KafkaTopic | LiveFolder,
     outputs: LearnOutputs,
     checkpoint: Location,
-    settings: LearnerSettings = LearnerSettings(),
+    settings: LearnerSettings = IN_SERVICE,
 ) -> StreamingQuery:
-    """Learn from the examples that reach ``topic`` from now on, drawing each at random to train or to test."""
-    return learn_job(topic, outputs, checkpoint, replace(settings, random_split=True)).start()
+    """Learn from the examples that reach ``topic`` from now on, drawing each at random to train or to test.
+
+    No example is passed over: if the weights explode, the job stops before it commits that batch.
+    """
+    return learn_job(topic, outputs, checkpoint, replace(settings, random_split=True, fail_on_divergence=True)).start()
+
+
+def start_tree_scoring(
+    topic: KafkaTopic | LiveFolder,
+    outputs: TreeOutputs,
+    checkpoint: Location,
+    settings: TreeSettings = TreeSettings(),
+) -> StreamingQuery:
+    """Refine the messages that reach ``topic`` from now on, draw each record to train or to test, and score it.
+
+    The tree is the one saved in ``outputs``, or else one fitted on the first batch that has training records.
+    """
+    return tree_job(topic, outputs, checkpoint, settings, random_split=True).start()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import is_delayed
 from lateline.operators import decode, encode
 from lateline.operators.visits import gate_batches, refine, roll_up
-from lateline.schemas import MESSAGES, QUARANTINE
+from lateline.schemas import MESSAGES
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
-from lateline.sources.stores import AppendTable, Span
+from lateline.sources.stores import AppendTable, Correction, Quarantine, Span
 from lateline.sources.workspace import cached, output_folder
 from lateline.streaming.batches import MAX_BATCHES_PER_SPAN, batchwise_job
 from lateline.streaming.job import StreamJob
@@ -39,7 +39,7 @@ class RefineOutputs:
             folder,
             refined=AppendTable(folder / "refined", MESSAGES),
             examples=AppendTable(folder / "examples", MESSAGES),
-            quarantine=AppendTable(folder / "quarantine", QUARANTINE),
+            quarantine=Quarantine(folder / "quarantine"),
         )
 
 
@@ -51,12 +51,14 @@ class RefineSettings:
         label: the report field whose sum is the label, ``departure_diff`` or ``arrival_diff``.
         gate: publish no refined records for a batch that has no trainable one.
         strict: stop the job at an unusable message instead of quarantining it.
+        correct: refine a batch again when a stored message comes late for it, instead of quarantining the message.
         preview_rows: print this many trainable records whenever output is published.
     """
 
     label: str = "departure_diff"
     gate: bool = True
     strict: bool = False
+    correct: bool = True
     preview_rows: int = 0
 
 
@@ -78,9 +80,13 @@ def refine_job(
     settings: RefineSettings = RefineSettings(),
     batches_per_span: int = MAX_BATCHES_PER_SPAN,
 ) -> StreamJob:
-    """Decode each batch, quarantine its rejects, then write its refined records and then its examples."""
+    """Decode each batch, quarantine its rejects, then write its refined records and then its examples.
 
-    def publish(decoded: DataFrame, span: Span) -> None:
+    A stored message that comes after its batch was written has that batch refined again. A topic can't take
+    messages back, so with one among the sinks it is quarantined instead.
+    """
+
+    def publish(decoded: DataFrame, span: Span | Correction) -> None:
         if settings.strict:
             decode.require_no_rejects(decode.rejected(decoded))
         outputs.quarantine.append(decode.rejected(decoded), span)
@@ -91,7 +97,9 @@ def refine_job(
             if settings.preview_rows:
                 records.where(is_delayed()).show(settings.preview_rows, truncate=False)
 
-    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, publish, batches_per_span)
+    to_tables = all(isinstance(sink, AppendTable) for sink in (outputs.refined, outputs.examples, outputs.quarantine))
+    correctable = settings.correct and to_tables
+    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, publish, batches_per_span, correctable)
 
 
 def _refine_stored_messages(spark: SparkSession, data_dir: str, output: str | None) -> RefineOutputs:

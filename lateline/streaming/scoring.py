@@ -7,7 +7,7 @@ from lateline.operators.visits import BATCH_VISIT_KEYS, clean_reports, refine, r
 from lateline.schemas import OBSERVATIONS, Schema
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
-from lateline.sources.stores import AppendTable, Span
+from lateline.sources.stores import AppendTable, Correction, Span
 from lateline.sources.tables import read_linear_models, table_path
 from lateline.sources.workspace import output_folder
 from lateline.streaming.batches import batchwise_job
@@ -27,7 +27,7 @@ def score_visits_job(feed: Feed, output: Location, checkpoint: Location, models_
     """
     predictions = AppendTable(output, VISIT_PREDICTIONS)
 
-    def score(observations: DataFrame, span: Span) -> None:
+    def score(observations: DataFrame, span: Span | Correction) -> None:
         model = newest_model(read_linear_models(observations.sparkSession, models_path))
         visits = refine(roll_up(clean_reports(observations)), keep=BATCH_VISIT_KEYS)
         predictions.append(visits.select("*", prediction(model=model)), span)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import is_delayed
 from lateline.functions.features import TREE_FEATURES
-from lateline.functions.splits import trains_by_visit
+from lateline.functions.splits import trains_by_id, trains_by_visit
 from lateline.models.tree.borders import MAX_TREES
 from lateline.models.tree.growth import grow_trees
 from lateline.models.tree.scoring import score
 from lateline.models.tree.settings import TreeSettings
 from lateline.models.tree.store import HELD_OUT_ERRORS, TreeStore, held_out_errors
 from lateline.operators import decode
-from lateline.schemas import QUARANTINE, REFINED, Schema
+from lateline.schemas import REFINED, Schema
 from lateline.sources.feeds import Feed, StoredFeed
 from lateline.sources.files import Location
-from lateline.sources.stores import AppendTable, Span
+from lateline.sources.stores import AppendTable, Quarantine, Span
 from lateline.sources.workspace import cached, materialise, output_folder
 from lateline.streaming.batches import batchwise_job
 from lateline.streaming.job import StreamJob
@@ -49,7 +49,7 @@ class TreeOutputs:
             model=TreeStore(folder / "model"),
             predictions=AppendTable(folder / "predictions", TREE_PREDICTIONS),
             errors=AppendTable(folder / "errors", {"batch_id": "bigint", **HELD_OUT_ERRORS}),
-            quarantine=AppendTable(folder / "quarantine", QUARANTINE),
+            quarantine=Quarantine(folder / "quarantine"),
         )
 
 
@@ -84,26 +84,29 @@ def tree_job(
     settings: TreeSettings = TreeSettings(),
     retrain: bool = False,
     preview_rows: int = 0,
+    random_split: bool = False,
 ) -> StreamJob:
     """Score each batch's trainable records and measure the error on the 30% of them that are held out.
 
     By default the tree is fitted once and reused. With ``retrain``, every batch gets a tree of its own.
-    ``preview_rows`` prints that many held-out predictions whenever output is written.
+    ``preview_rows`` prints that many held-out predictions whenever output is written. ``random_split`` draws each
+    record for training or testing on its own, not by its place and time.
     """
     apply_trees = _score_with_own_trees if retrain else _score_with_one_tree
+    draw = trains_by_id("record_id") if random_split else trains_by_visit()
 
     def handle(decoded: DataFrame, span: Span) -> None:
         outputs.quarantine.append(decode.rejected(decoded), span)
         if not outputs.predictions.has(span):
             trainable = refine_decoded(decoded).where(is_delayed())
-            with cached(trainable.withColumn("is_train", trains_by_visit())) as records:
+            with cached(trainable.withColumn("is_train", draw)) as records:
                 outputs.predictions.append(apply_trees(records, outputs.model, settings), span)
         scored = outputs.predictions.read(span)
         outputs.errors.append(held_out_errors(scored, by=["batch_id"]), span)
         if preview_rows:
             scored.where(~F.col("is_train")).show(preview_rows, truncate=False)
 
-    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, handle, batches_per_span=MAX_TREES)
+    return batchwise_job(feed, outputs.folder, checkpoint, decode_and_check, handle, MAX_TREES, correctable=False)
 
 
 def _score_stored_messages(spark: SparkSession, data_dir: str, output: str | None, retrain: bool) -> DataFrame:

@@ -61,7 +61,7 @@ def as_messages(batches_and_payloads, first_id=0):
     ]
 
 
-def add_file(folder, rows, schema):
+def add_file(folder, rows, schema, modified=None):
     """Add a Parquet file that a stream will read after those already in the folder."""
     folder = Path(str(folder))
     folder.mkdir(parents=True, exist_ok=True)
@@ -69,7 +69,7 @@ def add_file(folder, rows, schema):
     hidden = folder / f".part-{number}"
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema), hidden)
-    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    os.utime(hidden, (modified or 1_700_000_000 + number,) * 2)
     hidden.rename(folder / f"part-{number}.parquet")
 
 

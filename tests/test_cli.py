@@ -42,9 +42,10 @@ def test_the_refine_job_feeds_the_learning_job(awkward_dir, folder):
     assert LearnOutputs.under(folder / "b/out").published.newest() is not None
 
 
-def test_divergence_shows_in_the_exit_status(awkward_dir, folder):
+@pytest.mark.parametrize("reaction", ["--fail-on-divergence", "--no-fail-on-divergence"])
+def test_divergence_shows_in_the_exit_status(awkward_dir, folder, reaction):
     source = f"{awkward_dir}/observation_messages.parquet"
-    assert stream("refine-and-learn", source, folder, "--weight-limit", "1e9") == 1
+    assert stream("refine-and-learn", source, folder, "--no-standardise", "--weight-limit", "1e9", reaction) == 1
 
 
 def test_a_missing_table_is_reported_in_one_line(folder, capsys):

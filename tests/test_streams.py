@@ -9,15 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
 from lateline.models.linear import LinearModel
-from lateline.models.online import MODEL_HISTORY, LearnerSettings
-from lateline.operators.decode import decode_refined_messages
+from lateline.models.online import MODEL_HISTORY, UNTIL_DIVERGENCE, LearnerSettings
+from lateline.operators.decode import decode_refined_messages, written_label
 from lateline.plans.messages import export_example_messages
 from lateline.schemas import MESSAGES
 from lateline.sources.feeds import StoredFeed
 from lateline.streaming import chain, learn, recovery, refine
 from tests import brute_force
 from tests.brute_force import learn_online, message_examples, only
-from tests.support import add_file, as_messages, assert_same_rows, example_payload, rows_of, table_rows
+from tests.support import add_file, as_messages, assert_same_rows, example_payload, report_payload, rows_of, table_rows
 
 
 def refined_records(data_dir):
@@ -79,6 +79,16 @@ def test_the_stop_falls_between_the_two_writes_and_the_backlog_is_caught_up(awkw
     assert outputs.examples.read().count() == len(refined_examples(awkward_dir))
 
 
+def test_a_late_message_counts_in_its_own_batch(folder):
+    outputs = refine.RefineOutputs.under(folder / "out")
+    for delays, final in (([(0, 7), (1, 10), (2, 100)], False), ([(1, 5), (0, -8)], True)):
+        add_file(folder / "in", as_messages((at, report_payload(departure_diff=late)) for at, late in delays), MESSAGES)
+        refine.refine_job(StoredFeed(f"{folder}/in"), outputs, folder / "checkpoint").catch_up(final)
+
+    for table in (outputs.refined, outputs.examples):
+        assert sorted(table.read().select("batch_id", written_label()).collect()) == [(1, 15), (2, 100)]
+
+
 def test_weights_and_errors_of_each_batch(spark, data_dir):
     assert_matches(learn.learn_stream(spark, data_dir), learn_online(stored_examples(data_dir))[0])
 
@@ -181,12 +191,31 @@ def test_divergence_is_reported_and_ends_learning_for_good(folder, tmp_path):
     with pytest.raises(StreamingQueryException, match="takes a weight beyond"):
         learn_from(folder, messages, LearnerSettings(fail_on_divergence=True))
 
-    outputs = learn_from(folder, [(third, example_payload(1, [1]))])
+    outputs = learn_from(folder, [(third, example_payload(1, [1]))], UNTIL_DIVERGENCE)
 
     assert json.loads((tmp_path / "out/divergence.json").read_text())["batch_id"] == second
     assert [row.batch_id for row in outputs.models.read().collect()] == [first]
 
 
+def test_a_job_stopped_by_divergence_loses_no_example(folder):
+    messages = [(batch_id, example_payload(1, [1000 + at])) for batch_id in (1, 2, 3) for at in range(10)]
+    with pytest.raises(StreamingQueryException, match="takes a weight beyond"):
+        learn_from(folder, messages, LearnerSettings(weight_limit=1e6))
+
+    outputs = learn_from(folder, [], LearnerSettings(standardise=True))
+
+    assert [row.n_train + row.n_test for row in outputs.models.read().collect()] == [10] * 3
+
+
+def test_an_example_for_a_learned_batch_is_quarantined(folder):
+    learn_from(folder, [(1, example_payload(1, [1]))])
+    late = example_payload(2, [2])
+    outputs = learn_from(folder, [(2, example_payload(3, [3])), (1, late)])
+
+    assert [row.n_train + row.n_test for row in outputs.models.read().collect()] == [1, 1]
+    assert outputs.quarantine.read().select("batch_id", "payload", "stage").collect() == [(1, late, "batch")]
+
+
 def test_a_feature_too_large_for_an_integer_is_still_drawn(folder):
     outputs = learn_from(folder, [(1, example_payload(0, [1e30, -1e30]))])
     assert outputs.models.read().selectExpr("n_train + n_test").first()[0] == 1
