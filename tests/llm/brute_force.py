@@ -2,6 +2,7 @@
 
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -13,6 +14,10 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+
 def shingles(text, width=5):
     found = words((text or "").translate(_LOWER))
     return {tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, bool(found)))}
