@@ -15,6 +15,7 @@ from lateline.llm.tables import read_corpus_table
 from lateline.llm.token_shards import write_token_shards
 from lateline.llm.training_sample import is_held_out
 from lateline.llm.url_filter import ALLOW, BLOCK, judge_urls
+from lateline.llm.winnowing import fingerprint
 from lateline.llm.words import word_count
 from lateline.sources.workspace import small_table
 
@@ -95,3 +96,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     scored = score_quality(documents, fit_classifier(documents, training_labels(spark, data_dir)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes and their positions."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", fingerprint("text").alias("kept")).select("doc_id", "kept.*")
