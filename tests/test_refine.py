@@ -133,8 +133,8 @@ def test_envelopes_without_a_vehicle_are_quarantined_once(spark, awkward_dir, tm
     assert [row.envelope_id for row in spark.read.parquet(f"{tmp_path}/quarantine/version-*").collect()] == [99]
 
 
-def test_converted_envelopes_survive_a_second_load(spark, awkward_dir, folder):
-    archive.envelope_backfill(spark, awkward_dir).write.parquet(f"{folder}/observations.parquet")
+def test_converted_envelopes_survive_a_second_load(spark, sample_dir, folder):
+    archive.envelope_backfill(spark, sample_dir).write.parquet(f"{folder}/observations.parquet")
     first, second = (rows_of(archive.refine_backfill(spark, folder.path, f"{folder}/refined")) for _ in range(2))
     assert first
     assert_same_rows(second, first)
