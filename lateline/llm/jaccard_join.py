@@ -111,8 +111,8 @@ class JaccardJoin:
             return pa.array([similarity.is_link(*overlap(*pair)) for pair in zip(_as_sets(own), _as_sets(leading))])
 
         best = self._meetings.groupBy("node").agg(F.max_by("leader", "centrality").alias("leader"))
-        leaders = self._sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
-        followers = best.where("leader != node").join(self._sets.select("node", "shingles"), "node")
+        leaders = _shuffled(self._sets, "node", "shingles").toDF("leader", "leading")
+        followers = best.where("leader != node").join(_shuffled(self._sets, "node", "shingles"), "node")
         linked = join_skewed(followers, leaders, "leader").where(are_linked("shingles", "leading"))
         labelled = self._sets.select("node", "digest", "class_id").join(linked.select("node", "leader"), "node", "left")
         return labelled.select("node", "digest", "class_id", F.coalesce("leader", "node").alias("label"))
@@ -132,7 +132,7 @@ class JaccardJoin:
         chunk = F.when(is_outsider | (n_inner <= 0), F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
         members = join_skewed(cells, chunk_counts.where(n_outer > 0), "cell").withColumn("chunk", chunk)
         n_tiles = F.when(F.col("chunk") < n_outer, F.greatest("n_chunks", n_outer)).otherwise(n_outer)
-        tiled = join_skewed(members, self._sets.select("node", "shingles"), "node")
+        tiled = join_skewed(members, _shuffled(self._sets, "node", "shingles"), "node")
         tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         tiled = tiled.select("cell", F.sort_array(F.array("chunk", "other")).alias("tile"), "label", "shingles")
         similarity = self._similarity
@@ -148,6 +148,11 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _shuffled(rows: DataFrame, *columns: str) -> DataFrame:
+    """One side of a join whose two sides both grow with the corpus, so that it has the same plan at every size."""
+    return rows.select(*columns).hint("merge")
+
+
 def _as_sets(stored_sets: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (np.frombuffer(value.as_py(), "<u8") for value in stored_sets)
 
@@ -201,7 +206,7 @@ def _unsettled_sets(texts: DataFrame, members: DataFrame, similarity: Similarity
     classes = classes.agg(F.min("row_key").alias("row_key"), F.min("doc_id").alias("class_id")).select("*", owner)
     unsettled = classes.join(n_unique, "owner", "left").where("coalesce(n_unique, 0) <= slack")
     unsettled = stored(unsettled.select("row_key", "digest", "size", "class_id").distinct())
-    return join_skewed(texts.select("row_key", "text"), unsettled, "row_key").select(
+    return join_skewed(_shuffled(texts, "row_key", "text"), unsettled, "row_key").select(
         F.monotonically_increasing_id().alias("node"),
         "digest",
         "size",
