@@ -22,9 +22,10 @@ from lateline.llm.piece_model import METASPACE
 Backend = Callable[[list[str]], Sequence[Sequence[int]]]
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A larger slice repeats more of its words.
-ENCODE_SLICE_BYTES = 2**23
-_DECODE_SLICE_IDS = 2**18
+# A larger slice repeats more of its words, but working on it takes about ten times its size.
+ENCODE_SLICE_BYTES = 2**22
+# The library needs about a hundred bytes for each id of a batch.
+_BATCH_BYTES, _BATCH_IDS = 2**17, 2**16
 _WORDS_PER_LINE = 256
 # Texts on which a rebuilt tokenizer is most likely to differ from the original.
 _PROBES = ["", " ", "  a  b ", "a\tb\nc", "<s>x</s> <unk> <0x41>", "ﬁn Ａ é 漢字 🚌", "a▁ b", " " * 40 + "1"]
@@ -51,19 +52,15 @@ class PieceCodec:
         return self._encode_with(texts, [self._rebuilt_ids])[0]
 
     def encode_checked(self, texts: pa.Array) -> tuple[pa.ListArray, list[bool]]:
-        """The ids of each text, and whether the ``sentencepiece`` library gives the same."""
+        """The ids of each text, and whether the ``sentencepiece`` library gives the same for all its words."""
         ids, expected = self._encode_with(texts, [self._rebuilt_ids, self._original_ids])
         return ids, [ours.equals(theirs) for ours, theirs in zip(ids, expected)]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null, control and out-of-range ids are skipped; a null list is empty."""
-        values = ids.flatten().fill_null(-1).to_numpy()
-        has_text = (values >= 0) & (values < self.n_ids) & ~np.isin(values, self.control_ids)
-        offsets = running_offsets(has_text)[running_offsets(pc.list_value_length(ids).fill_null(0).to_numpy())]
-        rows, texts = np.split(values[has_text], offsets[1:-1]), []
-        for part in spans(offsets, _DECODE_SLICE_IDS):
-            texts += self._rebuilt.decode_batch([row.tolist() for row in rows[part]], skip_special_tokens=False)
-        return pa.array(texts, pa.string())
+        offsets = running_offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
+        batches = [self._decode_batch(ids[rows], offsets[rows]) for rows in spans(offsets, _BATCH_IDS)]
+        return pa.chunked_array(batches, pa.string()).combine_chunks()
 
     @cached_property
     def _rebuilt(self) -> Tokenizer:
@@ -80,6 +77,12 @@ class PieceCodec:
     def _original_ids(self, lines: list[str]) -> list[list[int]]:
         return self._original.encode(lines, num_threads=self.threads)
 
+    def _decode_batch(self, ids: pa.Array, starts: np.ndarray) -> pa.Array:
+        values = ids.flatten().fill_null(-1).to_numpy()
+        has_text = (values >= 0) & (values < self.n_ids) & ~np.isin(values, self.control_ids)
+        rows = np.split(values[has_text], running_offsets(has_text)[starts[1:] - starts[0]])
+        return pa.array(self._rebuilt.decode_batch([row.tolist() for row in rows], skip_special_tokens=False))
+
     def _encode_with(self, texts: pa.Array, backends: Sequence[Backend]) -> list[pa.ListArray]:
         """Where the model allows it, each distinct word is encoded once and the texts are put together from those."""
         if not self.by_word:
@@ -87,6 +90,7 @@ class PieceCodec:
         words, first_words = _cut_before_spaces(texts)
         results = []
         for backend in backends:
+            pa.default_memory_pool().release_unused()
             ids = self._encode_words(words.dictionary, backend).take(words.indices)
             results.append(pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values))
         return results
@@ -160,7 +164,7 @@ def decoded_text(token_ids: Column | str, codec: PieceCodec) -> Column:
 
 
 def _encode_lines(lines: pa.Array, backend: Backend) -> pa.ListArray:
-    batches = (backend(lines[part].to_pylist()) for part in spans(utf8_bytes(lines)[1], 2**19))
+    batches = (backend(lines[part].to_pylist()) for part in spans(utf8_bytes(lines)[1], _BATCH_BYTES))
     return list_array([np.array(ids, np.int32) for batch in batches for ids in batch], np.int32)
 
 
