@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from lateline.functions.numbers import floor_div
 from lateline.operators.joins import lookup
+from lateline.sources.workspace import materialise
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 MAX_TIED_TURNS = 64
 
+_COPIES_PER_BUNDLE = 2**14
+
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 1024) -> DataFrame:
     """One sample for every participant of every conversation in ``turns`` (conv_id, turn, ``speaker``, text).
@@ -28,7 +31,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
 
     No sample grows without bound, and no turn is cut. A conversation continues in the next ``part`` every
     ``turns_per_part`` turn numbers, and where more than `MAX_TIED_TURNS` rows share a number they are dealt over
-    ``overflow`` samples. Both columns are 0 for an ordinary conversation.
+    ``overflow`` samples, even if all are copies of one turn. Both columns are 0 for an ordinary conversation.
 
     Turns with the same number are ordered by speaker and text, and those without one come last in part 0. Rows
     without ``conv_id`` form one conversation. A null or empty speaker is ``unknown``. A turn marker inside a text
@@ -63,10 +66,28 @@ def _cleaned(turns: DataFrame, speaker: str) -> DataFrame:
 
 
 def _with_overflow(turns: DataFrame) -> DataFrame:
+    """A hash picks a crowded turn's sample, and its further copies take the following ones in rotation."""
     placed = turns.withColumn("place", F.struct("conv_id", "turn"))
-    crowded = placed.groupBy("place").count().where(F.col("count") > MAX_TIED_TURNS)
-    overflow = F.pmod(F.xxhash64("speaker", "content"), F.ceil(F.col("count") / MAX_TIED_TURNS))
-    return lookup(placed, crowded, ["place"], "left").withColumn("overflow", F.coalesce(overflow, F.lit(0)))
+    crowded = placed.groupBy("place").agg(F.ceil(F.count("*") / MAX_TIED_TURNS).alias("n_samples"))
+    crowded = materialise(crowded.where("n_samples > 1"))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return turns.withColumn("overflow", F.lit(0).cast("bigint"))
+    ordinary, tied = (lookup(placed, crowded, ["place"], how, n_crowded).drop("place") for how in ("anti", "inner"))
+    first_sample = F.pmod(F.xxhash64("speaker", "content"), F.col("n_samples"))
+    overflow = ((first_sample + F.col("copy_no")) % F.col("n_samples")).alias("overflow")
+    return ordinary.withColumn("overflow", F.lit(0)).unionByName(_numbered(tied).select(*turns.columns, overflow))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Equal rows with a ``copy_no`` from 0. They are counted and made again in bundles, so no task sees them all."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    last = F.col("n_copies") - 1
+    bundles = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BUNDLE))))
+    # Bundles are tiny until they are opened. A stated number of partitions keeps Spark from merging them.
+    bundles = bundles.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *bundles.columns)
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_BUNDLE - 1, last))
+    return bundles.select(*rows.columns, F.explode(numbers).alias("copy_no"))
 
 
 def _rendered(message: Column) -> Column:

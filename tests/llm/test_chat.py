@@ -5,8 +5,8 @@ import re
 from lateline.llm import queries
 from lateline.llm.chat import MAX_TIED_TURNS, TURN_END, TURN_START, rotate_perspectives
 from tests.brute_force import grouped
-from tests.llm.corpus import table_of
-from tests.support import final_plan, rows_of, table_rows
+from tests.llm.corpus import finely_cut, table_of
+from tests.support import assert_same_rows, final_plan, rows_of, table_rows
 
 
 def samples_of(spark, turns, **options):
@@ -64,6 +64,18 @@ def test_a_huge_conversation_is_continued_in_parts_and_loses_no_turn(spark):
     assert max(row["n_turns"] for row in by_conversation[2]) < 2 * MAX_TIED_TURNS
 
 
+def test_very_many_copies_of_one_turn_are_dealt_over_bounded_samples(spark):
+    turns = [(1, 0, "a", "again")] * 20_000 + [(1, 0, "b", "once"), (1, 1, "b", "later")]
+    turns += [(None, None, "a", "lost")] * 200
+
+    samples = samples_of(spark, turns)
+
+    assert sorted(text for sample in samples for text in trained_on(sample)) == sorted(t[3] + TURN_END for t in turns)
+    assert max(sample["n_turns"] for sample in samples) < 2 * MAX_TIED_TURNS
+    with finely_cut(spark):
+        assert_same_rows(samples_of(spark, turns[::-1]), samples)
+
+
 def test_the_job_renders_every_conversation_with_one_shuffle_and_no_python(spark, sample_dir):
     conversations = grouped(sorted(table_rows(sample_dir, "conversations"), key=lambda row: row["turn"]), "conv_id")
 
