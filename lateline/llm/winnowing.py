@@ -50,15 +50,19 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def matches(left: Column, right: Column) -> Column:
-    """For each hash that two fingerprints share, where its gram is first kept in the ``left`` and ``right`` text."""
+    """For each hash that two fingerprints share, where its gram is first kept in the ``left`` and ``right`` text.
 
-    def first_position(side: Column, shared: Column) -> Column:
-        return F.get(side["positions"], F.array_position(side["hashes"], shared).cast("int") - 1)
+    The matches are in the order of the left text. They are found by sorting, so two very long texts take
+    nearly linear time. A null fingerprint, as an outer join leaves it, matches nothing.
+    """
 
-    def both_positions(shared: Column) -> Column:
-        return F.struct(first_position(left, shared).alias("left"), first_position(right, shared).alias("right"))
+    def locate_all(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        found = [_shared_positions(*pair) for pair in zip(lefts, rights)]
+        sides = [list_array(positions, np.int32) for positions in zip(*found)]
+        places = pa.StructArray.from_arrays([side.values for side in sides], ["left", "right"])
+        return pa.ListArray.from_arrays(sides[0].offsets, places)
 
-    return F.transform(F.array_intersect(left["hashes"], right["hashes"]), both_positions)
+    return F.arrow_udf(locate_all, "array<struct<left:int,right:int>>")(left, right)
 
 
 def as_string(kept: Column) -> Column:
@@ -67,6 +71,15 @@ def as_string(kept: Column) -> Column:
     return F.array_join(items, " ")
 
 
+def _shared_positions(left: pa.StructScalar, right: pa.StructScalar) -> np.ndarray:
+    """Two rows of positions, with a column for each shared hash."""
+    if not (left.is_valid and right.is_valid):
+        return np.empty((2, 0), np.int32)
+    _, *firsts = np.intersect1d(left["hashes"].values, right["hashes"].values, return_indices=True)
+    positions = np.array([side["positions"].values.to_numpy()[first] for side, first in zip((left, right), firsts)])
+    return positions[:, np.argsort(positions[0])]
+
+
 def _rolling_hashes(points: np.ndarray, gram: int, powers: np.ndarray, inverse_powers: np.ndarray) -> np.ndarray:
     """Karp-Rabin hashes: each is a difference of two prefix sums, scaled back to position 0."""
     sums = np.zeros(len(points) + 1, np.uint64)

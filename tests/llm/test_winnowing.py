@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lateline.llm.arrays import scramble
 from lateline.llm.winnowing import BASE, as_string, fingerprint, likeness, matches
@@ -42,6 +43,19 @@ def test_every_shared_passage_of_80_code_points_is_found_and_located(spark):
         assert all(row["a"][at["left"] :][:25] == row["b"][at["right"] :][:25] for at in row["found"])
 
 
+def test_a_very_long_text_is_matched_all_along_its_shifted_copy(spark):
+    text = prose(1, 600_000)
+    table = pairs_of(spark, [(text, "shift" + text + text), (None, ""), (text[:500], "")])
+    missing = F.when(F.length("a") < 0, table.left)
+
+    rows = rows_of(table.select("left", matches(table.left, table.right).alias("found")))
+
+    whole, *others = sorted(rows, key=lambda row: -len(row["found"]))
+    assert whole["found"] == [{"left": at, "right": at + 5} for at in whole["left"]["positions"]]
+    assert [row["found"] for row in others] == [[], []]
+    assert [found for (found,) in table.select(matches(missing, table.right)).collect()] == [[]] * 3
+
+
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(seed, 1000) for seed in range(3))
     table = pairs_of(spark, [(first, first), (first + second, first + third), (first, second), (None, ""), ("", "a")])
