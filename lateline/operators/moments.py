@@ -1,4 +1,4 @@
-"""Counts, means and covariances of groups of rows, from one aggregate.
+"""Counts, means and covariances of groups of rows.
 
 Squared-error fitting depends on its rows only through these figures. Spark reduces any number of rows to
 about a hundred numbers per group, combining within each task first, and every later gradient step, solution
@@ -8,10 +8,8 @@ or error is arithmetic on a matrix of about ten by ten.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from operator import add
 from typing import Any
 
 import numpy as np
@@ -20,57 +18,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.features import feature
-from lateline.sources.workspace import collect_at_most
+from lateline.sources.workspace import collect_at_most, small_table
 
 _SUMMARY_COLUMNS = ("n", "means", "covariances", "low", "high")
 _MAX_GROUPS = 100_000
-_MAX_OFFSET_RATIO = 1e5
 
 
 def summarise(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, holding ``by`` and the figures that `Moments` is built from.
+    """One row per group, holding ``by`` and the figures that `Moments` is built from: one pass, any number of groups.
 
     Spark keeps each covariance about its group's own running means, so neither a large offset nor an outlier
     in another group cancels its digits.
     """
-    names = [f"_v{index}" for index in range(len(columns))]
-    values = rows.select(*by, *[feature(column).alias(name) for column, name in zip(columns, names)])
-    arrays = {
-        "means": [f"avg({name})" for name in names],
-        "covariances": [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2)],
-        "low": [f"min({name})" for name in names],
-        "high": [f"max({name})" for name in names],
-    }
-    aggregates = [F.expr(f"array({', '.join(items)})").alias(name) for name, items in arrays.items()]
-    return values.groupBy(*by).agg(F.count("*").alias("n"), *aggregates).where(F.col("n") > 0)
+    values, names = _as_doubles(rows, columns, by)
+    covariances = [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2)]
+    return _aggregated(values, by, {**_means_and_ranges(names), "covariances": covariances})
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of all rows, or None if there are none."""
-    return _collected(rows, columns, ()).get(())
+    return moments_by(rows.withColumn("_all", F.lit(True)), columns, "_all").get(True)
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], key: str) -> dict[Any, Moments]:
-    """The moments for each value of ``key``, a column with few values such as a side or a week."""
-    return {value: moments for (value,), moments in _collected(rows, columns, [key]).items()}
-
-
-def _collected(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
-    """A running mean is too coarse for a column whose whole range is tiny beside its offset. It is then shifted."""
-    summaries = collect_at_most(summarise(rows, columns, by), _MAX_GROUPS)
-    groups = {summary[: len(by)]: Moments.from_summary(summary) for summary in summaries}
-    if not groups:
-        return groups
-    overall = reduce(add, groups.values())
-    width = overall.high - overall.low
-    offsets = np.where((width > 0) & (np.abs(overall.low) > _MAX_OFFSET_RATIO * width), overall.low, 0.0)
-    if not offsets.any():
-        return groups
-    shifted = {f"_s{index}": feature(columns[index]) - offset for index, offset in enumerate(offsets.tolist())}
-    return {
-        key: replace(part, mean=part.mean + offsets, low=part.low + offsets, high=part.high + offsets)
-        for key, part in _collected(rows.withColumns(shifted), list(shifted), by).items()
-    }
+    """The moments for each value of ``key``, a column with few values such as a side or a week.
+
+    A first pass finds each group's means, and a second sums the deviations from them and their products. Plain
+    sums fit whole-stage code generation, which the running covariances of `summarise` are too wide for.
+    """
+    values, names = _as_doubles(rows, columns, [key])
+    outlines = collect_at_most(_aggregated(values, [key], _means_and_ranges(names)), _MAX_GROUPS)
+    outline_of = {outline[key]: outline.asDict() for outline in outlines}
+    layout = {key: dict(values.dtypes)[key], "means": "array<double>"}
+    centres = F.broadcast(small_table(rows.sparkSession, outline_of.values(), layout).toDF("_key", "_means"))
+    deviations = values.join(centres, F.col(key).eqNullSafe(F.col("_key"))).selectExpr(
+        key, *[f"{name} - _means[{index}] AS {name}" for index, name in enumerate(names)]
+    )
+    products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2)]
+    sums = _aggregated(deviations, [key], {"deviations": [f"sum({name})" for name in names], "products": products})
+    groups = {}
+    for group in collect_at_most(sums, _MAX_GROUPS):
+        outline = outline_of[group[key]]
+        # The deviations sum to the rounding error of the first pass, which is taken out here.
+        error = np.array(group.deviations) / group.n
+        covariances = np.array(group.products) / group.n - outer(error)[np.triu_indices(len(names))]
+        exact = {"means": outline["means"] + error, "covariances": covariances}
+        groups[group[key]] = Moments.from_summary(outline | exact)
+    return groups
+
+
+def _as_doubles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    names = [f"_v{index}" for index in range(len(columns))]
+    return rows.select(*by, *[feature(column).alias(name) for column, name in zip(columns, names)]), names
+
+
+def _means_and_ranges(names: Sequence[str]) -> dict[str, list[str]]:
+    functions = {"means": "avg", "low": "min", "high": "max"}
+    return {figure: [f"{function}({name})" for name in names] for figure, function in functions.items()}
+
+
+def _aggregated(values: DataFrame, by: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each group's count ``n``, and an array for each list of aggregates."""
+    aggregates = [F.expr(f"array({', '.join(items)})").alias(name) for name, items in arrays.items()]
+    return values.groupBy(*by).agg(F.count("*").alias("n"), *aggregates).where(F.col("n") > 0)
 
 
 def outer(vectors: np.ndarray) -> np.ndarray:

@@ -96,6 +96,16 @@ def test_moments_survive_a_large_offset_and_add_up(spark):
         assert (moments.n, moments.mean[2], moments.std[2]) == (1000, 0.1, 0)
 
 
+def test_each_group_is_centred_on_its_own_mean_and_null_is_a_group(spark):
+    rows = spark.range(900).selectExpr("nullif(id % 3, 2) AS part", "id % 3 * 1e12 + id % 7 AS a")
+
+    parts = moments_by(rows, ["a"], "part")
+
+    expected = {part: np.var(np.arange(first, 900, 3) % 7) for first, part in enumerate([0, 1, None])}
+    assert {part: moments.covariance[0, 0] for part, moments in parts.items()} == pytest.approx(expected, rel=1e-12)
+    assert moments_of(rows.where("a < 0"), ["a"]) is None
+
+
 def test_a_summary_that_is_too_large_is_an_error_rather_than_cut_off(spark):
     assert len(collect_at_most(spark.range(5), 5)) == 5
     with pytest.raises(ValueError, match="at most 4"):
