@@ -14,6 +14,8 @@ from lateline.sources.workspace import materialise
 
 # Batch lengths in seconds. Each divides the next, so a longer batch is made of whole shorter ones.
 BATCH_INTERVALS = (1, 60, 3600, 86400)
+# A task that merges visits holds them once for every interval, which comes to about 1 kB a report.
+REPORTS_PER_TASK = 250_000
 ZERO_FILLED_FIELDS = (*WEATHER, "departure_diff", "arrival_diff")
 
 
@@ -82,19 +84,25 @@ def repeat_label_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_interval_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the length of a batch changes the number and size of labels, as visits never merge across batches.
 
-    The visits of each interval are merged from those of the one before, carrying its tallies along.
+    The visits of each interval are merged from those of the one before, carrying its tallies along. There are
+    nearly as many visits as reports, so every shuffle is sized by the number of reports: a larger archive gives
+    more tasks, not larger ones.
     """
     longest = BATCH_INTERVALS[-1]
-    seconds = reports(spark, data_dir).groupBy(*BATCH_VISIT_KEYS).agg(F.sum("departure_diff").alias("label"))
+    n_reports = read_table(spark, data_dir, "observations").count()
+    n_tasks = max(n_reports // REPORTS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    # Each input partition's reports are summed apart first, so that a visit with very many does not fill one task.
+    piece_keys = (*BATCH_VISIT_KEYS, "piece")
+    pieces = reports(spark, data_dir).select(*BATCH_VISIT_KEYS, "departure_diff", F.spark_partition_id().alias("piece"))
+    seconds = pieces.repartition(n_tasks, *piece_keys).groupBy(*piece_keys).agg(F.sum("departure_diff").alias("label"))
     slots = {f"slot_{interval}": floor_div("batch_id", interval) for interval in BATCH_INTERVALS}
-    # This partitioning serves every interval, and holds at most one row per second of a day for each visit.
-    visits = seconds.withColumns(slots).repartition(*VISIT_KEYS, f"slot_{longest}")
+    # This partitioning serves every interval, and holds at most one row per piece and second of a day for each visit.
+    visits = seconds.withColumns(slots).repartition(n_tasks, *VISIT_KEYS, f"slot_{longest}")
 
     tallies: list[str] = []
     for position, interval in enumerate(BATCH_INTERVALS):
-        if position:
-            merged = visits.groupBy(*VISIT_KEYS, *list(slots)[position:])
-            visits = merged.agg(*[F.sum(name).alias(name) for name in ("label", *tallies)])
+        merged = visits.groupBy(*VISIT_KEYS, *list(slots)[position:])
+        visits = merged.agg(*[F.sum(name).alias(name) for name in ("label", *tallies)])
         counted = {
             f"visits_{interval}": F.lit(1),
             f"delayed_{interval}": is_delayed().cast("int"),
@@ -105,7 +113,7 @@ def batch_interval_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sums = [F.sum(name).alias(name) for name in tallies]
     splits = [F.count_if(F.col(f"visits_{interval}") > 1).alias(f"split_{interval}") for interval in BATCH_INTERVALS]
-    totals = visits.groupBy(*VISIT_KEYS).agg(*sums).agg(*sums, *splits).fillna(0)
+    totals = visits.repartition(n_tasks, *VISIT_KEYS).groupBy(*VISIT_KEYS).agg(*sums).agg(*sums, *splits).fillna(0)
     rows = [
         F.struct(
             F.lit(interval).alias("interval_s"),
