@@ -23,11 +23,12 @@ from lateline.operators.joins import lookup
 from lateline.schemas import TREE_NODES, ddl, struct_of
 from lateline.sources.workspace import materialise
 
-# At 44 bytes a node, a broadcast stays below 100 MB.
+# Every Python worker holds its own copy of a broadcast. At up to 25 bytes a node, that is 50 MB at most.
 BROADCAST_NODES = 2_000_000
 
 _LEAF = {"leaf_id": "bigint", "n_splits": "int", "prediction": "double"}
 _RECORDS_PER_TASK = 1_000_000
+_RECORDS_PER_WALK = 10_000
 _NO_BLOCK = -1
 
 
@@ -49,15 +50,18 @@ def score(
 
 @dataclass(frozen=True)
 class _Forest:
-    """A node table as arrays. ``children`` holds positions, and a leaf has the feature -1."""
+    """A node table as arrays of the narrowest types that hold it.
+
+    ``children`` holds positions, and a leaf has the feature -1. ``numbers`` holds the threshold of an inner node
+    and the prediction of a leaf.
+    """
 
     tree_ids: pd.Index
     roots: np.ndarray
     children: np.ndarray
     node_ids: np.ndarray
     features: np.ndarray
-    thresholds: np.ndarray
-    predictions: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> "_Forest":
@@ -68,8 +72,9 @@ class _Forest:
         if (children[nodes["feature_index"] >= 0] < 0).any():
             raise ValueError("the node table names a child that it does not hold")
         tree_ids, roots = np.unique(nodes["tree_id"], return_index=True)
-        columns = [nodes[name].to_numpy() for name in ("node_id", "feature_index", "threshold", "prediction")]
-        return cls(pd.Index(tree_ids), roots, children, *columns)
+        narrow = [pd.to_numeric(nodes[name], downcast="integer").to_numpy() for name in ("node_id", "feature_index")]
+        numbers = np.where(nodes["feature_index"] >= 0, nodes["threshold"], nodes["prediction"])
+        return cls(pd.Index(tree_ids), roots, children.astype(np.int32), *narrow, numbers)
 
     def walk(self, tree_ids: pa.Array, features: Sequence[pa.Array]) -> pa.StructArray:
         """Each record's leaf, found by moving all records down a level at a time."""
@@ -84,12 +89,13 @@ class _Forest:
             if not len(walking):
                 break
             node = at[walking]
-            goes_left = values[self.features[node], records[walking]] <= self.thresholds[node]
+            goes_left = values[self.features[node], records[walking]] <= self.numbers[node]
             at[walking] = self.children[node, 1 - goes_left]
             n_splits[walking] += 1
         else:
             raise ValueError("the node table is not a tree")
-        leaves = pa.StructArray.from_arrays([self.node_ids[at], n_splits, self.predictions[at]], list(_LEAF))
+        leaf_ids = self.node_ids[at].astype(np.int64)
+        leaves = pa.StructArray.from_arrays([leaf_ids, n_splits, self.numbers[at]], list(_LEAF))
         return leaves.take(pa.array(np.cumsum(trees >= 0) - 1, mask=trees < 0))
 
 
@@ -101,7 +107,8 @@ def _walk_broadcast(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     def walk(tree_ids: pa.Array, *features: pa.Array) -> pa.Array:
         return _Forest(**arrays.value).walk(tree_ids, features)
 
-    return rows.withColumn("_leaf", walk("tree_id", *TREE_FEATURES))
+    # Spark would otherwise repeat the walk for a filter on its result, in a second worker with a second copy.
+    return rows.withColumn("_leaf", walk.asNondeterministic()("tree_id", *TREE_FEATURES))
 
 
 def _walk_shuffled(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -118,8 +125,10 @@ def _walk_shuffled(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     copies = copies.selectExpr(*nodes.columns, "explode(sequence(0L, _pieces - 1)) AS _piece")
 
     def walk(records: pa.Table, tree: pa.Table) -> pa.Table:
-        leaves = _Forest.of(tree).walk(records["tree_id"], [records[name] for name in TREE_FEATURES])
-        return records.append_column("_leaf", leaves)
+        forest = _Forest.of(tree)
+        parts = [records.slice(start, _RECORDS_PER_WALK) for start in range(0, len(records) or 1, _RECORDS_PER_WALK)]
+        leaves = [forest.walk(part["tree_id"], [part[name] for name in TREE_FEATURES]) for part in parts]
+        return records.append_column("_leaf", pa.concat_arrays(leaves))
 
     paired = dealt.groupBy("tree_id", "_piece").cogroup(copies.groupBy("tree_id", "_piece"))
     return paired.applyInArrow(walk, ddl({**dict(dealt.dtypes), "_leaf": struct_of(_LEAF)})).drop("_piece")

@@ -1,4 +1,5 @@
 import json
+import pickle
 import random
 from itertools import combinations
 
@@ -23,7 +24,7 @@ from lateline.sources.workspace import materialise, small_table
 from lateline.streaming import trees
 from tests import brute_force
 from tests.brute_force import archive_examples, by_node_id, grouped, is_leaf, labels, only, records_by_node, sides
-from tests.support import add_file, assert_same_rows, rows_of, table_rows, write_table
+from tests.support import add_file, assert_same_rows, final_plan, rows_of, table_rows, write_table
 
 RECORD = dict.fromkeys([*TREE_FEATURES, "label"], "double")
 
@@ -98,6 +99,31 @@ def test_a_tree_too_large_to_broadcast_scores_the_same(spark, awkward_dir, monke
     assert_same_rows(score(records, forest, by="month_no", broadcast_nodes=limit), expected)
 
 
+def full_tree(spark, depth):
+    """Every inner node sends the hours after noon to the right, and every node predicts its own id."""
+    splits = {"left_child": "2 * id", "right_child": "2 * id + 1", "feature_index": "4", "threshold": "12D"}
+    columns = [f"if(id < {2**depth}, {value}, NULL) AS {name}" for name, value in splits.items()]
+    return spark.range(1, 2 ** (depth + 1)).selectExpr("id AS node_id", *columns, "double(id) AS prediction")
+
+
+def test_filtering_scored_records_does_not_repeat_the_walk(spark):
+    records = records_of(spark, [{"hour_no": 8}, {"hour_no": 17}])
+    scored = score(records, full_tree(spark, 2)).dropna(subset="leaf_id")
+    assert final_plan(scored).count("ArrowEvalPython") == 1
+    assert sorted(scored.select("hour_no", "leaf_id", "prediction").collect()) == [(8, 4, 4), (17, 7, 7)]
+
+
+def test_a_broadcast_tree_takes_at_most_25_bytes_a_node(spark):
+    nodes = as_one_tree(full_tree(spark, 15)).toArrow()
+    assert len(pickle.dumps(vars(scoring._Forest.of(nodes)))) <= 25 * len(nodes)
+
+
+def test_records_walked_in_slices_keep_their_own_leaves(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "_RECORDS_PER_WALK", 5)
+    scored = score(records_of(spark, [{"hour_no": hour} for hour in range(24)]), full_tree(spark, 2), broadcast_nodes=0)
+    assert sorted(scored.select("hour_no", "leaf_id").collect()) == list(enumerate([4] * 13 + [7] * 11))
+
+
 def test_large_grown_trees_are_scored_without_tracing_their_paths(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_HEIGHT", 5)
     records = delayed_records(spark, awkward_dir)
