@@ -12,7 +12,7 @@ from lateline.schemas import LINEAR_MODELS, OBSERVATIONS
 from lateline.sources.feeds import StoredFeed
 from lateline.sources.stores import AppendTable, UpsertTable
 from lateline.sources.tables import table_path
-from lateline.streaming import monitors, monitors_sql, repeats_sql, scoring, scoring_sql
+from lateline.streaming import monitors, monitors_sql, repeats, repeats_sql, scoring, scoring_sql
 from lateline.streaming.repeats import DropRepeatsJob
 from tests.support import USUAL_REPORT, add_file, assert_same_rows, sql_rows, table_rows
 
@@ -93,6 +93,24 @@ def test_reports_stay_known_across_restarts(awkward_dir, folder):
     assert "RocksDB" in Path(folder.path, "checkpoint/progress/offsets/0").read_text()
 
 
+@pytest.mark.parametrize(("n_files", "tasks_per_file"), [(3, 6), (1, 20)])
+def test_a_backlog_of_reports_is_shared_out_by_its_size(spark, folder, monkeypatch, n_files, tasks_per_file):
+    table = Path(folder.path, "observations.parquet")
+    for part in range(n_files):
+        rows = [{**USUAL_REPORT, "batch_id": part, "trip_id": f"T{50 * part + n}"} for n in range(100)]
+        add_file(table, rows, OBSERVATIONS)
+    share = min(file.stat().st_size for file in table.iterdir()) // tasks_per_file
+    monkeypatch.setattr(repeats, "STORED_BYTES_PER_TASK", share, raising=False)
+    settings = spark.conf.getAll
+
+    reports = repeats.stream_drop_repeats(spark, folder.path, f"{folder}/out")
+
+    assert_same_rows(reports, sql_rows(folder.path, repeats_sql.DISTINCT_REPORTS))
+    state_updates = list(Path(folder.path, "out/checkpoint/progress/state").rglob("*.changelog"))
+    assert len(state_updates) >= n_files * tasks_per_file
+    assert spark.conf.getAll == settings
+
+
 def test_a_merge_leaves_a_much_larger_span_alone_and_keeps_spans_few(spark, folder):
     def reopened():
         return UpsertTable(
